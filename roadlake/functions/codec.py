@@ -44,7 +44,7 @@ def parse_payload(value_text: Column, schema: T.StructType, keep_corrupt: bool =
 
 
 def parse_feed(envelopes: DataFrame, feed: Feed, fields: list[str] | None = None,
-               keep: list[str] | None = None, source_zone: str = SOURCE_ZONE) -> DataFrame:
+               keep: list | None = None, source_zone: str = SOURCE_ZONE) -> DataFrame:
     """Rows of one topic parsed against the feed schema, one output row per message.
 
     ``fields`` restricts the parsed fields (each field parses independently, so values
@@ -55,10 +55,11 @@ def parse_feed(envelopes: DataFrame, feed: Feed, fields: list[str] | None = None
     parsed = parse_payload(F.col("value").cast("string"), schema, source_zone=source_zone)
     return (envelopes.where(F.col("topic") == feed.topic)
             .select(*keep, parsed.alias("__p"))
-            .select(*keep, *[F.col(f"__p.{f.name}").alias(f.name) for f in schema.fields]))
+            .select("*", *[F.col(f"__p.{f.name}").alias(f.name) for f in schema.fields])
+            .drop("__p"))
 
 
-def parse_common(envelopes: DataFrame, keep: list[str] | None = None,
+def parse_common(envelopes: DataFrame, keep: list | None = None,
                  source_zone: str = SOURCE_ZONE) -> DataFrame:
     """``id``, ``device_id`` and ``timestamp`` of every message of the five topics.
 
@@ -70,7 +71,8 @@ def parse_common(envelopes: DataFrame, keep: list[str] | None = None,
     parsed = parse_payload(F.col("value").cast("string"), COMMON_SCHEMA, source_zone=source_zone)
     return (envelopes.where(F.col("topic").isin(topics))
             .select(*keep, parsed.alias("__p"))
-            .select(*keep, "__p.id", "__p.device_id", "__p.timestamp"))
+            .select("*", "__p.id", "__p.device_id", "__p.timestamp")
+            .drop("__p"))
 
 
 def is_json_object(value_text: Column) -> Column:
