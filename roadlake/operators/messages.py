@@ -159,18 +159,21 @@ def _text_of(v: F.Column) -> F.Column:
     return F.variant_get(v, "$", "string")
 
 
-def recover_camera_id(envelopes: DataFrame) -> DataFrame:
-    """The camera of each traffic message, also where the producer keyed it by its value.
-
-    ``camera_id`` when that key holds a text; otherwise the smallest key (code-point order)
-    whose value is a text equal to the key itself, ignoring the fixed payload keys.
-    """
-    text = F.col("value").cast("string")
+def camera_of(text: F.Column) -> F.Column:
+    """Camera of a traffic payload text: ``camera_id`` when that key holds a text, otherwise
+    the smallest key (code-point order) whose value is a text equal to the key itself,
+    ignoring the fixed payload keys."""
     as_map = F.from_json(text, "map<string,variant>")
     self_keyed = F.map_filter(
         as_map, lambda k, v: _is_text(v) & (_text_of(v) == k) & ~k.isin(NON_CAMERA_KEYS))
     named = F.when(_is_text(as_map["camera_id"]), _text_of(as_map["camera_id"]))
-    camera = F.coalesce(named, F.array_min(F.map_keys(self_keyed)))
+    return F.coalesce(named, F.array_min(F.map_keys(self_keyed)))
+
+
+def recover_camera_id(envelopes: DataFrame) -> DataFrame:
+    """The camera of each traffic message, also where the producer keyed it by its value."""
+    text = F.col("value").cast("string")
+    camera = camera_of(text)
     obj = is_json_object(text)
     traffic = envelopes.where(F.col("topic") == feeds.TRAFFIC.topic)
     payload_id = parse_payload(text, feeds.TRAFFIC.subset(["id"]))["id"]

@@ -59,3 +59,81 @@ def folder_bytes(spark: SparkSession, path: str) -> int:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return int(fs.getContentSummary(hpath).getLength())
+
+
+class SnapshotTable:
+    """A Parquet table replaced atomically: each version is a complete folder, and a small
+    pointer file names the current one.
+
+    Writers build a new version beside the old one and only then move the pointer, so a
+    reader sees the table before or after a change, never in between. Writing version ``n``
+    again overwrites the same folder, so replaying a step with the same number is harmless.
+    Old versions are removed only after the pointer has moved past them.
+    """
+
+    POINTER = "_CURRENT"
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        return jvm, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def version_path(self, version: int) -> str:
+        return f"{self.path}/v={version:012d}"
+
+    def current_version(self) -> int | None:
+        jvm, fs = self._fs()
+        Path = jvm.org.apache.hadoop.fs.Path
+        pointer = Path(f"{self.path}/{self.POINTER}")
+        if not fs.exists(pointer):
+            # Between removing and renaming the pointer: the newest complete version is the
+            # state after the change, which is a consistent snapshot.
+            if not fs.exists(Path(self.path)):
+                return None
+            complete = [int(st.getPath().getName()[2:]) for st in fs.listStatus(Path(self.path))
+                        if st.getPath().getName().startswith("v=")
+                        and fs.exists(Path(st.getPath(), "_SUCCESS"))]
+            return max(complete) if complete else None
+        stream = fs.open(pointer)
+        try:
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            return int(reader.readLine().strip())
+        finally:
+            stream.close()
+
+    def read(self, schema=None) -> DataFrame | None:
+        version = self.current_version()
+        if version is None:
+            return None
+        return read_sink(self.spark, self.version_path(version), schema)
+
+    def publish(self, df: DataFrame, version: int, partition_by: list[str] | None = None,
+                keep_versions: int = 2) -> None:
+        """Write ``df`` as ``version`` and make it current."""
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.version_path(version))
+        jvm, fs = self._fs()
+        Path = jvm.org.apache.hadoop.fs.Path
+        tmp = Path(f"{self.path}/.{self.POINTER}.{version}.tmp")
+        out = fs.create(tmp, True)
+        try:
+            out.write(bytearray(f"{version}\n", "utf-8"))
+        finally:
+            out.close()
+        target = Path(f"{self.path}/{self.POINTER}")
+        if fs.exists(target):
+            fs.delete(target, False)
+        fs.rename(tmp, target)
+        self._drop_old(fs, Path, version, keep_versions)
+
+    def _drop_old(self, fs, Path, current: int, keep: int) -> None:
+        for status in fs.listStatus(Path(self.path)):
+            name = status.getPath().getName()
+            if name.startswith("v=") and int(name[2:]) <= current - keep:
+                fs.delete(status.getPath(), True)
