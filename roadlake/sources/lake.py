@@ -137,3 +137,23 @@ class SnapshotTable:
             name = status.getPath().getName()
             if name.startswith("v=") and int(name[2:]) <= current - keep:
                 fs.delete(status.getPath(), True)
+
+
+def compact(table: SnapshotTable, target_file_bytes: int = 128 * 1024 * 1024,
+            partition_by: list[str] | None = None) -> int:
+    """Rewrite the current version of ``table`` into files near ``target_file_bytes``.
+
+    The file count comes from the stored size (metadata only). Rows are redistributed
+    round-robin, so every output file gets a fair share whatever the keys; the new version
+    becomes current in one pointer move and old files go only after that. Returns the new
+    version number.
+    """
+    version = table.current_version()
+    if version is None:
+        raise ValueError(f"{table.path} has no current version")
+    source = table.version_path(version)
+    size = folder_bytes(table.spark, source)
+    files = max(1, -(-size // target_file_bytes))
+    df = table.spark.read.parquet(source)
+    table.publish(df.repartition(files), version + 1, partition_by)
+    return version + 1
