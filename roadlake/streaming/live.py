@@ -22,14 +22,16 @@ from roadlake.streaming import stateful
 
 
 def parsed_messages(envelopes: DataFrame, feed: Feed, dedupe: bool = True,
-                    watermark: str = WATERMARK_DELAY) -> DataFrame:
+                    watermark: str = WATERMARK_DELAY, recover_camera: bool = False) -> DataFrame:
     """A topic's messages as feed rows with the watermark; repeated payload ids once.
 
     Messages without an id are never merged with each other (they carry no identity).
+    ``recover_camera`` fills traffic ``camera_id`` from a camera keyed by its own value.
     """
     text = F.col("value").cast("string")
     keep = ["partition", "offset"]
-    if feed is feeds.TRAFFIC:
+    recover_camera = recover_camera and feed is feeds.TRAFFIC
+    if recover_camera:
         keep.append(camera_of(text).alias("__camera"))
     rows = parse_feed(envelopes, feed, keep=keep).withWatermark("timestamp", watermark)
     if dedupe:
@@ -37,7 +39,7 @@ def parsed_messages(envelopes: DataFrame, feed: Feed, dedupe: bool = True,
                                                  F.lit(":"), F.col("offset").cast("string")))
         rows = rows.withColumn("__ident", ident).dropDuplicates(["__ident", "timestamp"])
         rows = rows.drop("__ident")
-    if feed is feeds.TRAFFIC:
+    if recover_camera:
         rows = rows.withColumn("camera_id", F.col("__camera")).drop("__camera")
     return rows.drop("partition", "offset")
 
@@ -54,7 +56,8 @@ def latest_position_updates(envelopes: DataFrame) -> DataFrame:
 
 def traffic_windows(envelopes: DataFrame, size: str = "1 minute") -> DataFrame:
     """Per camera and minute, closed by the watermark: sightings and vehicle speed."""
-    t = with_ticks(parsed_messages(envelopes, feeds.TRAFFIC)).where(F.col("camera_id").isNotNull())
+    t = with_ticks(parsed_messages(envelopes, feeds.TRAFFIC, recover_camera=True))
+    t = t.where(F.col("camera_id").isNotNull())
     v = with_ticks(parsed_messages(envelopes, feeds.VEHICLE))
     pairs = windows.sightings_with_speed(t, v, clean=False)
     return windows.speed_windows(pairs, size)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -26,7 +27,11 @@ def await_all(spark: SparkSession, queries: list[StreamingQuery],
     pending = list(queries)
     while pending:
         remaining = None if deadline is None else max(0.0, deadline - time.monotonic())
-        spark.streams.awaitAnyTermination(None if remaining is None else int(remaining * 1000) or 1)
+        try:
+            spark.streams.awaitAnyTermination(
+                None if remaining is None else int(remaining * 1000) or 1)
+        except StreamingQueryException:
+            pass  # the sweep below finds the failed query and stops the others
         for q in list(pending):
             if not q.isActive:
                 pending.remove(q)
