@@ -2,77 +2,99 @@
 
 Per-device ordering (previous reading, trips split at gaps) is the natural window
 ``partitionBy(device_id)``, but one device id can carry a third of all rows and would then
-be sorted by a single task. Here rows are grouped by (key, time bucket) instead. Each bucket
-is ordered on its own; the row preceding a bucket's first row is the last row of the
-nearest earlier non-empty bucket, found from a one-row-per-bucket summary, which is small.
+be sorted by a single task. Here rows are hash-partitioned by (key, time bucket) instead,
+so a hot device spreads over all its buckets, and every bucket is ordered on its own:
+
+* ``with_previous``: the row before a bucket's first row is the last row of the nearest
+  earlier non-empty bucket, read from a one-row-per-bucket summary.
+* ``session_segments`` + ``resolve_sessions``: within a bucket, rows are cut into segments
+  at session starts; the segment that continues a session from an earlier bucket finds its
+  session from a small window over per-segment aggregates. The rows themselves are shuffled
+  once and never joined back.
+
+Exact repeats always fall in the same bucket, so de-duplication can run inside the same
+partitioning instead of costing a shuffle of its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlake.functions.timeutil import MICROS_PER_MINUTE, bucket
 
 BUCKET = "__bucket"
+SEGMENT = "__segment"
 DEFAULT_BUCKET_MICROS = 15 * MICROS_PER_MINUTE
 
 
+def bucketed(df: DataFrame, keys: list[str], ts: str = "timestamp",
+             bucket_micros: int = DEFAULT_BUCKET_MICROS, dedupe: bool = False) -> DataFrame:
+    """Rows hash-partitioned by (keys, time bucket); optionally exact repeats once."""
+    out = df.withColumn(BUCKET, bucket(ts, bucket_micros)).repartition(*keys, BUCKET)
+    return out.dropDuplicates() if dedupe else out
+
+
 def with_previous(df: DataFrame, keys: list[str], order: list[str], carry: list[str],
                   ts: str = "timestamp", bucket_micros: int = DEFAULT_BUCKET_MICROS,
-                  prefix: str = "prev_") -> DataFrame:
+                  prefix: str = "prev_", dedupe: bool = False,
+                  is_bucketed: bool = False) -> DataFrame:
     """Add ``prev_<c>`` for each ``c`` in ``carry``: its value on the previous row.
 
     "Previous" follows ``order`` (which must start with ``ts``; NULLs sort first) within
-    ``keys``. The first row of each key has NULL ``prev_`` columns.
+    ``keys``. The first row of each key has NULL ``prev_`` columns. The result keeps the
+    (keys, bucket) partitioning and a ``__bucket`` column.
     """
-    b = bucket(ts, bucket_micros)
-    data = df.withColumn(BUCKET, b)
+    data = df if is_bucketed else bucketed(df, keys, ts, bucket_micros, dedupe)
     part = [*keys, BUCKET]
     w = Window.partitionBy(*part).orderBy(*order)
-    local = data.withColumn("__rn", F.row_number().over(w))
+    local = data.withColumn("__first", F.row_number().over(w) == 1)
+    local = local.withColumn("__last", F.lead(F.lit(1)).over(w).isNull())
     for c in carry:
         local = local.withColumn(prefix + c, F.lag(c).over(w))
 
-    # Last row of each bucket (order columns lead the struct, so max() is the last row).
-    last_of_bucket = (data.groupBy(*part)
-                      .agg(F.max(F.struct(*[F.col(c) for c in dict.fromkeys(order + carry)]))
-                           .alias("__last")))
-    wb = Window.partitionBy(*keys).orderBy(BUCKET)
-    carry_in = last_of_bucket.select(*part, F.lag("__last").over(wb).alias("__in"))
+    # The last row of every bucket, handed to the next non-empty bucket of the same key.
+    ends = local.where("__last").select(*part, F.struct(*[F.col(c) for c in carry]).alias("__row"))
+    carry_in = ends.select(*part, F.lag("__row").over(
+        Window.partitionBy(*keys).orderBy(BUCKET)).alias("__in"))
 
     out = local.join(carry_in, part, "left")
-    first = F.col("__rn") == 1
     for c in carry:
-        out = out.withColumn(prefix + c, F.when(first, F.col(f"__in.{c}"))
+        out = out.withColumn(prefix + c, F.when(F.col("__first"), F.col(f"__in.{c}"))
                              .otherwise(F.col(prefix + c)))
-    return out.drop("__rn", "__in")
+    return out.drop("__first", "__last", "__in")
 
 
-def sessionize(df: DataFrame, keys: list[str], gap_micros: int, order: list[str],
-               carry: list[str], ts: str = "timestamp",
-               bucket_micros: int = DEFAULT_BUCKET_MICROS,
-               session_col: str = "session_start") -> DataFrame:
-    """Split each key's rows into sessions at gaps strictly longer than ``gap_micros``.
+def session_segments(df: DataFrame, keys: list[str], gap_micros: int, order: list[str],
+                     carry: list[str], ts: str = "timestamp",
+                     bucket_micros: int = DEFAULT_BUCKET_MICROS, dedupe: bool = False) -> DataFrame:
+    """Rows with ``prev_<c>`` (for ``ts`` and ``carry``), ``is_session_start`` (the gap to
+    the previous row is strictly over ``gap_micros``, or there is none) and ``__segment``:
+    the start time of the session the row belongs to if that session began in the row's
+    bucket, NULL if it continues from an earlier bucket.
 
-    Adds ``prev_<c>`` for ``carry`` (NULL on a session's first row is *not* implied: use
-    ``is_session_start``), ``is_session_start`` and ``session_start`` (the session's first
-    timestamp, which identifies it within the key).
+    Aggregate per ``(*keys, __bucket, __segment)`` and pass the result to
+    ``resolve_sessions``.
     """
-    seq = with_previous(df, keys, order, list(dict.fromkeys([ts, *carry])), ts, bucket_micros)
+    seq = with_previous(df, keys, order, list(dict.fromkeys([ts, *carry])), ts, bucket_micros,
+                        dedupe=dedupe)
     prev_ts = F.col("prev_" + ts)
     starts = prev_ts.isNull() | ((F.unix_micros(ts) - F.unix_micros(prev_ts)) > gap_micros)
     seq = seq.withColumn("is_session_start", starts)
-    start_ts = F.when(F.col("is_session_start"), F.col(ts))
+    w = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return seq.withColumn(SEGMENT, F.last(F.when(F.col("is_session_start"), F.col(ts)),
+                                          ignorenulls=True).over(w))
 
-    part = [*keys, BUCKET]
-    w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    seq = seq.withColumn("__local_start", F.last(start_ts, ignorenulls=True).over(w))
-
-    # Sessions that began in an earlier bucket: the latest start among earlier buckets.
-    latest = seq.groupBy(*part).agg(F.max(start_ts).alias("__bucket_start"))
-    wb = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry_in = latest.select(*part, F.max("__bucket_start").over(wb).alias("__carried"))
-    out = seq.join(carry_in, part, "left")
-    out = out.withColumn(session_col, F.coalesce("__local_start", "__carried"))
-    return out.drop("__local_start", "__carried")
+
+def resolve_sessions(segments: DataFrame, keys: list[str],
+                     session_col: str = "session_start") -> DataFrame:
+    """Add the session start to per-segment aggregates (one or more rows per segment).
+
+    Segments of a key in time order are: the continuation of an earlier session (NULL
+    segment) first in each bucket, then those starting in the bucket. A continuation takes
+    the latest session start before it. The input has a row per segment, so this window is
+    small whatever the raw row count.
+    """
+    w = (Window.partitionBy(*keys).orderBy(BUCKET, F.col(SEGMENT).asc_nulls_first())
+         .rowsBetween(Window.unboundedPreceding, 0))
+    return segments.withColumn(session_col, F.last(SEGMENT, ignorenulls=True).over(w))

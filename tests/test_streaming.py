@@ -193,11 +193,7 @@ def test_live_tracks_equal_batch_behind_watermark(spark, data_root, scale):
     cut = tracks.cut_at_arrival(v).where(F.unix_micros("timestamp") <= wm)
     assert _multiset(streams.streaming_cut_at_arrival(spark, root)) == _multiset(cut)
 
-    pts = tracks.with_lat_lon(v).where(F.col("lat").isNotNull())
-    trips = (tracks.trips(pts).groupBy("device_id", "trip_start")
-             .agg(F.max("timestamp").alias("trip_end"), F.count(F.lit(1)).alias("points"),
-                  F.sum("segment_km").alias("distance_km"))
-             .where(F.unix_micros("trip_end") + 300_000_000 <= wm))
+    trips = tracks.trip_summary(v).where(F.unix_micros("trip_end") + 300_000_000 <= wm)
     live = streams.streaming_trip_sessions(spark, root)
     got = {(r[0], r[1]): r for r in spark_rows(live)[1]}
     exp = {(r[0], r[1]): r for r in spark_rows(trips.select(*live.columns))[1]}
