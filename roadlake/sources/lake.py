@@ -42,7 +42,7 @@ def guard_sink(spark: SparkSession, output: str, checkpoint: str) -> None:
     if has_output_log and not has_checkpoint:
         raise RuntimeError(
             f"output {output} was written by another checkpoint; starting a new checkpoint "
-            f"({checkpoint}) there would skip data. Use the original checkpoint or a new output.")
+            f"({checkpoint}) there would skip data. Use the checkpoint that wrote it, or a new output.")
 
 
 def read_sink(spark: SparkSession, path: str, schema=None) -> DataFrame:

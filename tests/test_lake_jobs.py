@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadlake import feeds
 from roadlake.functions.codec import parse_payload
 from roadlake.operators import curation
-from roadlake.plans import lake, reference_sql
+from roadlake.plans import lake, expected_sql
 from roadlake.session import new_run_dir
 from roadlake.sources.lake import SnapshotTable, compact
 from roadlake.sources.tables import read_feed
@@ -22,7 +22,7 @@ LAKE_JOBS = ["curate_vehicle", "curate_gps", "curate_traffic", "curate_weather",
 @pytest.mark.parametrize("name", LAKE_JOBS)
 def test_matches_reference(spark, data_root, name, scale):
     root = f"{data_root}/{scale}"
-    assert_same(getattr(lake, name)(spark, root), root, reference_sql(name))
+    assert_same(getattr(lake, name)(spark, root), root, expected_sql(name))
 
 
 def _multiset(df):
