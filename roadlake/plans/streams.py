@@ -18,7 +18,8 @@ from roadlake.session import new_run_dir
 from roadlake.sources.lake import LakeLayout, SnapshotTable, path_exists
 from roadlake.sources.transport import ParquetTransport, highest_offsets
 from roadlake.streaming import ingest, live
-from roadlake.streaming.runner import run_to_end, start_parquet_sink, with_trigger
+from roadlake.streaming.runner import (run_to_end, start_parquet_sink, state_partitions,
+                                       with_trigger)
 
 REPLAY_TOPIC = feeds.VEHICLE.topic
 
@@ -123,7 +124,9 @@ def _snapshot_run(spark: SparkSession, job: str, df: DataFrame, mode: str,
 
     writer = (df.writeStream.outputMode(mode).foreachBatch(publish)
               .option("checkpointLocation", f"{run}/checkpoint").queryName(job))
-    run_to_end(with_trigger(writer).start())
+    with state_partitions(spark):
+        query = with_trigger(writer).start()
+    run_to_end(query)
     result = table.read(df.schema)
     return result if result is not None else spark.createDataFrame([], df.schema)
 

@@ -2,11 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None = None) -> Iterator[int]:
+    """Start stateful queries inside this block to fix their state-store partition count.
+
+    A stateful query keeps the shuffle partition count of its first start for its whole
+    life (it is recorded in the checkpoint), and adaptive execution does not resize state.
+    The default is one partition per core of the cluster (``defaultParallelism``), which
+    grows with the cluster instead of the fixed session default. The session setting is
+    restored when the block ends; running queries keep their own.
+    """
+    n = partitions or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield n
+    finally:
+        spark.conf.set(key, previous)
+
+
 def with_trigger(writer: DataStreamWriter, available_now: bool = True,
                  processing_time: str | None = None) -> DataStreamWriter:
     """``availableNow`` processes what is there and stops (backfills, scheduled runs);
@@ -55,8 +78,12 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
 
 def start_parquet_sink(df: DataFrame, output: str, checkpoint: str, name: str | None = None,
                        partition_by: list[str] | None = None, available_now: bool = True,
-                       processing_time: str | None = None) -> StreamingQuery:
-    """Append a stream to a Parquet table with its own checkpoint (exactly once per file sink)."""
+                       processing_time: str | None = None,
+                       state_partitions_count: int | None = None) -> StreamingQuery:
+    """Append a stream to a Parquet table with its own checkpoint (exactly once per file sink).
+
+    Stateful streams start with ``state_partitions_count`` state partitions (see
+    ``state_partitions``)."""
     from roadlake.sources.lake import guard_sink
 
     guard_sink(df.sparkSession, output, checkpoint)
@@ -66,4 +93,5 @@ def start_parquet_sink(df: DataFrame, output: str, checkpoint: str, name: str |
         writer = writer.queryName(name)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return with_trigger(writer, available_now, processing_time).start()
+    with state_partitions(df.sparkSession, state_partitions_count):
+        return with_trigger(writer, available_now, processing_time).start()
