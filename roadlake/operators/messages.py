@@ -202,3 +202,22 @@ def approx_top_devices(envelopes: DataFrame, support: float = 0.01) -> DataFrame
     per_device = parsed.groupBy("device_id").agg(F.count(F.lit(1)).alias("n"))
     return (per_device.where(F.col("n") >= F.lit(support) * total)
             .select("device_id", F.col("n").cast("double").alias("messages_estimate")))
+
+
+def ingest_latency_percentiles(envelopes: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per topic and event hour: how long messages took to reach the broker.
+
+    ``p50_delay_seconds``/``p95_delay_seconds`` come from a mergeable quantile summary (rank
+    error at most n / accuracy), so a busy hour never needs its delays sorted in one task;
+    ``max_delay_seconds`` and ``late`` (over the 2-minute watermark delay) are exact.
+    """
+    parsed = parse_common(envelopes, keep=["topic", F.col("timestamp").alias("broker_time")])
+    timed = parsed.where(F.col("timestamp").isNotNull()).withColumn(
+        "delay", seconds_between("broker_time", "timestamp"))
+    q = F.percentile_approx("delay", [0.5, 0.95], accuracy)
+    return (timed.groupBy("topic", utc_hour("timestamp").alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("messages"), q.alias("__q"),
+                 F.max("delay").alias("max_delay_seconds"),
+                 F.count(F.when(F.col("delay") * MICROS_PER_SECOND > DELAY_MICROS, 1)).alias("late"))
+            .select("topic", "hour_start", "messages", F.col("__q")[0].alias("p50_delay_seconds"),
+                    F.col("__q")[1].alias("p95_delay_seconds"), "max_delay_seconds", "late"))

@@ -167,3 +167,9 @@ def assign_record_ids(spark: SparkSession, root: str) -> DataFrame:
     v = read_feed(spark, root, feeds.VEHICLE)
     return v.select("id", "device_id", "timestamp",
                     content_id("vehicle", F.col("device_id"), F.col("timestamp")).alias("new_id"))
+
+
+def incidents_by_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Active incidents per weather condition at the reporting device and incident type."""
+    return incidents.incidents_by_weather(read_feed(spark, root, feeds.EMERGENCY),
+                                          read_feed(spark, root, feeds.WEATHER))

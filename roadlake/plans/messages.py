@@ -63,3 +63,8 @@ def approx_distinct_devices(spark: SparkSession, root: str) -> DataFrame:
 def approx_top_devices(spark: SparkSession, root: str) -> DataFrame:
     """Devices sending at least 1 % of all messages, with their message counts."""
     return ops.approx_top_devices(read_envelopes(spark, root))
+
+
+def ingest_latency_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic and event hour: median, 95th percentile and maximum broker delay."""
+    return ops.ingest_latency_percentiles(read_envelopes(spark, root))

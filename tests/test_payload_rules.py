@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from roadlake import feeds
 from roadlake.operators import messages as ops
@@ -152,3 +153,28 @@ def test_approx_camera_quantiles_rank_error(spark, data_root):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == est]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_latency_percentiles_rank_error(spark, data_root, scale):
+    import math
+    from roadlake.sources.tables import read_envelopes
+    from roadlake.functions.codec import parse_common
+    root = f"{data_root}/{scale}"
+    rows = (parse_common(read_envelopes(spark, root), keep=["topic", F.col("timestamp").alias("b")])
+            .where("timestamp IS NOT NULL").collect())
+    delays = defaultdict(list)
+    for r in rows:
+        hour = r["timestamp"].replace(minute=0, second=0, microsecond=0)
+        delays[(r["topic"], hour)].append((r["b"] - r["timestamp"]).total_seconds())
+    got = jobs.ingest_latency_percentiles(spark, root).collect()
+    assert len(got) == len(delays)
+    for r in got:
+        values = sorted(delays[(r["topic"], r["hour_start"])])
+        n = len(values)
+        assert r["messages"] == n
+        assert math.isclose(r["max_delay_seconds"], values[-1], abs_tol=1e-6)
+        assert r["late"] == sum(1 for d in values if d > 120)
+        for q, est in [(0.5, r["p50_delay_seconds"]), (0.95, r["p95_delay_seconds"])]:
+            ranks = [i + 1 for i, v in enumerate(values) if math.isclose(v, est, abs_tol=1e-6)]
+            assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n + 1
