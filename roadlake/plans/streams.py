@@ -15,8 +15,8 @@ from roadlake import feeds
 from roadlake.feeds import ENVELOPES, Feed
 from roadlake.operators.messages import quarantine
 from roadlake.session import new_run_dir
-from roadlake.sources.lake import LakeLayout, SnapshotTable, path_exists
-from roadlake.sources.transport import ParquetTransport, highest_offsets
+from roadlake.sources.lake import LakeLayout, SnapshotTable
+from roadlake.sources.transport import ParquetTransport
 from roadlake.streaming import ingest, live
 from roadlake.streaming.runner import (run_to_end, start_parquet_sink, state_partitions,
                                        with_trigger)
@@ -89,21 +89,10 @@ def topic_replay(spark: SparkSession, root: str, topic: str = REPLAY_TOPIC) -> D
 def tail_topic_console(spark: SparkSession, root: str, topic: str = REPLAY_TOPIC) -> DataFrame:
     """Print key and value of messages arriving after the first start; return those rows.
 
-    The start position (each partition's highest offset at first start) is saved beside the
-    checkpoint, so restarts keep it. Over a table read whole at the first start, no message
-    is new and the result is empty.
+    Over a table read whole at the first start, no message is new and the result is empty.
     """
-    run = new_run_dir(spark, "tail_topic_console")
-    positions_path = f"{run}/start_positions"
-    if not path_exists(spark, positions_path):
-        highest_offsets(topic_transport(root).read_batch(spark, [topic]), topic) \
-            .write.mode("overwrite").parquet(positions_path)
-    positions = spark.read.schema("partition int, start_offset bigint").parquet(positions_path)
-    run_to_end(ingest.start_tail(spark, _stream(spark, root, [topic]), topic, positions,
-                                 f"{run}/out", f"{run}/checkpoint"))
-    if path_exists(spark, f"{run}/out"):
-        return spark.read.parquet(f"{run}/out").select("key", "value")
-    return spark.createDataFrame([], "key string, value string")
+    return ingest.tail_topic(spark, topic_transport(root), topic,
+                             new_run_dir(spark, "tail_topic_console"))
 
 
 def quarantine_bad_messages(spark: SparkSession, root: str) -> DataFrame:

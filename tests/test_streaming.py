@@ -201,3 +201,39 @@ def test_live_tracks_equal_batch_behind_watermark(spark, data_root, scale):
     for k in got:
         assert got[k][2:4] == exp[k][2:4]
         assert abs(got[k][4] - exp[k][4]) < 1e-6
+
+
+def test_tail_prints_only_messages_after_first_start(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    work = tempfile.mkdtemp(prefix="tail-")
+    publish, _ = _split_topic_log(root, f"{work}/topics", 3)
+    transport = ParquetTransport(f"{work}/topics")
+    topic = feeds.VEHICLE.topic
+    publish(0)
+    assert ingest.tail_topic(spark, transport, topic, f"{work}/tail", show=False).count() == 0
+    publish(1)
+    second = ingest.tail_topic(spark, transport, topic, f"{work}/tail", show=False)
+    pq_rows = pq.read_table(f"{work}/topics/part-001.parquet").to_pylist()
+    expected = sorted((None if r["key"] is None else r["key"].decode(),
+                       None if r["value"] is None else r["value"].decode("utf-8", "replace"))
+                      for r in pq_rows if r["topic"] == topic)
+    assert sorted(map(tuple, second.collect())) == expected
+    publish(2)
+    third = ingest.tail_topic(spark, transport, topic, f"{work}/tail", show=False)
+    assert third.count() == second.count() + sum(
+        1 for r in pq.read_table(f"{work}/topics/part-002.parquet").to_pylist() if r["topic"] == topic)
+
+
+def test_pipeline_quarantine_keeps_landing_whole(spark, data_root):
+    root = f"{data_root}/odd"
+    work = tempfile.mkdtemp(prefix="quarantine-")
+    transport = streams.topic_transport(root)
+    p = ingest.FeedPipeline(spark, lambda s, t: transport.read_stream(s, t),
+                            LakeLayout(f"{work}/lake"), quarantine_name="quarantine")
+    p.start()
+    p.await_termination()
+    env = read_envelopes(spark, root)
+    counts = {r["topic"]: r["count"] for r in env.groupBy("topic").count().collect()}
+    assert _landed_counts(spark, p) == counts
+    bad = spark.read.parquet(p.layout.data_path("quarantine"))
+    assert _multiset(bad) == _multiset(messages.quarantine(env))
