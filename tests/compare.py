@@ -15,9 +15,9 @@ TABLES = ["feed_messages", "vehicle_readings", "gps_readings", "camera_sightings
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(root: str, sql: str, zone: str = "UTC") -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET TimeZone = '{zone}'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     rel = con.sql(sql)
@@ -71,9 +71,10 @@ def _same(a, b) -> bool:
     return a == b
 
 
-def assert_same(df: DataFrame, root: str, sql: str, ignore: tuple[str, ...] = ()) -> int:
+def assert_same(df: DataFrame, root: str, sql: str, ignore: tuple[str, ...] = (),
+                duckdb_zone: str = "UTC") -> int:
     s_cols, s_rows = spark_rows(df)
-    d_cols, d_rows = duckdb_rows(root, sql)
+    d_cols, d_rows = duckdb_rows(root, sql, duckdb_zone)
     assert [c.lower() for c in s_cols] == [c.lower() for c in d_cols], (s_cols, d_cols)
     keep = [i for i, c in enumerate(s_cols) if c not in ignore]
     s = sorted((tuple(_norm(r[i]) for i in keep) for r in s_rows), key=_key)
