@@ -1,4 +1,4 @@
-"""Curation, merge, views, compaction and publishing: reference results and their laws."""
+"""Curation, merge, views, compaction and publishing: expected results and their laws."""
 
 import json
 
@@ -20,7 +20,7 @@ LAKE_JOBS = ["curate_vehicle", "curate_gps", "curate_traffic", "curate_weather",
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", LAKE_JOBS)
-def test_matches_reference(spark, data_root, name, scale):
+def test_matches_expected(spark, data_root, name, scale):
     root = f"{data_root}/{scale}"
     assert_same(getattr(lake, name)(spark, root), root, expected_sql(name))
 
