@@ -22,6 +22,8 @@ from roadlake.streaming.runner import (run_to_end, start_parquet_sink, state_par
                                        with_trigger)
 
 REPLAY_TOPIC = feeds.VEHICLE.topic
+# The most recent query of each snapshot job, for inspecting its progress and metrics.
+_last_queries: dict = {}
 
 
 def topic_transport(root: str) -> ParquetTransport:
@@ -116,6 +118,7 @@ def _snapshot_run(spark: SparkSession, job: str, df: DataFrame, mode: str,
     with state_partitions(spark):
         query = with_trigger(writer).start()
     run_to_end(query)
+    _last_queries[job] = query
     result = table.read(df.schema)
     return result if result is not None else spark.createDataFrame([], df.schema)
 
@@ -135,7 +138,8 @@ def streaming_latest_position(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_delivery_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Running delivered-message counts per topic partition (complete mode)."""
+    """Running delivered-message counts per topic partition (complete mode); each
+    micro-batch's own count is reported as the query metric ``delivered``."""
     counts = live.delivery_counts(_stream(spark, root))
     return _snapshot_run(spark, "streaming_delivery_audit", counts, "complete")
 

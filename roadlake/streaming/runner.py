@@ -95,3 +95,13 @@ def start_parquet_sink(df: DataFrame, output: str, checkpoint: str, name: str |
         writer = writer.partitionBy(*partition_by)
     with state_partitions(df.sparkSession, state_partitions_count):
         return with_trigger(writer, available_now, processing_time).start()
+
+
+def start_console_sink(df: DataFrame, checkpoint: str, rows_per_batch: int = 20,
+                       available_now: bool = True,
+                       processing_time: str | None = None) -> StreamingQuery:
+    """Print each micro-batch of an append stream to the driver's console."""
+    writer = (df.writeStream.format("console").outputMode("append")
+              .option("checkpointLocation", checkpoint).option("numRows", str(rows_per_batch))
+              .option("truncate", "false"))
+    return with_trigger(writer, available_now, processing_time).start()
