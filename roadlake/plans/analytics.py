@@ -173,3 +173,8 @@ def incidents_by_weather(spark: SparkSession, root: str) -> DataFrame:
     """Active incidents per weather condition at the reporting device and incident type."""
     return incidents.incidents_by_weather(read_feed(spark, root, feeds.EMERGENCY),
                                           read_feed(spark, root, feeds.WEATHER))
+
+
+def slow_stretches(spark: SparkSession, root: str) -> DataFrame:
+    """Per vehicle, runs of at least 3 consecutive readings below speed 40 (traffic jams)."""
+    return tracks.slow_stretches(read_feed(spark, root, feeds.VEHICLE))
