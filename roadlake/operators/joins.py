@@ -50,28 +50,32 @@ WEATHER_MEASURES = ["temperature", "humidity", "windSpeed", "precipitation", "ai
 
 def asof_weather(vehicle: DataFrame, weather: DataFrame,
                  tolerance_micros: int = 5 * MICROS_PER_MINUTE,
-                 vehicle_cols: list[str] | None = None) -> DataFrame:
+                 vehicle_cols: list[str] | None = None,
+                 bucket_micros: int = MICROS_PER_MINUTE) -> DataFrame:
     """Each vehicle row with the device's latest weather at or before it, within tolerance.
 
     Ties on time go to the greatest weather id (NULL ids lose), then to the greatest other
     weather columns in schema order. Spark has no as-of join,
-    so both sides are unioned and ordered by time inside (device, bucket) partitions,
-    buckets as wide as the tolerance; every weather row is also placed in the following
-    bucket, so each vehicle row sees all candidates within tolerance. A hot device is thus
-    spread over its time buckets, and union, de-duplication and window share one shuffle.
+    so both sides are unioned and ordered by time inside (device, time bucket) partitions;
+    every weather row is also placed in each later bucket its tolerance window reaches, so
+    each vehicle row sees all candidates within tolerance. A hot device is thus spread over
+    its time buckets (narrow buckets bound a group's size at the price of a few weather
+    copies), and union, de-duplication and window share one shuffle.
     Inputs must already be free of NULL device_id/timestamp; exact repeats count once.
     Returns the vehicle columns plus ``weather_id``, ``weather_time`` and the measures.
     """
     vehicle_cols = vehicle_cols or vehicle.columns
-    vb = bucket("timestamp", tolerance_micros)
+    vb = bucket("timestamp", bucket_micros)
     v_side = vehicle.select(
         "device_id", "timestamp", vb.alias("__b"), F.lit(1).alias("__kind"),
         F.struct(*vehicle.columns).alias("__v"))
     w_struct = F.struct(*weather.columns)
     w_side = weather.select(
         "device_id", "timestamp",
-        F.explode(F.array(bucket("timestamp", tolerance_micros),
-                          bucket("timestamp", tolerance_micros) + 1)).alias("__b"),
+        F.explode(F.sequence(
+            bucket("timestamp", bucket_micros),
+            bucket(F.timestamp_micros(F.unix_micros("timestamp") + tolerance_micros),
+                   bucket_micros))).alias("__b"),
         F.lit(0).alias("__kind"), w_struct.alias("__w"))
     v_side = v_side.withColumn("__w", F.lit(None).cast(w_side.schema["__w"].dataType))
     w_side = w_side.withColumn("__v", F.lit(None).cast(v_side.schema["__v"].dataType))

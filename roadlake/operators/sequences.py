@@ -25,7 +25,9 @@ from roadlake.functions.timeutil import MICROS_PER_MINUTE, bucket
 
 BUCKET = "__bucket"
 SEGMENT = "__segment"
-DEFAULT_BUCKET_MICROS = 15 * MICROS_PER_MINUTE
+# A bucket bounds the rows one window group holds for one device: even a device sending a
+# third of a month-long 100 TB history puts well under a gigabyte in a one-minute bucket.
+DEFAULT_BUCKET_MICROS = MICROS_PER_MINUTE
 
 
 def bucketed(df: DataFrame, keys: list[str], ts: str = "timestamp",

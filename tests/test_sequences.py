@@ -117,7 +117,8 @@ def test_previous_row_matches_brute_force(spark, seed):
         prev[r[1]] = r
 
 
-def test_asof_matches_brute_force(spark):
+@pytest.mark.parametrize("bucket_s", [7, 60, 300, 900])
+def test_asof_matches_brute_force(spark, bucket_s):
     rnd = random.Random(9)
     vehicle = [(f"v{i}", rnd.choice(["hot", "hot", "a"]),
                 T0 + dt.timedelta(seconds=rnd.randint(0, 3000)), 1.0) for i in range(150)]
@@ -134,7 +135,8 @@ def test_asof_matches_brute_force(spark):
                 [("humidity", "int"), ("windSpeed", "double"), ("precipitation", "double"),
                  ("airQualityIndex", "double"), ("weatherCondition", "string")]])
     got = {r["id"]: r["weather_id"] if r["weather_time"] else "-" for r in
-           joins.asof_weather(v, w, tolerance_micros=300_000_000).collect()}
+           joins.asof_weather(v, w, tolerance_micros=300_000_000,
+                              bucket_micros=bucket_s * 1_000_000).collect()}
     for vid, dev, t, _ in vehicle:
         cands = [x for x in weather if x[1] == dev and t - dt.timedelta(minutes=5) <= x[2] <= t]
         if not cands:
