@@ -195,11 +195,12 @@ def approx_top_devices(envelopes: DataFrame, support: float = 0.01) -> DataFrame
     """Devices sending at least ``support`` of all messages that name a device.
 
     Counts are reduced map-side per task before the shuffle, so the hot device costs one
-    partial count per task. The total is a scalar subquery, so no row joins it.
+    partial count per task. The total is a scalar subquery over those per-device counts
+    (the same aggregation, reused), so no row joins it and the messages are read once.
     """
     parsed = parse_common(envelopes).where(F.col("device_id").isNotNull())
-    total = parsed.select(F.count(F.lit(1))).scalar()
     per_device = parsed.groupBy("device_id").agg(F.count(F.lit(1)).alias("n"))
+    total = per_device.select(F.sum("n")).scalar()
     return (per_device.where(F.col("n") >= F.lit(support) * total)
             .select("device_id", F.col("n").cast("double").alias("messages_estimate")))
 
