@@ -95,11 +95,16 @@ def mistyped(value_text: Column, topic: Column, source_zone: str = SOURCE_ZONE)
     return branch.otherwise(F.lit(False))
 
 
-def payload_struct(df: DataFrame, feed: Feed, vehicle_type_default: str | None = None) -> Column:
-    """Struct of a feed row's fields in schema order, location as a two-number array."""
+def payload_struct(feed: Feed, columns: dict[str, Column] | None = None,
+                   vehicle_type_default: str | None = None) -> Column:
+    """Struct of a feed's payload fields in schema order, location as a two-number array.
+
+    ``columns`` maps field names to the columns holding them (default: same-named columns);
+    ``vehicle_type_default`` fills a missing vehicle type.
+    """
     fields = []
     for name in feed.columns:
-        col = F.col(name)
+        col = (columns or {}).get(name, F.col(name))
         if name == "location":
             lat, lon = lat_lon(col)
             col = location_array(lat, lon)
@@ -118,4 +123,4 @@ def to_payload(struct_col: Column) -> Column:
 def encode_json(df: DataFrame, feed: Feed) -> DataFrame:
     """Landed rows of ``feed`` as ``(topic, id, value)`` payload rows."""
     return df.select(F.lit(feed.topic).alias("topic"), F.col("id"),
-                     to_payload(payload_struct(df, feed)).alias("value"))
+                     to_payload(payload_struct(feed)).alias("value"))

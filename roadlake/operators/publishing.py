@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlake import feeds
-from roadlake.functions.codec import encode_json, to_payload
-from roadlake.functions.location import lat_lon, location_array
+from roadlake.functions.codec import encode_json, payload_struct, to_payload
 
 # Where each feed's fields sit in a wide tick row (see ``joins.WIDE_TICK_COLUMNS``).
 WIDE_FIELDS = {
@@ -47,21 +46,7 @@ def split_ticks(wide: DataFrame) -> DataFrame:
     for feed in feeds.FEEDS:
         rename = WIDE_FIELDS[feed.name]
         cols = {c: F.col(rename.get(c, c)) for c in feed.columns}
+        payload = payload_struct(feed, cols, vehicle_type_default=DEFAULT_VEHICLE_TYPE)
         structs.append(F.struct(F.lit(feed.topic).alias("topic"), cols["id"].alias("key"),
-                                to_payload(_payload(feed, cols)).alias("value")))
+                                to_payload(payload).alias("value")))
     return wide.select(F.inline(F.array(*structs)))
-
-
-def _payload(feed: feeds.Feed, cols: dict) -> F.Column:
-    """A feed's payload struct from wide-row columns: location as a two-number array and a
-    missing vehicle type written as the producer's default."""
-    fields = []
-    for name in feed.columns:
-        col = cols[name]
-        if name == "location":
-            lat, lon = lat_lon(col)
-            col = location_array(lat, lon)
-        elif name == "vehicleType":
-            col = F.coalesce(col, F.lit(DEFAULT_VEHICLE_TYPE))
-        fields.append(col.alias(name))
-    return F.struct(*fields)
