@@ -15,9 +15,15 @@ from roadlake.sources.transport import ParquetTransport
 
 
 def write_curated(df: DataFrame, path: str) -> DataFrame:
-    """Write a curated table partitioned by date, replacing any previous output."""
-    df.write.mode("overwrite").partitionBy("date").parquet(path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    """Publish a curated table partitioned by date as the table's next version.
+
+    A rerun supersedes the previous output instead of adding to it; readers of the table
+    always see one complete version.
+    """
+    table = SnapshotTable(df.sparkSession, path)
+    current = table.current_version()
+    table.publish(df, 0 if current is None else current + 1, partition_by=["date"])
+    return table.read().select(*df.columns)
 
 
 def _curate(spark: SparkSession, root: str, feed: Feed) -> DataFrame:

@@ -8,6 +8,7 @@ so a new checkpoint on an old output would silently skip data: the guard refuses
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,81 +63,67 @@ def folder_bytes(spark: SparkSession, path: str) -> int:
 
 
 class SnapshotTable:
-    """A Parquet table replaced atomically: each version is a complete folder, and a small
-    pointer file names the current one.
-
-    Writers build a new version beside the old one and only then move the pointer, so a
-    reader sees the table before or after a change, never in between. Writing version ``n``
-    again overwrites the same folder, so replaying a step with the same number is harmless.
-    Old versions are removed only after the pointer has moved past them.
+    """A Parquet table replaced by whole versions, written once and never modified.
+
+    Each version is a complete folder ``v=<n>-<token>``; Spark writes ``_SUCCESS`` into it
+    when the write job commits. The current version is the greatest ``n`` with a complete
+    folder, so a reader sees the table before or after a change, never in between.
+    Publishing version ``n`` again when a complete copy exists does nothing, so replaying a
+    step with the same number is harmless. Nothing is deleted here; retiring superseded
+    versions is left to the storage's retention policy.
     """
 
-    POINTER = "_CURRENT"
-
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _fs(self):
+    def _complete_versions(self) -> dict[int, str]:
         jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return jvm, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def version_path(self, version: int) -> str:
-        return f"{self.path}/v={version:012d}"
+        Path = jvm.org.apache.hadoop.fs.Path
+        root = Path(self.path)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return {}
+        found: dict[int, str] = {}
+        for status in sorted(fs.listStatus(root), key=lambda st: st.getPath().getName()):
+            name = status.getPath().getName()
+            if name.startswith("v=") and fs.exists(Path(status.getPath(), "_SUCCESS")):
+                found.setdefault(int(name[2:].split("-")[0]), status.getPath().toString())
+        return found
 
     def current_version(self) -> int | None:
-        jvm, fs = self._fs()
-        Path = jvm.org.apache.hadoop.fs.Path
-        pointer = Path(f"{self.path}/{self.POINTER}")
-        if not fs.exists(pointer):
-            # Between removing and renaming the pointer: the newest complete version is the
-            # state after the change, which is a consistent snapshot.
-            if not fs.exists(Path(self.path)):
-                return None
-            complete = [int(st.getPath().getName()[2:]) for st in fs.listStatus(Path(self.path))
-                        if st.getPath().getName().startswith("v=")
-                        and fs.exists(Path(st.getPath(), "_SUCCESS"))]
-            return max(complete) if complete else None
-        stream = fs.open(pointer)
-        try:
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            return int(reader.readLine().strip())
-        finally:
-            stream.close()
+        versions = self._complete_versions()
+        return max(versions) if versions else None
+
+    def version_path(self, version: int) -> str | None:
+        return self._complete_versions().get(version)
 
     def read(self, schema=None) -> DataFrame | None:
-        version = self.current_version()
-        if version is None:
+        versions = self._complete_versions()
+        if not versions:
             return None
-        return read_sink(self.spark, self.version_path(version), schema)
+        return read_sink(self.spark, versions[max(versions)], schema)
 
-    def publish(self, df: DataFrame, version: int, partition_by: list[str] | None = None,
-                keep_versions: int = 2) -> None:
-        """Write ``df`` as ``version`` and make it current."""
-        writer = df.write.mode("overwrite")
+    def read_all(self, schema=None) -> DataFrame | None:
+        """Every complete version together (for tables that grow by one version per step)."""
+        versions = self._complete_versions()
+        if not versions:
+            return None
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*[versions[v] for v in sorted(versions)])
+
+    def publish(self, df: DataFrame, version: int,
+                partition_by: list[str] | None = None) -> str:
+        """Write ``df`` as ``version`` (once) and return the folder holding it."""
+        existing = self.version_path(version)
+        if existing is not None:
+            return existing
+        target = f"{self.path}/v={version:012d}-{uuid.uuid4().hex[:12]}"
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.version_path(version))
-        jvm, fs = self._fs()
-        Path = jvm.org.apache.hadoop.fs.Path
-        tmp = Path(f"{self.path}/.{self.POINTER}.{version}.tmp")
-        out = fs.create(tmp, True)
-        try:
-            out.write(bytearray(f"{version}\n", "utf-8"))
-        finally:
-            out.close()
-        target = Path(f"{self.path}/{self.POINTER}")
-        if fs.exists(target):
-            fs.delete(target, False)
-        fs.rename(tmp, target)
-        self._drop_old(fs, Path, version, keep_versions)
-
-    def _drop_old(self, fs, Path, current: int, keep: int) -> None:
-        for status in fs.listStatus(Path(self.path)):
-            name = status.getPath().getName()
-            if name.startswith("v=") and int(name[2:]) <= current - keep:
-                fs.delete(status.getPath(), True)
+        writer.parquet(target)
+        return target
 
 
 def compact(table: SnapshotTable, target_file_bytes: int = 128 * 1024 * 1024,
@@ -145,8 +132,8 @@ def compact(table: SnapshotTable, target_file_bytes: int = 128 * 1024 * 1024,
 
     The file count comes from the stored size (metadata only). Rows are redistributed
     round-robin, so every output file gets a fair share whatever the keys; the new version
-    becomes current in one pointer move and old files go only after that. Returns the new
-    version number.
+    becomes current when its write commits, and readers of the old version are never
+    disturbed (its files stay until retention removes them). Returns the new version.
     """
     version = table.current_version()
     if version is None:

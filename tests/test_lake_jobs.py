@@ -104,3 +104,13 @@ def test_views_answer_sql(spark, data_root):
     out = {r["view_name"]: r["rows"] for r in lake.lake_sql_views(spark, f"{data_root}/sf0.001").collect()}
     assert set(out) == {f.table for f in feeds.FEEDS}
     assert spark.sql("SELECT count(*) FROM vehicle_readings").first()[0] == out["vehicle_readings"]
+
+
+def test_snapshot_versions_are_written_once(spark, data_root):
+    rows = read_feed(spark, f"{data_root}/sf0.001", feeds.GPS)
+    table = SnapshotTable(spark, new_run_dir(spark, "snapshot-test"))
+    first = table.publish(rows, 0)
+    assert table.publish(rows.limit(1), 0) == first  # a replayed step adds nothing
+    table.publish(rows.limit(5), 1)
+    assert table.current_version() == 1 and table.read().count() == 5
+    assert spark.read.parquet(table.version_path(0)).count() == rows.count()  # old stays
