@@ -123,7 +123,7 @@ class SnapshotTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
-        return target
+        return self.version_path(version) or target
 
 
 def compact(table: SnapshotTable, target_file_bytes: int = 128 * 1024 * 1024,
