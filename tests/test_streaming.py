@@ -237,3 +237,61 @@ def test_pipeline_quarantine_keeps_landing_whole(spark, data_root):
     assert _landed_counts(spark, p) == counts
     bad = spark.read.parquet(p.layout.data_path("quarantine"))
     assert _multiset(bad) == _multiset(messages.quarantine(env))
+
+
+def _publish_in_event_order(spark, root, folder, parts):
+    """Split the topic log into ``parts`` files by parsed event time (no message is late)."""
+    import pyarrow as pa
+    from roadlake.functions.codec import parse_common
+    env = read_envelopes(spark, root)
+    times = {(r["topic"], r["partition"], r["offset"]): r["timestamp"] for r in
+             parse_common(env, keep=["topic", "partition", "offset"]).collect()}
+    table = pq.read_table(f"{root}/feed_messages.parquet")
+    rows = table.to_pylist()
+    far = __import__("datetime").datetime.max
+    rows.sort(key=lambda r: (times.get((r["topic"], r["partition"], r["offset"])) or far)
+              .replace(tzinfo=None))
+    os.makedirs(folder, exist_ok=True)
+    size = -(-len(rows) // parts)
+
+    def publish(i):
+        chunk = rows[i * size:(i + 1) * size]
+        pq.write_table(pa.Table.from_pylist(chunk, schema=table.schema),
+                       f"{folder}/part-{i:03d}.parquet")
+    return publish
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_live_state_survives_restarts(spark, data_root, scale):
+    from roadlake.streaming import live
+    from roadlake.streaming.runner import run_to_end, start_parquet_sink
+    root = f"{data_root}/{scale}"
+    work = tempfile.mkdtemp(prefix="resume-")
+    publish = _publish_in_event_order(spark, root, f"{work}/topics", 3)
+    transport = ParquetTransport(f"{work}/topics")
+    jobs = {"trips": live.trip_sessions, "cut": live.cut_at_arrival,
+            "windows": live.traffic_windows}
+    for i in range(3):
+        publish(i)
+        for name, build in jobs.items():
+            topics = ["traffic_data", "vehical_data"] if name == "windows" else ["vehical_data"]
+            run_to_end(start_parquet_sink(build(transport.read_stream(spark, topics)),
+                                          f"{work}/{name}/out", f"{work}/{name}/ck"))
+    got = {name: spark.read.parquet(f"{work}/{name}/out") for name in jobs}
+
+    wm = _final_watermark_micros(spark, root, ["vehical_data"])
+    v = drop_null(_parsed(spark, root, feeds.VEHICLE), "device_id", "timestamp")
+    trips = tracks.trip_summary(v).where(F.unix_micros("trip_end") + 300_000_000 <= wm)
+    live_trips = {(r[0], r[1]): r for r in spark_rows(got["trips"])[1]}
+    exp_trips = {(r[0], r[1]): r for r in spark_rows(trips.select(*got["trips"].columns))[1]}
+    assert live_trips.keys() == exp_trips.keys()
+    for k in live_trips:
+        assert live_trips[k][2:4] == exp_trips[k][2:4]
+        assert abs(live_trips[k][4] - exp_trips[k][4]) < 1e-6
+
+    cut = tracks.cut_at_arrival(v).where(F.unix_micros("timestamp") <= wm)
+    assert _multiset(got["cut"]) == _multiset(cut)
+
+    w_traffic = _final_watermark_micros(spark, root, ["traffic_data", "vehical_data"])
+    assert got["windows"].where(F.unix_micros("window_end") > w_traffic).count() == 0
+    assert got["windows"].count() == streams.streaming_traffic_windows(spark, root).count()
