@@ -178,3 +178,8 @@ def incidents_by_weather(spark: SparkSession, root: str) -> DataFrame:
 def slow_stretches(spark: SparkSession, root: str) -> DataFrame:
     """Per vehicle, runs of at least 3 consecutive readings below speed 40 (traffic jams)."""
     return tracks.slow_stretches(read_feed(spark, root, feeds.VEHICLE))
+
+
+def track_pauses(spark: SparkSession, root: str) -> DataFrame:
+    """Each silence of more than 5 minutes between a vehicle's consecutive readings."""
+    return tracks.track_pauses(read_feed(spark, root, feeds.VEHICLE))
