@@ -55,14 +55,16 @@ def asof_weather(vehicle: DataFrame, weather: DataFrame,
     """Each vehicle row with the device's latest weather at or before it, within tolerance.
 
     Ties on time go to the greatest weather id (NULL ids lose), then to the greatest other
-    weather columns in schema order. Spark has no as-of join,
-    so both sides are unioned and ordered by time inside (device, time bucket) partitions;
-    every weather row is also placed in each later bucket its tolerance window reaches, so
-    each vehicle row sees all candidates within tolerance. A hot device is thus spread over
-    its time buckets (narrow buckets bound a group's size at the price of a few weather
-    copies), and union, de-duplication and window share one shuffle.
-    Inputs must already be free of NULL device_id/timestamp; exact repeats count once.
-    Returns the vehicle columns plus ``weather_id``, ``weather_time`` and the measures.
+    weather columns in schema order.
+
+    Spark has no as-of join, so both sides are unioned and ordered by time inside
+    (device, time bucket) partitions; every weather row is also placed in each later bucket
+    its tolerance window reaches, so each vehicle row sees all candidates within tolerance.
+    A hot device is thus spread over its time buckets (narrow buckets bound a group's size
+    at the price of a few weather copies), and union, de-duplication and window share one
+    shuffle. Inputs must already be free of NULL device_id/timestamp; exact repeats count
+    once. Returns the vehicle columns plus ``weather_id``, ``weather_time`` and the
+    measures.
     """
     vehicle_cols = vehicle_cols or vehicle.columns
     vb = bucket("timestamp", bucket_micros)
