@@ -89,18 +89,34 @@ class ParquetTransport:
 
         Offsets are unique and increasing per (topic, partition) and continue after those
         already present, as a broker's are; like a compacted topic's they need not be dense.
-        No task ever holds a whole topic partition: each row's offset is the partition's
-        previous maximum plus a row id that is unique across the write.
+        No task ever holds a whole topic partition: each row's offset is its partition's
+        high-water mark plus one plus a row id unique across the write. The marks live in a
+        small table beside the log (``_offsets``, one row per topic partition); the write
+        observes the largest row id and the topics it wrote, and the next marks follow from
+        those, so no write rescans the log (only a log written by other means is scanned
+        once).
         """
+        from pyspark.sql import Observation
+
+        from roadlake.sources.lake import SnapshotTable
+
         spark = messages.sparkSession
-        part = F.pmod(F.xxhash64(F.coalesce(F.col("key"), F.col("value"))), F.lit(self.partitions))
-        staged = messages.select("topic", "key", "value", part.cast("int").alias("partition"),
-                                 F.monotonically_increasing_id().alias("__seq"))
-        if path_has_files(spark, self.path):
+        marks = SnapshotTable(spark, f"{self.path}/_offsets")
+        version = marks.current_version()
+        mark_schema = "topic string, partition int, __base bigint"
+        if version is not None:
+            existing = marks.read(mark_schema)
+        elif path_has_files(spark, self.path):
             existing = (self.read_batch(spark).groupBy("topic", "partition")
                         .agg(F.max("offset").alias("__base")))
         else:
-            existing = spark.createDataFrame([], "topic string, partition int, __base bigint")
+            existing = spark.createDataFrame([], mark_schema)
+        part = F.pmod(F.xxhash64(F.coalesce(F.col("key"), F.col("value"))), F.lit(self.partitions))
+        staged = messages.select("topic", "key", "value", part.cast("int").alias("partition"),
+                                 F.monotonically_increasing_id().alias("__seq"))
+        written = Observation("written")
+        staged = staged.observe(written, F.max("__seq").alias("max_seq"),
+                                F.collect_set("topic").alias("topics"))
         # One row per topic partition: bounded by the topic configuration, safe to broadcast.
         out = (staged.join(F.broadcast(existing), ["topic", "partition"], "left")
                .withColumn("offset", F.coalesce(F.col("__base"), F.lit(-1)) + 1 + F.col("__seq"))
@@ -110,6 +126,15 @@ class ParquetTransport:
                .select(*ENVELOPE_COLUMNS))
         out.write.mode("append").parquet(self.path)
 
+        seen = written.get
+        if seen.get("max_seq") is None:
+            return  # nothing written
+        old = {(r["topic"], r["partition"]): r["__base"] for r in existing.collect()}
+        topics = {t for t, _ in old} | set(seen["topics"])
+        rows = [(t, p, max(old.get((t, p), -1), old.get((t, p), -1) + 1 + seen["max_seq"]))
+                for t in sorted(topics) for p in range(self.partitions)]
+        marks.publish(spark.createDataFrame(rows, mark_schema), 0 if version is None else version + 1)
+
 
 def path_has_files(spark: SparkSession, path: str) -> bool:
     from roadlake.sources.lake import path_exists
