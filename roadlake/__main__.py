@@ -33,6 +33,20 @@ def _transport(args):
     return ParquetTransport(args.envelopes, glob=args.glob)
 
 
+def _source(args):
+    """Envelope streams of some topics, micro-batches bounded when asked (backfills)."""
+    transport = _transport(args)
+    bound = args.max_per_trigger
+
+    def read(spark, topics):
+        if bound and args.brokers:
+            return transport.read_stream(spark, topics, max_offsets_per_trigger=bound)
+        if bound:
+            return transport.read_stream(spark, topics, max_files_per_trigger=bound)
+        return transport.read_stream(spark, topics)
+    return transport, read
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="roadlake")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -45,6 +59,8 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--available-now", action="store_true",
                        help="process what is there and stop")
         p.add_argument("--every", help="processing-time trigger, e.g. '30 seconds'")
+        p.add_argument("--max-per-trigger", type=int,
+                       help="bound each micro-batch: offsets (Kafka) or files (envelope folder)")
     sub.choices["land"].add_argument("--lake", required=True, help="lake root (data/, checkpoints/)")
     sub.choices["land"].add_argument("--quarantine", action="store_true",
                                      help="also keep unreadable messages in data/quarantine")
@@ -62,9 +78,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "land":
         from roadlake.sources.lake import LakeLayout
         from roadlake.streaming.ingest import FeedPipeline
-        transport = _transport(args)
-        pipeline = FeedPipeline(spark, lambda s, topics: transport.read_stream(s, topics),
-                                LakeLayout(args.lake),
+        _, read = _source(args)
+        pipeline = FeedPipeline(spark, read, LakeLayout(args.lake),
                                 quarantine_name="quarantine" if args.quarantine else None)
         pipeline.start(available_now=args.available_now, processing_time=args.every)
         pipeline.await_termination()

@@ -17,7 +17,7 @@ def test_land_available_now(spark, data_root):
     root = f"{data_root}/sf0.001"
     lake = tempfile.mkdtemp(prefix="cli-lake-")
     assert cli.main(["land", "--envelopes", root, "--glob", "feed_messages.parquet",
-                     "--lake", lake, "--available-now"]) == 0
+                     "--lake", lake, "--available-now", "--max-per-trigger", "1"]) == 0
     landed = spark.read.parquet(f"{lake}/data/gps_data").count()
     expected = spark.read.parquet(f"{root}/feed_messages.parquet").where("topic = 'gps_data'").count()
     assert landed == expected
