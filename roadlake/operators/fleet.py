@@ -33,11 +33,16 @@ def movement_summary(wide_ticks: DataFrame) -> DataFrame:
     """Ticks, distinct vehicles and mean speed by vehicle type and weather, with subtotals.
 
     ``level`` is the grouping id: 0 for (type, condition), 1 per type, 3 for the total.
+    Ticks are first reduced to one row per (type, condition, device), so the rollup's
+    grouping sets (and its distinct vehicle count, since a device can appear under several
+    types or conditions) expand that small table instead of every tick.
     """
-    return (wide_ticks.rollup("vehicleType", "weatherCondition")
+    per_device = wide_ticks.groupBy("vehicleType", "weatherCondition", "device_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("speed").alias("s"), F.count("speed").alias("c"))
+    return (per_device.rollup("vehicleType", "weatherCondition")
             .agg(F.grouping_id().cast("int").alias("level"),
-                 F.count(F.lit(1)).alias("ticks"),
+                 F.sum("n").alias("ticks"),
                  F.countDistinct("device_id").alias("vehicles"),
-                 F.avg("speed").alias("mean_speed"))
+                 F.try_divide(F.sum("s"), F.sum("c")).alias("mean_speed"))
             .select("vehicleType", "weatherCondition", "level", "ticks", "vehicles",
                     "mean_speed"))

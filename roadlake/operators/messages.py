@@ -83,10 +83,13 @@ def hourly_feed_volume(envelopes: DataFrame, delay_micros: int = DELAY_MICROS) -
     parsed = parse_common(envelopes, keep=["topic", F.col("timestamp").alias("broker_time")])
     late = F.col("timestamp").isNotNull() & _is_late(F.col("broker_time"), F.col("timestamp"),
                                                      delay_micros)
-    return (parsed.groupBy("topic", utc_hour("timestamp").alias("hour_start"))
-            .agg(F.count(F.lit(1)).alias("messages"),
-                 F.countDistinct("device_id").alias("devices"),
-                 F.count(F.when(late, 1)).alias("late")))
+    # One row per (topic, hour, device) first, so the distinct count needs no expansion of
+    # the messages; a NULL device keeps its own row and is not counted as a device.
+    per_device = parsed.groupBy("topic", utc_hour("timestamp").alias("hour_start"), "device_id") \
+        .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(late, 1)).alias("l"))
+    return (per_device.groupBy("topic", "hour_start")
+            .agg(F.sum("n").alias("messages"), F.count("device_id").alias("devices"),
+                 F.sum("l").alias("late")))
 
 
 def feed_watermarks(envelopes: DataFrame, delay_micros: int = DELAY_MICROS) -> DataFrame:
