@@ -13,8 +13,9 @@ ATTRIBUTES = ["make", "model", "year", "fuelType"]
 def fleet_composition(vehicle: DataFrame) -> DataFrame:
     """Per (make, model, year, fuelType) as landed: distinct devices and readings."""
     rows = distinct_rows(drop_null(vehicle, "device_id"))
-    return rows.groupBy(*ATTRIBUTES).agg(F.countDistinct("device_id").alias("devices"),
-                                         F.count(F.lit(1)).alias("readings"))
+    per_device = rows.groupBy(*ATTRIBUTES, "device_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_device.groupBy(*ATTRIBUTES).agg(F.count(F.lit(1)).alias("devices"),
+                                                F.sum("n").alias("readings"))
 
 
 def conflicting_vehicle_attributes(vehicle: DataFrame) -> DataFrame:
@@ -23,9 +24,10 @@ def conflicting_vehicle_attributes(vehicle: DataFrame) -> DataFrame:
     for c in ATTRIBUTES:
         any_attr = F.col(c).isNotNull() if any_attr is None else any_attr | F.col(c).isNotNull()
     rows = drop_null(vehicle, "device_id").where(any_attr)
-    return (rows.groupBy("device_id")
-            .agg(F.countDistinct(F.struct(*ATTRIBUTES)).alias("variants"),
-                 F.count(F.lit(1)).alias("readings"))
+    # One row per (device, description) first; NULL attributes are values of their own.
+    per_variant = rows.groupBy("device_id", *ATTRIBUTES).agg(F.count(F.lit(1)).alias("n"))
+    return (per_variant.groupBy("device_id")
+            .agg(F.count(F.lit(1)).alias("variants"), F.sum("n").alias("readings"))
             .where(F.col("variants") >= 2))
 
 

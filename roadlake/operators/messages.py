@@ -70,11 +70,13 @@ def duplicate_message_report(envelopes: DataFrame) -> DataFrame:
     """Records delivered more than once to a topic and how many distinct payloads they carry."""
     keyed = envelopes.where(F.col("key").isNotNull()).select(
         "topic", F.col("key").cast("string").alias("key"), "value", "timestamp")
-    return (keyed.groupBy("topic", "key")
-            .agg(F.count(F.lit(1)).alias("copies"),
-                 (F.countDistinct("value")
-                  + F.max(F.when(F.col("value").isNull(), 1).otherwise(0))).alias("distinct_values"),
-                 F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+    # One row per (topic, key, payload) first; a NULL payload is a value of its own.
+    per_value = keyed.groupBy("topic", "key", "value").agg(
+        F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("first"),
+        F.max("timestamp").alias("last"))
+    return (per_value.groupBy("topic", "key")
+            .agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("distinct_values"),
+                 F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
             .where(F.col("copies") >= 2))
 
 
