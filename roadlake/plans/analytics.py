@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlake import feeds
 from roadlake.operators import fleet, incidents, joins, tracks, windows
-from roadlake.operators.cleaning import clean_ticks, distinct_rows, drop_null
+from roadlake.operators.cleaning import distinct_rows, drop_null
 from roadlake.sources.tables import read_feed
 
 
@@ -21,8 +21,9 @@ def join_feeds(spark: SparkSession, root: str) -> DataFrame:
 
 def weather_asof(spark: SparkSession, root: str) -> DataFrame:
     """Each vehicle reading with the device's latest weather within the previous 5 minutes."""
-    v = clean_ticks(read_feed(spark, root, feeds.VEHICLE))
-    w = clean_ticks(read_feed(spark, root, feeds.WEATHER))
+    # The as-of join removes exact repeats inside its own partitioning: no separate shuffle.
+    v = drop_null(read_feed(spark, root, feeds.VEHICLE), "device_id", "timestamp")
+    w = drop_null(read_feed(spark, root, feeds.WEATHER), "device_id", "timestamp")
     return joins.asof_weather(v, w, vehicle_cols=["id", "device_id", "timestamp", "speed"])
 
 
