@@ -114,3 +114,17 @@ def test_snapshot_versions_are_written_once(spark, data_root):
     table.publish(rows.limit(5), 1)
     assert table.current_version() == 1 and table.read().count() == 5
     assert spark.read.parquet(table.version_path(0)).count() == rows.count()  # old stays
+
+
+def test_readers_ignore_a_version_still_being_written(spark, data_root):
+    rows = read_feed(spark, f"{data_root}/sf0.001", feeds.GPS)
+    table = SnapshotTable(spark, new_run_dir(spark, "snapshot-partial"))
+    table.publish(rows, 0)
+    # A writer that has not committed yet: files present, no _SUCCESS marker.
+    rows.limit(3).write.parquet(f"{table.path}/v=000000000001-inprogress")
+    spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.get(
+        spark.sparkContext._jsc.hadoopConfiguration()).delete(
+        spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+            f"{table.path}/v=000000000001-inprogress/_SUCCESS"), False)
+    assert table.current_version() == 0
+    assert table.read().count() == rows.count()
