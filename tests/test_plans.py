@@ -28,3 +28,20 @@ def test_lake_jobs_push_filters_and_prune(spark, data_root):
     assert schemas and all("make" not in s and "fuelType" not in s for s in schemas)
     schemas, plan = _scans(analytics.weather_windows(spark, root))
     assert "IsNotNull(timestamp)" in plan
+
+
+def test_feed_join_shuffles_each_feed_once(spark, data_root):
+    """Planned as for large inputs (no broadcast, no run-time re-planning): de-duplication
+    and the four joins share one hash partitioning per feed."""
+    keys = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in keys}
+    try:
+        for k, v in keys.items():
+            spark.conf.set(k, v)
+        plan = analytics.join_feeds(spark, f"{data_root}/sf0.001") \
+            ._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert plan.count("Exchange ") == 5
+    assert plan.count("SortMergeJoin") == 4
