@@ -30,18 +30,33 @@ def test_lake_jobs_push_filters_and_prune(spark, data_root):
     assert "IsNotNull(timestamp)" in plan
 
 
-def test_feed_join_shuffles_each_feed_once(spark, data_root):
-    """Planned as for large inputs (no broadcast, no run-time re-planning): de-duplication
-    and the four joins share one hash partitioning per feed."""
+def _large_input_plan(spark, job, root):
+    """The physical plan as for large inputs: no broadcast, no run-time re-planning."""
     keys = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     before = {k: spark.conf.get(k) for k in keys}
     try:
         for k, v in keys.items():
             spark.conf.set(k, v)
-        plan = analytics.join_feeds(spark, f"{data_root}/sf0.001") \
-            ._jdf.queryExecution().executedPlan().toString()
+        return job(spark, root)._jdf.queryExecution().executedPlan().toString()
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_feed_join_shuffles_each_feed_once(spark, data_root):
+    """De-duplication and the four joins share one hash partitioning per feed."""
+    plan = _large_input_plan(spark, analytics.join_feeds, f"{data_root}/sf0.001")
     assert plan.count("Exchange ") == 5
     assert plan.count("SortMergeJoin") == 4
+
+
+def test_asof_join_is_one_shuffle(spark, data_root):
+    plan = _large_input_plan(spark, analytics.weather_asof, f"{data_root}/sf0.001")
+    assert plan.count("Exchange ") == 1
+
+
+def test_trips_read_and_shuffle_the_track_once(spark, data_root):
+    """Bucket ends branch off the same shuffle, which Spark reuses instead of rescanning."""
+    plan = _large_input_plan(spark, analytics.trip_summary, f"{data_root}/sf0.001")
+    assert plan.count("FileScan") == 1 and plan.count("ReusedExchange") == 1
+    assert plan.count("REPARTITION_BY_COL") == 1
