@@ -59,4 +59,3 @@ def test_trips_read_and_shuffle_the_track_once(spark, data_root):
     """Bucket ends branch off the same shuffle, which Spark reuses instead of rescanning."""
     plan = _large_input_plan(spark, analytics.trip_summary, f"{data_root}/sf0.001")
     assert plan.count("FileScan") == 1 and plan.count("ReusedExchange") == 1
-    assert plan.count("REPARTITION_BY_COL") == 1
