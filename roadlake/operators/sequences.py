@@ -18,7 +18,7 @@ partitioning instead of costing a shuffle of its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlake.functions.timeutil import MICROS_PER_MINUTE, bucket
@@ -32,39 +32,66 @@ DEFAULT_BUCKET_MICROS = MICROS_PER_MINUTE
 
 def bucketed(df: DataFrame, keys: list[str], ts: str = "timestamp",
              bucket_micros: int = DEFAULT_BUCKET_MICROS, dedupe: bool = False) -> DataFrame:
-    """Rows hash-partitioned by (keys, time bucket); optionally exact repeats once."""
-    out = df.withColumn(BUCKET, bucket(ts, bucket_micros)).repartition(*keys, BUCKET)
+    """Rows with keys and time, hash-partitioned by (keys, time bucket); optionally exact
+    repeats once.
+
+    Rows without a key or a time have no place in an ordered sequence and are left out
+    here, once for every branch; a filter that Spark inferred later on one branch only
+    would otherwise keep the branches from sharing this shuffle.
+    """
+    present = F.col(ts).isNotNull()
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    out = (df.where(present).withColumn(BUCKET, bucket(ts, bucket_micros))
+           .repartition(*keys, BUCKET))
     return out.dropDuplicates() if dedupe else out
 
 
 def with_previous(df: DataFrame, keys: list[str], order: list[str], carry: list[str],
                   ts: str = "timestamp", bucket_micros: int = DEFAULT_BUCKET_MICROS,
-                  prefix: str = "prev_", dedupe: bool = False,
-                  is_bucketed: bool = False) -> DataFrame:
+                  prefix: str = "prev_", dedupe: bool = False, is_bucketed: bool = False,
+                  among: Column | None = None) -> DataFrame:
     """Add ``prev_<c>`` for each ``c`` in ``carry``: its value on the previous row.
 
     "Previous" follows ``order`` (which must start with ``ts``; NULLs sort first) within
-    ``keys``. The first row of each key has NULL ``prev_`` columns. The result keeps the
-    (keys, bucket) partitioning and a ``__bucket`` column.
+    ``keys``; with ``among``, it is the previous row meeting that condition, so rows that do
+    not meet it need no filter (which would split the shared shuffle). The first row of each
+    key has NULL ``prev_`` columns. The result keeps the (keys, bucket) partitioning and a
+    ``__bucket`` column.
     """
     data = df if is_bucketed else bucketed(df, keys, ts, bucket_micros, dedupe)
     part = [*keys, BUCKET]
     w = Window.partitionBy(*part).orderBy(*order)
-    local = data.withColumn("__first", F.row_number().over(w) == 1)
-    local = local.withColumn("__last", F.lead(F.lit(1)).over(w).isNull())
-    for c in carry:
-        local = local.withColumn(prefix + c, F.lag(c).over(w))
-
-    # The last row of every bucket, handed to the next non-empty bucket of the same key.
-    ends = local.where("__last").select(*part, F.struct(*[F.col(c) for c in carry]).alias("__row"))
-    carry_in = ends.select(*part, F.lag("__row").over(
-        Window.partitionBy(*keys).orderBy(BUCKET)).alias("__in"))
+    row = F.struct(*[F.col(c) for c in carry])
+    if among is None:
+        local = data.withColumn("__first", F.row_number().over(w) == 1)
+        for c in carry:
+            local = local.withColumn(prefix + c, F.lag(c).over(w))
+        local = local.withColumn("__last", F.lead(F.lit(1)).over(w).isNull())
+        ends = local.where("__last").select(*part, row.alias("__row"))
+    else:
+        wanted = F.when(among, row)
+        before = w.rowsBetween(Window.unboundedPreceding, -1)
+        upto = w.rowsBetween(Window.unboundedPreceding, 0)
+        local = (data.withColumn("__prev", F.last(wanted, ignorenulls=True).over(before))
+                 .withColumn("__upto", F.last(wanted, ignorenulls=True).over(upto))
+                 .withColumn("__last", F.lead(F.lit(1)).over(w).isNull()))
+        ends = local.where("__last").select(*part, F.col("__upto").alias("__row"))
+
+    # The last (wanted) row of every bucket, handed to the next buckets of the same key.
+    wb = Window.partitionBy(*keys).orderBy(BUCKET)
+    carried = (F.lag("__row").over(wb) if among is None else
+               F.last("__row", ignorenulls=True).over(wb.rowsBetween(Window.unboundedPreceding, -1)))
+    carry_in = ends.select(*part, carried.alias("__in"))
 
     out = local.join(carry_in, part, "left")
     for c in carry:
-        out = out.withColumn(prefix + c, F.when(F.col("__first"), F.col(f"__in.{c}"))
-                             .otherwise(F.col(prefix + c)))
-    return out.drop("__first", "__last", "__in")
+        if among is None:
+            value = F.when(F.col("__first"), F.col(f"__in.{c}")).otherwise(F.col(prefix + c))
+        else:
+            value = F.when(F.col("__prev").isNull(), F.col(f"__in.{c}")).otherwise(F.col(f"__prev.{c}"))
+        out = out.withColumn(prefix + c, value)
+    return out.drop("__first", "__last", "__in", "__prev", "__upto")
 
 
 def session_segments(df: DataFrame, keys: list[str], gap_micros: int, order: list[str],

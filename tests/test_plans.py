@@ -59,3 +59,9 @@ def test_trips_read_and_shuffle_the_track_once(spark, data_root):
     """Bucket ends branch off the same shuffle, which Spark reuses instead of rescanning."""
     plan = _large_input_plan(spark, analytics.trip_summary, f"{data_root}/sf0.001")
     assert plan.count("FileScan") == 1 and plan.count("ReusedExchange") == 1
+
+
+def test_daily_summary_reads_and_shuffles_once(spark, data_root):
+    """Activity and distance come from one de-duplicated shuffle; bucket ends reuse it."""
+    plan = _large_input_plan(spark, analytics.device_day_summary, f"{data_root}/sf0.001")
+    assert plan.count("FileScan") == 1 and plan.count("ReusedExchange") == 1
