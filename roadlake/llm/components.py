@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from roadlake.llm.common import stored
 
 
+def digest(links: DataFrame) -> tuple:
+    """A few numbers that change when the table of links does."""
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
 def components(links: DataFrame) -> DataFrame:
     """Find the smallest node that each node of ``links`` (a, b) can reach: node, component.
 
@@ -17,7 +22,8 @@ def components(links: DataFrame) -> DataFrame:
     from a node to itself don't count. No step gathers a node's neighbours, however many it has.
     """
     links = (links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    links, before = stored(links), None
+    links = stored(links)
+    before = digest(links)
     while True:
         both = links.union(links.select("b", "a"))
         near = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
@@ -25,7 +31,7 @@ def components(links: DataFrame) -> DataFrame:
         near = links.groupBy("a").agg(F.min("b").alias("low"))
         links = stored(links.join(near, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
                        .union(near.select("a", "low")).distinct())
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        now = digest(links)
         if now == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
                 links.select("b", "b").distinct())
