@@ -6,82 +6,79 @@ the size of the corpus. Documents then take the planned slots by their rank with
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
+from tokenizers import Tokenizer
 
 from roadlake.llm.common import stored
 
-# How byte-level BPE vocabularies split a text; the first form knows the letters and digits of
-# Latin-1 only, and is faster.
-LETTERS, DIGITS, SPACES = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff", "0-9\xb2\xb3\xb9\xbc-\xbe", "\t-\r \x85\xa0"
-LATIN = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTERS}]+| ?[{DIGITS}]+| ?[^{SPACES}{LETTERS}{DIGITS}]+"
-                   rf"|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
-ANY = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
-                    r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
+# How byte-level BPE tokenizers split a text into words.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The bytes that such a vocabulary shows as themselves; the others follow as characters from 256 on.
+SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
 
 
-class WordTokenizer:
-    """Token ids of texts as bytes (unsigned 32-bit, little-endian).
+class ByteTokenizer:
+    """Token ids of texts, from the file of a byte-level BPE tokenizer.
 
-    Takes the file of a byte-level BPE tokenizer. Words are encoded once and looked up after
-    that; the table of words is emptied when it holds ``max_words``.
+    Where the vocabulary lists its merges in order, which such files do, tiktoken finds the same ids
+    as tokenizers in a fraction of the time. Texts that hold a special token go to tokenizers.
     """
 
-    def __init__(self, path: str, max_words: int = 300_000):
+    def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.words: dict[str, bytes] = {}
-        self.max_words = max_words
+        self.plain = Tokenizer.from_file(path)
+        self.special = [t.content for t in self.plain.get_added_tokens_decoder().values()]
+        with open(path, encoding="utf-8") as file:
+            model = json.load(file)["model"]
+        hidden = [b for b in range(256) if b not in SHOWN]
+        bytes_of = {chr(b): b for b in SHOWN} | {chr(256 + i): b for i, b in enumerate(hidden)}
+        vocabulary = {w: i for w, i in model["vocab"].items() if w not in self.special}
+        merged = [vocabulary["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+        if merged != sorted(merged):
+            raise ValueError(f"{path} isn't a byte-level BPE vocabulary in the order of its merges")
+        ranks = {bytes(bytes_of[c] for c in w): i for w, i in vocabulary.items()}
+        self.fast = tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        if any(t in text for t in self.special):
+            return self.plain.encode(text, add_special_tokens=False).ids
+        return self.fast.encode_ordinary(text)
 
-    def ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes()
-                for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
-    def encode(self, text: str) -> bytes:
-        if any(t in text for t in self.special):
-            return self.ids([text])[0]
-        try:
-            text.encode("latin-1")
-            split = LATIN.findall(text)
-        except UnicodeEncodeError:
-            split = ANY.findall(text)
-        if missing := [w for w in dict.fromkeys(split) if w not in self.words]:
-            if len(self.words) > self.max_words:
-                self.words.clear()
-                missing = list(dict.fromkeys(split))
-            self.words.update(zip(missing, self.ids(missing)))
-        return b"".join(map(self.words.__getitem__, split))
+@lru_cache(1)
+def byte_tokenizer(path: str) -> ByteTokenizer:
+    """The tokenizer, which a Python worker loads once."""
+    return ByteTokenizer(path)
 
 
 def cut(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: int = 2) -> DataFrame:
     """Tokenize whole texts and cut those that are longer than a sequence.
 
-    Returns per piece: doc_id, piece (from 0), start (its document's ids before it), length,
-    ids_crc32 and text_hash. Each document ends with ``end_id``; a null text is empty. All pieces
+    Returns per piece: doc_id, piece (from 0), start (its document's ids before it), length
+    and ids_crc32. Each document ends with ``end_id``; a null text is empty. All pieces
     but the first hold ``size`` ids.
     """
     def tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = WordTokenizer(tokenizer), np.array([end_id], "<u4").tobytes()
+        encoder = byte_tokenizer(tokenizer)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encoder.encode(text or "") + end
-                n = len(ids) // 4
+                ids = np.array([*encoder.encode(text or ""), end_id], "<u4")
+                n = len(ids)
                 at = [0, *range(n % size or size, n + 1, size)]
-                rows += [(doc_id, k, a, b - a, zlib.crc32(ids[4 * a:4 * b])) for k, (a, b) in enumerate(zip(at, at[1:]))]
+                rows += [(doc_id, k, a, b - a, zlib.crc32(ids[a:b])) for k, (a, b) in enumerate(zip(at, at[1:]))]
             out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
             yield out.assign(doc_id=pd.array([None if pd.isna(x) else int(x) for x in out["doc_id"]], dtype="Int64"))
 
