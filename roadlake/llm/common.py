@@ -13,11 +13,10 @@ def shared_folder(spark: SparkSession) -> str:
 
     A session without that setting, as in tests, gets a temporary folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="llm-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    return root.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="llm-"))
+    return (root or spark.sparkContext.getCheckpointDir()).rstrip("/")
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -29,11 +28,3 @@ def stored(df: DataFrame) -> DataFrame:
     path = f"{shared_folder(df.sparkSession)}/llm/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def fresh_name(df: DataFrame, name: str) -> str:
-    """``name``, or a longer one where ``df`` already has such a column (in any case)."""
-    taken = {c.lower() for c in df.columns}
-    while name.lower() in taken:
-        name = f"_{name}"
-    return name

@@ -71,6 +71,7 @@ STATEMENTS = [
     (0.9, "subject", r"subject to(?: the terms of)? {name}(?: licen[sc]e)?"),
     (0.8, "terms", r"(?:under |by )?the terms of {name}(?: licen[sc]e)?"),
     (0.6, "licen", r"{name} licen[sc]e(?: version [0-9](?: [0-9])?)?"),
+    (0.5, "license", r"(?=(?:[^ ]+ ){{0,4}}license){name}"),  # names that hold the word themselves
 ]
 # Notices that name no known licence.
 OTHER = [

@@ -176,7 +176,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """Link documents whose sets of 5-word shingles have a similarity of ``percent`` or more.
 
     Returns per row: doc_id, n_shingles (size of the set), component_id (the smallest doc_id reachable
-    by links, itself included), kept (doc_id = component_id) and row_id. Documents without words, also null
+    by links, itself included), kept (doc_id = component_id), row_id, and group_id (null without words). Documents without words, also null
     texts, link with nothing; a row without doc_id is kept unless it links with one that has one.
     Repeated rows have equal results. Other columns aren't read.
 
@@ -193,12 +193,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     groups = components(verified(docs, signed, candidates, percent))
     named = groups.join(sets.select("set_id", "low"), groups["node"] == sets["set_id"]).select("node", "component", "low")
     reached = named.groupBy("component").agg(F.min("low").alias("reached"))
-    named = named.join(reached, "component").select(F.col("node").alias("set_id"), "reached")
+    named = named.join(reached, "component").select(F.col("node").alias("set_id"), "reached", "component")
     classes = sets.select("set_id", "low").join(named, "set_id", "left").select(
-        "set_id", F.coalesce("reached", "low").alias("reached"))
+        "set_id", F.coalesce("reached", "low").alias("reached"), F.coalesce("component", "set_id").alias("group_id"))
     component = F.coalesce("reached", "doc_id")
     return signed.drop("bands").join(classes, "set_id", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"), "row_id")
+        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"), "row_id", "group_id")
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -208,7 +208,7 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     documents without words stay, but for exact repeats of a row.
     """
     found = near_duplicates(docs, percent).where("kept")
-    chosen = found.groupBy("doc_id", "component_id", F.when(F.col("n_shingles") == 0, F.col("row_id"))).agg(
+    chosen = found.groupBy("group_id", F.when(F.col("group_id").isNull(), F.col("row_id"))).agg(
         F.min("row_id").alias("_row_id")).select("_row_id")
     rows = docs.select(F.struct("*").alias("row"), row_id(docs).alias("_row_id"))
     return rows.join(chosen, "_row_id").dropDuplicates(["_row_id"]).select("row.*")

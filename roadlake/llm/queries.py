@@ -81,7 +81,7 @@ def extract_text(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def deduplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their 5-word shingles."""
-    return minhash.near_duplicates(read_table(spark, sf_dir, "documents"))
+    return minhash.near_duplicates(read_table(spark, sf_dir, "documents")).drop("row_id", "group_id")
 
 
 def deduplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadlake.llm.common import stored
+
 WORDS = re.compile(r"[^\W\d_]+")
 STEM = 5  # letters of a word's beginning; inflected and compound words share them
 BLOCK = 64
@@ -86,51 +88,50 @@ class Index:
         return float(score), [(int(d), float(c), float(r)) for d, c, r in zip(self.doc_id[found], cosines, ratio)]
 
 
-def choose_terms(examples: list[tuple[int, int, Counter]], max_terms: int, least: float) -> list[str]:
-    """The terms that tell toxic examples from others best, by chi-squared.
-
-    A term must occur in 3 toxic examples and in the share ``least`` of them.
-    """
-    toxic = sum(y for _, y, _ in examples)
-    other = len(examples) - toxic
-    seen = (Counter(), Counter())
-    for _, y, words in examples:
-        seen[y].update(words.keys())
-    rated = []
-    for word, a in seen[1].items():
-        b = seen[0][word]
-        if a >= max(3, least * toxic) and (a + b) < len(examples):
-            gap = a * (other - b) - b * (toxic - a)
-            rated.append((-gap * abs(gap) * len(examples) / (toxic * other * (a + b) * (len(examples) - a - b)), word))
-    return [w for x, w in sorted(rated)[:max_terms] if x < -25]
+def tells(toxic: int, other: int, with_toxic: int, with_other: int) -> float:
+    """Chi-squared of a term over toxic and other examples; negative if it speaks against toxicity."""
+    total, having = toxic + other, with_toxic + with_other
+    gap = with_toxic * (other - with_other) - with_other * (toxic - with_toxic)
+    return gap * abs(gap) * total / (toxic * other * having * max(total - having, 1))
 
 
 def fit(labelled: DataFrame, max_examples: int = 12_000, max_terms: int = 512, least: float = 0.01) -> Index:
     """Build the index from rows of doc_id, text and label (1: toxic, 0: not).
 
-    Above ``max_examples`` rows, a sample of that size serves. Rows with a null label don't count.
+    Above ``max_examples`` rows, a sample of that size serves. Rows with a null label don't count. Terms
+    are those that tell toxic examples from others best; each must occur in 3 toxic examples, and in
+    the share ``least`` of them.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"].fillna(-1).astype("int64"), "label": batch["label"],
-                                "words": [" ".join(f"{w} {n}" for w, n in terms(t).items()) for t in batch["text"]]})
+            found = [terms(t) for t in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"],
+                                "terms": [" ".join(f.keys()) for f in found],
+                                "counts": [" ".join(map(str, f.values())) for f in found]})
 
     sample = labelled.where("label is not null").orderBy(F.xxhash64("text"), "text", "doc_id").limit(max_examples)
-    rows = sample.select("doc_id", F.col("label").cast("int").alias("label"), "text").mapInPandas(
-        count, "doc_id long, label int, words string")
-    examples = []
-    for r in rows.toLocalIterator():
-        flat = r["words"].split(" ")
-        examples.append((r["doc_id"], int(r["label"] > 0), Counter(dict(zip(flat[::2], map(int, flat[1::2]))))))
-    chosen = choose_terms(examples, max_terms, least) if 0 < sum(y for _, y, _ in examples) < len(examples) else []
-    term = {w: i for i, w in enumerate(chosen)}
-    occurs = np.array([sum(w in words for _, _, words in examples) for w in chosen], float)
+    sample = stored(sample.select(F.coalesce("doc_id", F.lit(-1)).cast("long").alias("doc_id"),
+                                  (F.col("label") > 0).cast("int").alias("toxic"), "text").repartition(32)
+                    .mapInPandas(count, "doc_id long, toxic int, terms string, counts string"))
+    sample = sample.select("doc_id", "toxic", F.arrays_zip(F.split("terms", " ").alias("term"),
+                                                           F.split("counts", " ").alias("n")).alias("terms"))
+    total, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    seen = (sample.select("toxic", F.explode("terms.term").alias("term")).groupBy("term")
+            .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
+            .where((F.col("toxic") >= max(3, least * toxic)) & (F.col("term") != "")).collect()) if 0 < toxic < total else []
+    rated = sorted((-tells(toxic, total - toxic, r["toxic"], r["n"] - r["toxic"]), r["term"], r["n"]) for r in seen)
+    chosen = [(w, n) for x, w, n in rated[:max_terms] if x < -25]
+    term = {w: i for i, (w, _) in enumerate(chosen)}
+    occurs = np.array([n for _, n in chosen], float)
+    telling = F.filter("terms", lambda t: t["term"].isin(list(term))) if term else F.array()
+    examples = [(r["doc_id"], r["toxic"], {t["term"]: int(t["n"]) for t in r["terms"]})
+                for r in sample.select("doc_id", "toxic", telling.alias("terms")).collect()]
     index = Index(term, np.log((1 + len(examples)) / (1 + occurs)) + 1, *[np.zeros(0)] * 5, 0.5)
     # Examples with equal vectors become one with several votes.
     groups: dict[bytes, list] = {}
     none = [0, 0]
     for doc_id, y, words in sorted(examples, key=lambda e: e[0]):
-        counts = [(i, words[w]) for w, i in term.items() if w in words]
+        counts = [(term[w], n) for w, n in words.items()]
         if not counts:
             none = [none[0] + y, none[1] + 1]
             continue
@@ -145,7 +146,7 @@ def fit(labelled: DataFrame, max_examples: int = 12_000, max_terms: int = 512, l
     index.vectors = np.array([g[0] for g in ordered], np.float32).reshape(len(ordered), len(term))
     index.toxic, index.n, index.doc_id = (np.array([g[i] for g in ordered], float) for i in (1, 2, 3))
     starts = range(0, len(ordered), BLOCK)
-    index.largest = np.array([index.vectors[i:i + BLOCK].max(0) for i in starts], np.float32).reshape(-1, len(term)).T
+    index.largest = np.array([index.vectors[i:i + BLOCK].max(0) for i in starts], np.float32).reshape(len(starts), len(term)).T
     return index
 
 
