@@ -20,11 +20,9 @@ CORRUPT = "_corrupt_record"
 SOURCE_ZONE = "UTC"
 # Times are written with microseconds and no zone, in UTC.
 PAYLOAD_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-
-
-def decode_value(envelopes: DataFrame) -> DataFrame:
-    """Payload text only; key and broker metadata dropped."""
-    return envelopes.select(F.col("value").cast("string").alias("value"))
+# A full ISO-8601 date and time, with an offset or without.
+OFFSET = r"(Z|[+-][0-9]{2}:?[0-9]{2})"
+ISO_TIME = rf"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]+)?{OFFSET}?$"
 
 
 def decode_key_value(envelopes: DataFrame) -> DataFrame:
@@ -33,14 +31,30 @@ def decode_key_value(envelopes: DataFrame) -> DataFrame:
                             F.col("value").cast("string").alias("value"))
 
 
-def parse_payload(value_text: Column, schema: T.StructType, keep_corrupt: bool = False,
-                  source_zone: str = SOURCE_ZONE) -> Column:
-    """``from_json`` with the ingestion rules; optionally keep bad text in ``_corrupt_record``."""
-    options = {"timeZone": source_zone}
-    if keep_corrupt:
-        schema = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
-        options["columnNameOfCorruptRecord"] = CORRUPT
-    return F.from_json(value_text, schema, options)
+def iso_time(text: Column, source_zone: str = SOURCE_ZONE) -> Column:
+    """The instant of a full ISO-8601 text, read in ``source_zone`` if it has no offset; else NULL.
+
+    A plain cast would also take a time of day, as that time today, or a date in parts.
+    """
+    zoned = F.when(text.rlike(OFFSET + "$"), text).otherwise(F.concat(text, F.lit(f" {source_zone}")))
+    return F.when(text.rlike(ISO_TIME), zoned.try_cast("timestamp"))
+
+
+def _fields(value_text: Column, schema: T.StructType) -> Column:
+    """The fields of a payload that is one JSON object; times still as text."""
+    fields = [T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.TimestampType) else f.dataType)
+              for f in schema.fields]
+    options = {"columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "false"}
+    return F.from_json(F.when(is_json_object(value_text), value_text), T.StructType(fields), options)
+
+
+def parse_payload(value_text: Column, schema: T.StructType, source_zone: str = SOURCE_ZONE) -> Column:
+    """A payload's fields by the ingestion rules; NULL unless the text is one JSON object."""
+    parsed = _fields(value_text, schema)
+    for field in schema.fields:
+        if isinstance(field.dataType, T.TimestampType):
+            parsed = parsed.withField(field.name, iso_time(parsed[field.name], source_zone))
+    return parsed
 
 
 def parse_feed(envelopes: DataFrame, feed: Feed, fields: list[str] | None = None,
@@ -76,8 +90,13 @@ def parse_common(envelopes: DataFrame, keep: list | None = None,
 
 
 def is_json_object(value_text: Column) -> Column:
-    """True when the text is one JSON object (``json_object_keys`` is NULL otherwise)."""
-    return F.json_object_keys(value_text).isNotNull()
+    """True when the text is one JSON object and nothing more.
+
+    As the only element of an array it counts as one; anything before or after it makes the
+    array invalid or longer.
+    """
+    elements = F.json_array_length(F.concat(F.lit("["), value_text, F.lit("]")))
+    return F.coalesce(value_text.rlike(r"^\s*[{]") & (elements == 1), F.lit(False))
 
 
 def mistyped(value_text: Column, topic: Column, source_zone: str = SOURCE_ZONE) -> Column:
@@ -88,8 +107,9 @@ def mistyped(value_text: Column, topic: Column, source_zone: str = SOURCE_ZONE)
     """
     branch = None
     for feed in FEEDS:
-        corrupt = parse_payload(value_text, feed.schema, keep_corrupt=True,
-                                source_zone=source_zone)[CORRUPT].isNotNull()
+        parsed = _fields(value_text, T.StructType([*feed.schema.fields, T.StructField(CORRUPT, T.StringType())]))
+        corrupt = parsed[CORRUPT].isNotNull() | (
+            parsed["timestamp"].isNotNull() & iso_time(parsed["timestamp"], source_zone).isNull())
         cond = topic == feed.topic
         branch = F.when(cond, corrupt) if branch is None else branch.when(cond, corrupt)
     return branch.otherwise(F.lit(False))

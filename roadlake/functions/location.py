@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 
 def _pair(location: Column) -> Column:
-    arr = F.from_json(location, "array<double>")
-    ok = (F.size(arr) == 2) & arr[0].isNotNull() & arr[1].isNotNull()
+    arr = F.from_json(location, "array<double>", {"allowNonNumericNumbers": "false"})
+    alone = F.json_array_length(F.concat(F.lit("["), location, F.lit("]"))) == 1  # no text after the array
+    ok = (F.size(arr) == 2) & arr[0].isNotNull() & arr[1].isNotNull() & alone
     return F.when(ok, arr)
 
 

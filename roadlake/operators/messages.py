@@ -30,7 +30,8 @@ def classify(envelopes: DataFrame) -> DataFrame:
     return out.select(
         "*", (~F.col("empty") & ~obj).alias("unreadable"),
         (obj & mistyped(F.col("raw_value"), F.col("topic"))).alias("mistyped"),
-        (obj & common["id"].isNull()).alias("missing_id"),
+        (obj & ~F.coalesce(_is_text(F.try_variant_get(F.try_parse_json("raw_value"), "$.id", "variant")), F.lit(False)))
+        .alias("missing_id"),
         (obj & common["timestamp"].isNull()).alias("missing_time"))
 
 
@@ -69,8 +70,9 @@ def late_message_report(envelopes: DataFrame, delay_micros: int = DELAY_MICROS)
 def duplicate_message_report(envelopes: DataFrame) -> DataFrame:
     """Records delivered more than once to a topic and how many distinct payloads they carry."""
     keyed = envelopes.where(F.col("key").isNotNull()).select(
-        "topic", F.col("key").cast("string").alias("key"), "value", "timestamp")
-    # One row per (topic, key, payload) first; a NULL payload is a value of its own.
+        "topic", F.col("key").cast("string").alias("key"), F.sha2("value", 256).alias("value"), "timestamp")
+    # One row per (topic, key, payload) first, by the payload's hash, so that payloads aren't
+    # shuffled; a NULL payload is a value of its own.
     per_value = keyed.groupBy("topic", "key", "value").agg(
         F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("first"),
         F.max("timestamp").alias("last"))

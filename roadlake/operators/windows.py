@@ -18,7 +18,10 @@ def sightings_with_speed(traffic: DataFrame, vehicle: DataFrame, clean: bool = T
     Both sides are de-duplicated inside a partitioning on the tick key that the join reuses.
     """
     prep = clean_ticks if clean else (lambda d: d)
-    t = prep(traffic.where(F.col("camera_id").isNotNull())).select(*TICK_KEY, "camera_id")
+    seen = traffic.where(F.col("camera_id").isNotNull())
+    if clean:  # images only tell exact repeats apart, for which their hashes do
+        seen = seen.withColumn("snapshot", F.xxhash64("snapshot"))
+    t = prep(seen).select(*TICK_KEY, "camera_id")
     v = prep(vehicle).select(*TICK_KEY, "speed")
     return t.join(v, TICK_KEY).select("camera_id", "timestamp", "speed")
 

@@ -181,16 +181,30 @@ def streaming_trip_sessions(spark: SparkSession, root: str) -> DataFrame:
                        live.trip_sessions(_stream(spark, root, [feeds.VEHICLE.topic])))
 
 
+def append_once(spark: SparkSession, df: DataFrame, work_dir: str, name: str, available_now: bool = True,
+                processing_time: str | None = None) -> DataFrame:
+    """Append a stream of dated rows to the table in ``work_dir``, each id once; return the table.
+
+    Running again with the same folder continues from its checkpoint.
+    """
+    table = SnapshotTable(spark, f"{work_dir}/table")
+    writer = (df.writeStream.foreachBatch(live.AppendOnce(table)).queryName(name)
+              .option("checkpointLocation", f"{work_dir}/checkpoint"))
+    query = with_trigger(writer, available_now, processing_time).start()
+    if available_now:
+        run_to_end(query)
+    schema = df.drop("partition", "offset").schema
+    written = table.read_all(schema)
+    return written.select(*schema.names) if written is not None else spark.createDataFrame([], schema)
+
+
 def streaming_dedup_feed(spark: SparkSession, root: str) -> DataFrame:
     """Curated vehicle rows landed by date as they stream."""
-    out = _append_run(spark, "streaming_dedup_feed",
-                      live.dedup_feed(_stream(spark, root, [feeds.VEHICLE.topic])),
-                      partition_by=["date"])
-    return out.select("id", "device_id", "timestamp", "lat", "lon", "speed", "direction", "make",
-                      "model", "year", "fuelType", "date")
+    return append_once(spark, live.dedup_feed(_stream(spark, root, [feeds.VEHICLE.topic])),
+                       new_run_dir(spark, "streaming_dedup_feed"), "streaming_dedup_feed")
 
 
 def streaming_active_incidents(spark: SparkSession, root: str) -> DataFrame:
     """Alert feed of active incidents of a real type."""
-    return _append_run(spark, "streaming_active_incidents",
-                       live.active_incidents(_stream(spark, root, [feeds.EMERGENCY.topic])))
+    return append_once(spark, live.active_incidents(_stream(spark, root, [feeds.EMERGENCY.topic])),
+                       new_run_dir(spark, "streaming_active_incidents"), "streaming_active_incidents").drop("date")

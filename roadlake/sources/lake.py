@@ -36,14 +36,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _fs_exists(spark, path)
 
 
+def _has_files(spark: SparkSession, path: str) -> bool:
+    if not _fs_exists(spark, path):
+        return False
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return len(fs.listStatus(hpath)) > 0
+
+
 def guard_sink(spark: SparkSession, output: str, checkpoint: str) -> None:
-    """Refuse a fresh checkpoint on an output that a file sink already wrote to."""
-    has_output_log = _fs_exists(spark, f"{output.rstrip('/')}/_spark_metadata")
-    has_checkpoint = _fs_exists(spark, f"{checkpoint.rstrip('/')}/offsets")
-    if has_output_log and not has_checkpoint:
+    """Refuse an output and a checkpoint that don't belong together.
+
+    A new checkpoint on an output that has files, of a stream or a batch job, would hide or skip
+    rows. A used checkpoint whose output is gone would never write the missing rows again.
+    """
+    started = _fs_exists(spark, f"{checkpoint.rstrip('/')}/commits/0")
+    if _has_files(spark, output) and not _fs_exists(spark, f"{checkpoint.rstrip('/')}/offsets"):
         raise RuntimeError(
-            f"output {output} was written by another checkpoint; starting a new checkpoint "
-            f"({checkpoint}) there would skip data. Use the checkpoint that wrote it, or a new output.")
+            f"output {output} was written by another checkpoint or job; starting a new checkpoint "
+            f"({checkpoint}) there would lose data. Use the checkpoint that wrote it, or a new output.")
+    if started and not _fs_exists(spark, output):
+        raise RuntimeError(f"checkpoint {checkpoint} has written to an output that is gone ({output}). "
+                           f"Restore the output, or start with a new checkpoint.")
 
 
 def read_sink(spark: SparkSession, path: str, schema=None) -> DataFrame:
@@ -119,6 +133,8 @@ class SnapshotTable:
         if existing is not None:
             return existing
         target = f"{self.path}/v={version:012d}-{uuid.uuid4().hex[:12]}"
+        if partition_by:  # few files for each date, several for a large one
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -131,7 +147,8 @@ def compact(table: SnapshotTable, target_file_bytes: int = 128 * 1024 * 1024,
     """Rewrite the current version of ``table`` into files near ``target_file_bytes``.
 
     The file count comes from the stored size (metadata only). Rows are redistributed
-    round-robin, so every output file gets a fair share whatever the keys; the new version
+    round-robin, so every output file gets a fair share whatever the keys; with ``partition_by``,
+    each date's rows go together instead and large dates are split. The new version
     becomes current when its write commits, and readers of the old version are never
     disturbed (its files stay until retention removes them). Returns the new version.
     """
@@ -142,5 +159,5 @@ def compact(table: SnapshotTable, target_file_bytes: int = 128 * 1024 * 1024,
     size = folder_bytes(table.spark, source)
     files = max(1, -(-size // target_file_bytes))
     df = table.spark.read.parquet(source)
-    table.publish(df.repartition(files), version + 1, partition_by)
+    table.publish(df if partition_by else df.repartition(files), version + 1, partition_by)
     return version + 1

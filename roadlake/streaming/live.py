@@ -1,8 +1,10 @@
 """Live analytics on the topic streams.
 
 Each function turns envelope streams into a streaming DataFrame; the caller picks the sink
-and trigger. Repeated deliveries of a payload id count once: de-duplication keys on
-(id, event time) under the watermark, so its state is dropped once the watermark passes.
+and trigger. Windows, joins and tracks need rows before the watermark, and count each payload
+id once among them; an id is forgotten once the watermark passes its time. Alerts and curated
+rows must appear however late they come, so ``AppendOnce`` finds their repeats in what is
+already written instead.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from roadlake.functions.location import with_lat_lon
 from roadlake.functions.timeutil import MICROS_PER_MINUTE, utc_date
 from roadlake.operators import incidents, joins, tracks, windows
 from roadlake.operators.messages import camera_of
+from roadlake.sources.lake import SnapshotTable
 from roadlake.streaming import stateful
 
 
@@ -33,11 +36,14 @@ def parsed_messages(envelopes: DataFrame, feed: Feed, dedupe: bool = True,
     recover_camera = recover_camera and feed is feeds.TRAFFIC
     if recover_camera:
         keep.append(camera_of(text).alias("__camera"))
-    rows = parse_feed(envelopes, feed, keep=keep).withWatermark("timestamp", watermark)
+    rows = parse_feed(envelopes, feed, keep=keep)
+    if dedupe:  # rows without a time would stay in state for ever
+        rows = rows.where(F.col("timestamp").isNotNull())
+    rows = rows.withWatermark("timestamp", watermark)
     if dedupe:
         ident = F.coalesce(F.col("id"), F.concat(F.lit("\u0000"), F.col("partition").cast("string"),
                                                  F.lit(":"), F.col("offset").cast("string")))
-        rows = rows.withColumn("__ident", ident).dropDuplicates(["__ident", "timestamp"])
+        rows = rows.withColumn("__ident", ident).dropDuplicatesWithinWatermark(["__ident"])
         rows = rows.drop("__ident")
     if recover_camera:
         rows = rows.withColumn("camera_id", F.col("__camera")).drop("__camera")
@@ -80,27 +86,49 @@ def join_feeds(envelopes: DataFrame) -> DataFrame:
 
 
 def dedup_feed(envelopes: DataFrame) -> DataFrame:
-    """Curated vehicle rows as they stream: complete, one per id, location unpacked, dated.
-
-    Ids are forgotten once the watermark passes their time (``dropDuplicatesWithinWatermark``).
-    """
-    v = parse_feed(envelopes, feeds.VEHICLE).where(
+    """Complete vehicle rows as they stream, location unpacked and dated; for ``AppendOnce``."""
+    v = parse_feed(envelopes, feeds.VEHICLE, keep=["partition", "offset"]).where(
         F.col("id").isNotNull() & F.col("timestamp").isNotNull())
-    v = v.withWatermark("timestamp", WATERMARK_DELAY).dropDuplicatesWithinWatermark(["id"])
     v = with_lat_lon(v, drop=True).withColumn("date", utc_date("timestamp"))
-    return v.select("id", "device_id", "timestamp", "lat", "lon", "speed", "direction", "make",
+    return v.select("partition", "offset", "id", "device_id", "timestamp", "lat", "lon", "speed", "direction", "make",
                     "model", "year", "fuelType", "date")
 
 
 def active_incidents(envelopes: DataFrame) -> DataFrame:
-    """Alerts for active incidents of a real type, each once.
+    """Alerts for active incidents of a real type, with their UTC date; for ``AppendOnce``."""
+    e = parse_feed(envelopes, feeds.EMERGENCY, keep=["partition", "offset"]).where(incidents.is_active_incident())
+    alerts = with_lat_lon(e, drop=True).withColumn("date", utc_date("timestamp"))
+    return alerts.select("partition", "offset", "id", "incidentId", "device_id", "timestamp", "type", "lat", "lon",
+                         "description", "date")
+
 
-    Repeated deliveries are identical rows; de-duplicating whole rows (with the event time
-    under the watermark) makes the alert feed equal the batch report over the same messages.
+class AppendOnce:
+    """Micro-batches appended to a table by date, each id once, however late it comes.
+
+    Of several rows with an id in a micro-batch, that with the least (partition, offset) counts.
+    Ids that the table already has on the batch's dates are skipped. Rows without an id have no
+    identity and all stay. A replayed batch finds its version complete and adds nothing.
     """
-    e = parse_feed(envelopes, feeds.EMERGENCY).withWatermark("timestamp", WATERMARK_DELAY)
-    e = e.where(incidents.is_active_incident()).dropDuplicates(feeds.EMERGENCY.columns)
-    return incidents.active_incidents(e, dedupe=False)
+
+    def __init__(self, table: SnapshotTable):
+        self.table = table
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        key = F.coalesce(F.col("id"), F.concat(F.lit("\u0000"), F.concat_ws(":", "partition", "offset")))
+        rows = batch.withColumn("__key", key).groupBy("__key").agg(
+            F.min_by(F.struct(*batch.columns), F.struct("partition", "offset")).alias("r")).select("r.*")
+        rows = rows.drop("partition", "offset").persist()
+        try:
+            written = self.table.read_all(rows.schema)
+            if written is not None:
+                dates = [r[0] for r in rows.select("date").distinct().collect()]
+                known = written.where(F.col("date").isin([d for d in dates if d is not None]) | F.col("date").isNull())
+                new = rows.join(known.select("id"), "id", "left_anti").select(*rows.columns)
+            else:
+                new = rows
+            self.table.publish(new, batch_id, partition_by=["date"])
+        finally:
+            rows.unpersist()
 
 
 def delivery_counts(envelopes: DataFrame) -> DataFrame:

@@ -51,8 +51,7 @@ def await_all(spark: SparkSession, queries: list[StreamingQuery],
     while pending:
         remaining = None if deadline is None else max(0.0, deadline - time.monotonic())
         try:
-            spark.streams.awaitAnyTermination(
-                None if remaining is None else int(remaining * 1000) or 1)
+            spark.streams.awaitAnyTermination(None if remaining is None else max(remaining, 0.001))
         except StreamingQueryException:
             pass  # the sweep below finds the failed query and stops the others
         for q in list(pending):
@@ -97,7 +96,7 @@ def start_parquet_sink(df: DataFrame, output: str, checkpoint: str, name: str |
         return with_trigger(writer, available_now, processing_time).start()
 
 
-def start_console_sink(df: DataFrame, checkpoint: str, rows_per_batch: int = 20,
+def start_console_sink(df: DataFrame, checkpoint: str, rows_per_batch: int = 2 ** 31 - 1,
                        available_now: bool = True,
                        processing_time: str | None = None) -> StreamingQuery:
     """Print each micro-batch of an append stream to the driver's console."""
