@@ -8,7 +8,7 @@ from roadlake import feeds
 from roadlake.feeds import Feed
 from roadlake.functions.codec import parse_feed
 from roadlake.operators import curation, joins, publishing
-from roadlake.session import new_run_dir
+from roadlake.session import new_run_dir, work_root
 from roadlake.sources.lake import SnapshotTable
 from roadlake.sources.tables import read_envelopes, read_feed
 from roadlake.sources.transport import ParquetTransport
@@ -27,7 +27,7 @@ def write_curated(df: DataFrame, path: str) -> DataFrame:
 
 
 def _curate(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
-    out = new_run_dir(spark, f"curated/{feed.name}")
+    out = f"{work_root(spark)}/roadlake/curated/{feed.name}"  # a rerun replaces this table
     return write_curated(curation.curate(read_feed(spark, root, feed), feed), out)
 
 
@@ -66,8 +66,12 @@ def merge_into(table: SnapshotTable, batch: DataFrame) -> DataFrame:
     """Upsert ``batch`` into the curated snapshot table by id and publish a new version."""
     version = table.current_version()
     current = table.read()
-    merged = curation.merge_by_id(current.select(*batch.columns), batch)
-    table.publish(merged, version + 1, partition_by=["date"])
+    batch = batch.persist()  # its ids and its rows are both needed; parse the messages once
+    try:
+        merged = curation.merge_by_id(current.select(*batch.columns), batch)
+        table.publish(merged, version + 1, partition_by=["date"])
+    finally:
+        batch.unpersist()
     return table.read().select(*batch.columns)
 
 

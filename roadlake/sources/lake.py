@@ -124,7 +124,8 @@ class SnapshotTable:
         if not versions:
             return None
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*[versions[v] for v in sorted(versions)])
+        # With the table as base path, Spark takes the versions' folders for a partition column "v".
+        return reader.option("basePath", self.path).parquet(*[versions[v] for v in sorted(versions)]).drop("v")
 
     def publish(self, df: DataFrame, version: int,
                 partition_by: list[str] | None = None) -> str:
