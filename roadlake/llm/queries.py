@@ -46,20 +46,25 @@ def fold(column: str, folds: int):
     return F.crc32(F.encode(F.coalesce(F.col(column).cast("string"), F.lit("")), "UTF-8")) % folds
 
 
-def labelled(spark: SparkSession, sf_dir: str, label: str, learn) -> DataFrame:
-    """Text and ``label`` of the labelled documents for which ``learn`` holds."""
-    labels = read_table(spark, sf_dir, "labels").where(learn).select("doc_id", F.col(label).alias("label"))
-    return read_table(spark, sf_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+def labelled(spark: SparkSession, sf_dir: str, label: str, learn, max_rows: int) -> DataFrame:
+    """Text and ``label`` of labelled documents for which ``learn`` holds; above ``max_rows``, a sample.
+
+    The sample is drawn from the labels, before they meet the texts, so it is small enough to
+    broadcast and no text is shuffled.
+    """
+    labels = (read_table(spark, sf_dir, "labels").where(learn & F.col(label).isNotNull())
+              .select("doc_id", F.col(label).alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_rows))
+    return read_table(spark, sf_dir, "documents").select("doc_id", "text").join(F.broadcast(labels), "doc_id")
 
 
 def toxicity_index(spark: SparkSession, sf_dir: str) -> toxicity.Index:
     """Labelled examples from two thirds of the labels; the others are for testing."""
-    return toxicity.fit(labelled(spark, sf_dir, "toxic", fold("doc_id", 3) != 1))
+    return toxicity.fit(labelled(spark, sf_dir, "toxic", fold("doc_id", 3) != 1, max_rows=12_000))
 
 
 def quality_trees(spark: SparkSession, sf_dir: str) -> quality.Trees:
     """A quality model from four fifths of the labels; the others are for testing."""
-    return quality.fit(labelled(spark, sf_dir, "quality", fold("doc_id", 5) != 0))
+    return quality.fit(labelled(spark, sf_dir, "quality", fold("doc_id", 5) != 0, max_rows=20_000))
 
 
 def score_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
