@@ -1,8 +1,9 @@
-"""Command line: land the feeds, tail a topic, or run a job over a lake folder.
+"""Command line: land the feeds, tail a topic, run a live job, or run a job over a lake folder.
 
     python -m roadlake land --brokers broker:9092 --lake s3a://bucket [--every "30 seconds"]
     python -m roadlake land --envelopes /data/topics --lake /data/lake --available-now
     python -m roadlake tail --brokers broker:9092 --topic vehical_data --work /data/tail
+    python -m roadlake live streaming_congestion --brokers broker:9092 --work /data/congestion --every "30 seconds"
     python -m roadlake run trip_summary --root /data/lake [--output /data/out/trips]
 
 Storage credentials and cluster settings come from ``spark-submit --conf`` as usual.
@@ -50,7 +51,7 @@ def _source(args):
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="roadlake")
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("land", "tail"):
+    for name in ("land", "tail", "live"):
         p = sub.add_parser(name)
         src = p.add_mutually_exclusive_group(required=True)
         src.add_argument("--brokers", help="Kafka bootstrap servers")
@@ -66,6 +67,8 @@ def main(argv: list[str] | None = None) -> int:
                                      help="also keep unreadable messages in data/quarantine")
     sub.choices["tail"].add_argument("--topic", required=True)
     sub.choices["tail"].add_argument("--work", required=True, help="folder for positions and checkpoint")
+    sub.choices["live"].add_argument("job", help="a job of roadlake.plans.streams, such as streaming_congestion")
+    sub.choices["live"].add_argument("--work", required=True, help="folder for the job's table and checkpoint")
     run = sub.add_parser("run")
     run.add_argument("job")
     run.add_argument("--root", required=True, help="folder holding the <table>.parquet inputs")
@@ -89,6 +92,11 @@ def main(argv: list[str] | None = None) -> int:
                    available_now=args.available_now, processing_time=args.every)
         if not args.available_now:
             spark.streams.awaitAnyTermination()
+    elif args.command == "live":
+        every = None if args.available_now else args.every or "0 seconds"  # one micro-batch after another
+        find_job(args.job)(spark, None, run=streams.Live(_transport(args), args.work, every))
+        if every:
+            spark.streams.awaitAnyTermination()
     else:
         result = find_job(args.job)(spark, args.root)
         if args.output:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlake.functions.timeutil import MICROS_PER_MINUTE
@@ -63,13 +63,25 @@ def congestion_episodes(windows: DataFrame, size_micros: int = MICROS_PER_MINUTE
 def camera_speed_percentiles(sightings: DataFrame) -> DataFrame:
     """Exact p50 and p90 of vehicle speed per camera: the values at rank ceil(q * n).
 
-    ``percentile_disc`` keeps a value-to-count map per group and merges partial maps, so a
-    busy camera never needs its speeds sorted in one place.
+    Equal speeds are counted first. Ranks are running totals over a camera's bands of one unit of
+    speed and then within each band, so no task holds all speeds of a busy camera.
     """
-    return sightings.groupBy("camera_id").agg(
-        F.count(F.lit(1)).alias("sightings"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY speed)").alias("p50"),
-        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY speed)").alias("p90"))
+    keys = ["camera_id", "band"]
+    speeds = (sightings.groupBy("camera_id", "speed")
+              .agg(F.count(F.lit(1)).alias("n"), F.count("speed").alias("known"))
+              .withColumn("band", F.coalesce(F.floor(F.nanvl("speed", F.lit(1e18))), F.lit(0))))
+    camera = Window.partitionBy("camera_id")
+    bands = speeds.groupBy(*keys).agg(F.sum("known").alias("in_band")).select(
+        *keys, F.sum("in_band").over(camera).alias("total"),
+        (F.sum("in_band").over(camera.orderBy("band")) - F.col("in_band")).alias("below"))
+    rank = F.col("below") + F.sum("known").over(Window.partitionBy(*keys).orderBy("speed"))
+    ranked = speeds.join(bands, keys).withColumn("rank", rank)
+
+    def percentile(percent: int) -> Column:
+        return F.min(F.when(F.col("rank") >= F.expr(f"(total * {percent} + 99) div 100"), F.col("speed")))
+
+    return ranked.groupBy("camera_id").agg(F.sum("n").alias("sightings"), percentile(50).alias("p50"),
+                                           percentile(90).alias("p90"))
 
 
 def approx_camera_speed_quantiles(sightings: DataFrame, accuracy: int = 10000) -> DataFrame:

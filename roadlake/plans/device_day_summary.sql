@@ -7,7 +7,7 @@ a AS (SELECT device_id, day, count(*) AS readings, min(timestamp) AS first_seen,
 q AS (SELECT device_id, day, lat, lon,
              lag(lat) OVER w AS prev_lat, lag(lon) OVER w AS prev_lon
       FROM r WHERE lat IS NOT NULL
-      WINDOW w AS (PARTITION BY device_id, day ORDER BY timestamp, id NULLS FIRST)),
+      WINDOW w AS (PARTITION BY device_id, day ORDER BY timestamp, id NULLS FIRST, lat, lon)),
 d AS (SELECT device_id, day, sum(coalesce(2 * 6371.0088 * asin(sqrt(pow(sin(radians(lat - prev_lat) / 2), 2) + cos(radians(prev_lat)) * cos(radians(lat)) * pow(sin(radians(lon - prev_lon) / 2), 2))), 0.0)) AS distance_km
       FROM q GROUP BY ALL)
 SELECT a.device_id, a.day, readings, first_seen, last_seen, mean_speed,

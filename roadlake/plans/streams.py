@@ -1,13 +1,16 @@
 """Streaming jobs: landing the feeds, tail and replay, and live analytics.
 
-Each job streams the retained topic messages (``feed_messages``) through Spark's file source
-in one available-now run, writes to a fresh folder under the shared work folder
-(``spark.checkpoint.dir``), and returns what its sink committed. Pointed at a Kafka
-transport and a processing-time trigger, the same functions run continuously.
+Without more, a job streams the retained topic messages (``feed_messages``) of ``root`` in one
+available-now run into a fresh folder under the shared work folder (``spark.checkpoint.dir``),
+and returns what its sink committed. Given a ``Live``, the same job reads any transport, continues
+from the checkpoint in the folder named there, and can keep running.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +18,8 @@ from roadlake import feeds
 from roadlake.feeds import ENVELOPES, Feed
 from roadlake.operators.messages import quarantine
 from roadlake.session import new_run_dir
-from roadlake.sources.lake import LakeLayout, SnapshotTable
-from roadlake.sources.transport import ParquetTransport
+from roadlake.sources.lake import LakeLayout, SnapshotTable, path_exists
+from roadlake.sources.transport import KafkaTransport, ParquetTransport
 from roadlake.streaming import ingest, live
 from roadlake.streaming.runner import (run_to_end, start_parquet_sink, state_partitions,
                                        with_trigger)
@@ -26,19 +29,31 @@ REPLAY_TOPIC = feeds.VEHICLE.topic
 _last_queries: dict = {}
 
 
+@dataclass(frozen=True)
+class Live:
+    """Where a live job reads and keeps its table and checkpoint, and how often it runs.
+
+    Without ``processing_time`` a job takes what is there and stops. With it, the job runs on after
+    its function has returned the table as written so far; ``spark.streams`` lists its query.
+    """
+
+    transport: KafkaTransport | ParquetTransport
+    work_dir: str
+    processing_time: str | None = None
+
+
 def topic_transport(root: str) -> ParquetTransport:
     """The retained messages of ``root`` as a topic transport."""
     return ParquetTransport(root, glob=f"{ENVELOPES}.parquet")
 
 
-def _stream(spark: SparkSession, root: str, topics: list[str] | None = None) -> DataFrame:
-    return topic_transport(root).read_stream(spark, topics)
+def _setting(spark: SparkSession, job: str, root: str | None, run: Live | None) -> Live:
+    return run or Live(topic_transport(root), new_run_dir(spark, job))
 
 
 def _land(spark: SparkSession, root: str, feed_list: tuple[Feed, ...]) -> ingest.FeedPipeline:
     layout = LakeLayout(new_run_dir(spark, "lake"))
-    pipeline = ingest.FeedPipeline(spark, lambda s, topics: _stream(s, root, topics), layout,
-                                   feed_list)
+    pipeline = ingest.FeedPipeline(spark, topic_transport(root).read_stream, layout, feed_list)
     pipeline.start(available_now=True)
     pipeline.await_termination()
     return pipeline
@@ -74,39 +89,48 @@ def ingest_emergency(spark: SparkSession, root: str) -> DataFrame:
     return _land(spark, root, (feeds.EMERGENCY,)).landed(feeds.EMERGENCY)
 
 
-def _append_run(spark: SparkSession, job: str, df: DataFrame,
-                partition_by: list[str] | None = None) -> DataFrame:
-    run = new_run_dir(spark, job)
-    run_to_end(start_parquet_sink(df, f"{run}/out", f"{run}/checkpoint", name=job,
-                                  partition_by=partition_by))
-    return spark.read.schema(df.schema).parquet(f"{run}/out") if not partition_by else \
-        spark.read.parquet(f"{run}/out")
+def _append_run(spark: SparkSession, job: str, root: str | None, run: Live | None, topics: list[str] | None,
+                analyse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Append what ``analyse`` makes of the topics to a Parquet table, and return the table."""
+    run = _setting(spark, job, root, run)
+    once, out = run.processing_time is None, f"{run.work_dir}/out"
+    df = analyse(run.transport.read_stream(spark, topics))
+    query = start_parquet_sink(df, out, f"{run.work_dir}/checkpoint", name=job, available_now=once,
+                               processing_time=run.processing_time)
+    if once:
+        run_to_end(query)
+    if not path_exists(spark, out):
+        return spark.createDataFrame([], df.schema)
+    return spark.read.schema(df.schema).parquet(out)
 
 
-def topic_replay(spark: SparkSession, root: str, topic: str = REPLAY_TOPIC) -> DataFrame:
+def topic_replay(spark: SparkSession, root: str | None, topic: str = REPLAY_TOPIC, run: Live | None = None) -> DataFrame:
     """Raw envelopes of one topic from its oldest retained message (or from the checkpoint)."""
-    return _append_run(spark, "topic_replay", _stream(spark, root, [topic]))
+    return _append_run(spark, "topic_replay", root, run, [topic], lambda envelopes: envelopes)
 
 
-def tail_topic_console(spark: SparkSession, root: str, topic: str = REPLAY_TOPIC) -> DataFrame:
+def tail_topic_console(spark: SparkSession, root: str | None, topic: str = REPLAY_TOPIC,
+                       run: Live | None = None) -> DataFrame:
     """Print key and value of messages arriving after the first start; return those rows.
 
     Over a table read whole at the first start, no message is new and the result is empty.
     """
-    return ingest.tail_topic(spark, topic_transport(root), topic,
-                             new_run_dir(spark, "tail_topic_console"))
+    run = _setting(spark, "tail_topic_console", root, run)
+    return ingest.tail_topic(spark, run.transport, topic, run.work_dir, run.processing_time is None,
+                             run.processing_time)
 
 
-def quarantine_bad_messages(spark: SparkSession, root: str) -> DataFrame:
+def quarantine_bad_messages(spark: SparkSession, root: str | None, run: Live | None = None) -> DataFrame:
     """Set aside unreadable, empty and mistyped messages with their raw text."""
-    return _append_run(spark, "quarantine", quarantine(_stream(spark, root)))
+    return _append_run(spark, "quarantine", root, run, None, quarantine)
 
 
-def _snapshot_run(spark: SparkSession, job: str, df: DataFrame, mode: str,
-                  merge=None) -> DataFrame:
+def _snapshot_run(spark: SparkSession, job: str, root: str | None, run: Live | None, topics: list[str] | None,
+                  analyse: Callable[[DataFrame], DataFrame], mode: str, merge=None) -> DataFrame:
     """Run an aggregating stream whose sink replaces a snapshot table on every micro-batch."""
-    run = new_run_dir(spark, job)
-    table = SnapshotTable(spark, f"{run}/table")
+    run = _setting(spark, job, root, run)
+    table = SnapshotTable(spark, f"{run.work_dir}/table")
+    df = analyse(run.transport.read_stream(spark, topics))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         current = table.read(batch.schema)
@@ -114,11 +138,12 @@ def _snapshot_run(spark: SparkSession, job: str, df: DataFrame, mode: str,
                       batch_id)
 
     writer = (df.writeStream.outputMode(mode).foreachBatch(publish)
-              .option("checkpointLocation", f"{run}/checkpoint").queryName(job))
+              .option("checkpointLocation", f"{run.work_dir}/checkpoint").queryName(job))
     with state_partitions(spark):
-        query = with_trigger(writer).start()
-    run_to_end(query)
+        query = with_trigger(writer, run.processing_time is None, run.processing_time).start()
     _last_queries[job] = query
+    if run.processing_time is None:
+        run_to_end(query)
     result = table.read(df.schema)
     return result if result is not None else spark.createDataFrame([], df.schema)
 
@@ -130,55 +155,46 @@ def _latest_per_device(current: DataFrame, updates: DataFrame) -> DataFrame:
     return best.select("device_id", "r.timestamp", "r.id", "r.lat", "r.lon", "r.speed")
 
 
-def streaming_latest_position(spark: SparkSession, root: str) -> DataFrame:
+def streaming_latest_position(spark: SparkSession, root: str | None, run: Live | None = None) -> DataFrame:
     """Live table of each vehicle's last known position, upserted per micro-batch."""
-    updates = live.latest_position_updates(_stream(spark, root, [feeds.VEHICLE.topic]))
-    return _snapshot_run(spark, "streaming_latest_position", updates, "update",
-                         merge=_latest_per_device)
+    return _snapshot_run(spark, "streaming_latest_position", root, run, [feeds.VEHICLE.topic],
+                         live.latest_position_updates, "update", merge=_latest_per_device)
 
 
-def streaming_delivery_audit(spark: SparkSession, root: str) -> DataFrame:
+def streaming_delivery_audit(spark: SparkSession, root: str | None, run: Live | None = None) -> DataFrame:
     """Running delivered-message counts per topic partition (complete mode); each
     micro-batch's own count is reported as the query metric ``delivered``."""
-    counts = live.delivery_counts(_stream(spark, root))
-    return _snapshot_run(spark, "streaming_delivery_audit", counts, "complete")
+    return _snapshot_run(spark, "streaming_delivery_audit", root, run, None, live.delivery_counts, "complete")
 
 
-def streaming_traffic_windows(spark: SparkSession, root: str) -> DataFrame:
+def streaming_traffic_windows(spark: SparkSession, root: str | None, run: Live | None = None) -> DataFrame:
     """Per camera and minute, emitted once the watermark closes the window."""
-    topics = [feeds.TRAFFIC.topic, feeds.VEHICLE.topic]
-    return _append_run(spark, "streaming_traffic_windows",
-                       live.traffic_windows(_stream(spark, root, topics)))
+    return _append_run(spark, "streaming_traffic_windows", root, run, [feeds.TRAFFIC.topic, feeds.VEHICLE.topic], live.traffic_windows)
 
 
-def streaming_congestion(spark: SparkSession, root: str) -> DataFrame:
+def streaming_congestion(spark: SparkSession, root: str | None, run: Live | None = None) -> DataFrame:
     """Congestion alerts for closed camera-minutes."""
-    topics = [feeds.TRAFFIC.topic, feeds.VEHICLE.topic]
-    return _append_run(spark, "streaming_congestion",
-                       live.congestion(_stream(spark, root, topics)))
+    return _append_run(spark, "streaming_congestion", root, run, [feeds.TRAFFIC.topic, feeds.VEHICLE.topic], live.congestion)
 
 
-def streaming_weather_windows(spark: SparkSession, root: str) -> DataFrame:
+def streaming_weather_windows(spark: SparkSession, root: str | None, run: Live | None = None) -> DataFrame:
     """Five-minute weather summaries per condition, emitted once each window closes."""
-    return _append_run(spark, "streaming_weather_windows",
-                       live.weather_windows(_stream(spark, root, [feeds.WEATHER.topic])))
+    return _append_run(spark, "streaming_weather_windows", root, run, [feeds.WEATHER.topic], live.weather_windows)
 
 
-def streaming_join_feeds(spark: SparkSession, root: str) -> DataFrame:
+def streaming_join_feeds(spark: SparkSession, root: str | None, run: Live | None = None) -> DataFrame:
     """Ticks reassembled live from the five feed streams."""
-    return _append_run(spark, "streaming_join_feeds", live.join_feeds(_stream(spark, root)))
+    return _append_run(spark, "streaming_join_feeds", root, run, None, live.join_feeds)
 
 
-def streaming_cut_at_arrival(spark: SparkSession, root: str) -> DataFrame:
+def streaming_cut_at_arrival(spark: SparkSession, root: str | None, run: Live | None = None) -> DataFrame:
     """Each device's positions up to its first arrival, released once the watermark passes."""
-    return _append_run(spark, "streaming_cut_at_arrival",
-                       live.cut_at_arrival(_stream(spark, root, [feeds.VEHICLE.topic])))
+    return _append_run(spark, "streaming_cut_at_arrival", root, run, [feeds.VEHICLE.topic], live.cut_at_arrival)
 
 
-def streaming_trip_sessions(spark: SparkSession, root: str) -> DataFrame:
+def streaming_trip_sessions(spark: SparkSession, root: str | None, run: Live | None = None) -> DataFrame:
     """Trips closed after five minutes of silence, with points and distance."""
-    return _append_run(spark, "streaming_trip_sessions",
-                       live.trip_sessions(_stream(spark, root, [feeds.VEHICLE.topic])))
+    return _append_run(spark, "streaming_trip_sessions", root, run, [feeds.VEHICLE.topic], live.trip_sessions)
 
 
 def append_once(spark: SparkSession, df: DataFrame, work_dir: str, name: str, available_now: bool = True,
@@ -198,13 +214,19 @@ def append_once(spark: SparkSession, df: DataFrame, work_dir: str, name: str, av
     return written.select(*schema.names) if written is not None else spark.createDataFrame([], schema)
 
 
-def streaming_dedup_feed(spark: SparkSession, root: str) -> DataFrame:
+def _append_once_run(spark: SparkSession, job: str, root: str | None, run: Live | None, topic: str,
+                     analyse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    run = _setting(spark, job, root, run)
+    return append_once(spark, analyse(run.transport.read_stream(spark, [topic])), run.work_dir, job,
+                       run.processing_time is None, run.processing_time)
+
+
+def streaming_dedup_feed(spark: SparkSession, root: str | None, run: Live | None = None) -> DataFrame:
     """Curated vehicle rows landed by date as they stream."""
-    return append_once(spark, live.dedup_feed(_stream(spark, root, [feeds.VEHICLE.topic])),
-                       new_run_dir(spark, "streaming_dedup_feed"), "streaming_dedup_feed")
+    return _append_once_run(spark, "streaming_dedup_feed", root, run, feeds.VEHICLE.topic, live.dedup_feed)
 
 
-def streaming_active_incidents(spark: SparkSession, root: str) -> DataFrame:
+def streaming_active_incidents(spark: SparkSession, root: str | None, run: Live | None = None) -> DataFrame:
     """Alert feed of active incidents of a real type."""
-    return append_once(spark, live.active_incidents(_stream(spark, root, [feeds.EMERGENCY.topic])),
-                       new_run_dir(spark, "streaming_active_incidents"), "streaming_active_incidents").drop("date")
+    return _append_once_run(spark, "streaming_active_incidents", root, run, feeds.EMERGENCY.topic,
+                            live.active_incidents).drop("date")

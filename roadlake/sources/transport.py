@@ -14,7 +14,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.feeds import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
+from roadlake.feeds import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, FEEDS
+from roadlake.sources.lake import SnapshotTable, path_exists
 
 
 @dataclass
@@ -33,13 +34,19 @@ class KafkaTransport:
             opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
         return opts
 
-    def read_stream(self, spark: SparkSession, topics: list[str], starting: str = "earliest",
+    def read_stream(self, spark: SparkSession, topics: list[str] | None = None, starting: str = "earliest",
                     max_offsets_per_trigger: int | None = None) -> DataFrame:
+        """Envelopes of ``topics``, or of every feed's topic."""
+        topics = topics or [f.topic for f in FEEDS]
         reader = spark.readStream.format("kafka")
         for k, v in self.reader_options(topics, starting, max_offsets_per_trigger).items():
             reader = reader.option(k, v)
         return reader.load().select(*ENVELOPE_COLUMNS)
 
+    def read_new(self, spark: SparkSession, topic: str, work_dir: str) -> DataFrame:
+        """Messages that arrive after the first start; the query's checkpoint keeps that place."""
+        return self.read_stream(spark, [topic], starting="latest")
+
     def read_batch(self, spark: SparkSession, topics: list[str]) -> DataFrame:
         reader = spark.read.format("kafka")
         for k, v in self.reader_options(topics).items():
@@ -54,16 +61,10 @@ class KafkaTransport:
 
 @dataclass
 class ParquetTransport:
-    """Envelopes kept as Parquet under ``path``; ``glob`` selects the files of the topic log.
-
-    Partition and offset of written messages are assigned per topic: the partition is a
-    hash of the key (as Kafka's default partitioner does for keyed messages) and offsets
-    continue after the highest offset already in that partition.
-    """
+    """Envelopes kept as Parquet under ``path``; ``glob`` selects the files of the topic log."""
 
     path: str
     glob: str | None = None
-    partitions: int = 6
 
     def _reader(self, spark: SparkSession, streaming: bool):
         reader = spark.readStream if streaming else spark.read
@@ -84,67 +85,29 @@ class ParquetTransport:
         df = self._reader(spark, False).parquet(self.path).select(*ENVELOPE_COLUMNS)
         return df.where(F.col("topic").isin(topics)) if topics else df
 
-    def write(self, messages: DataFrame, broker_time=None) -> None:
-        """Append ``(topic, key, value)`` rows as envelopes.
-
-        Offsets are unique and increasing per (topic, partition) and continue after those
-        already present, as a broker's are; like a compacted topic's they need not be dense.
-        No task ever holds a whole topic partition: each row's offset is its partition's
-        high-water mark plus one plus a row id unique across the write. The marks live in a
-        small table beside the log (``_offsets``, one row per topic partition); the write
-        observes the largest row id and the topics it wrote, and the next marks follow from
-        those, so no write rescans the log (only a log written by other means is scanned
-        once).
-        """
-        from pyspark.sql import Observation
+    def read_new(self, spark: SparkSession, topic: str, work_dir: str) -> DataFrame:
+        """Messages that arrive after the first start, whose place is kept in ``work_dir``."""
+        positions = SnapshotTable(spark, f"{work_dir}/start_positions")
+        if positions.current_version() is None:
+            positions.publish(self.read_batch(spark, [topic]).groupBy("partition")
+                              .agg(F.max("offset").alias("start_offset")), 0)
+        # One row per topic partition: bounded by the topic configuration, safe to broadcast.
+        start = F.broadcast(positions.read("partition int, start_offset bigint"))
+        return (self.read_stream(spark, [topic]).join(start, "partition", "left")
+                .where(F.col("offset") > F.coalesce("start_offset", F.lit(-1))).select(*ENVELOPE_COLUMNS))
 
-        from roadlake.sources.lake import SnapshotTable
+    def write(self, messages: DataFrame, broker_time=None) -> None:
+        """Append ``(topic, key, value)`` rows as envelopes of partition 0.
 
+        Their offsets are unique and follow those already in the log, with gaps.
+        """
         spark = messages.sparkSession
-        marks = SnapshotTable(spark, f"{self.path}/_offsets")
-        version = marks.current_version()
-        mark_schema = "topic string, partition int, __base bigint"
-        if version is not None:
-            existing = marks.read(mark_schema)
-        elif path_has_files(spark, self.path):
-            existing = (self.read_batch(spark).groupBy("topic", "partition")
-                        .agg(F.max("offset").alias("__base")))
-        else:
-            existing = spark.createDataFrame([], mark_schema)
-        part = F.pmod(F.xxhash64(F.coalesce(F.col("key"), F.col("value"))), F.lit(self.partitions))
-        staged = messages.select("topic", "key", "value", part.cast("int").alias("partition"),
-                                 F.monotonically_increasing_id().alias("__seq"))
-        written = Observation("written")
-        staged = staged.observe(written, F.max("__seq").alias("max_seq"),
-                                F.collect_set("topic").alias("topics"))
-        # One row per topic partition: bounded by the topic configuration, safe to broadcast.
-        out = (staged.join(F.broadcast(existing), ["topic", "partition"], "left")
-               .withColumn("offset", F.coalesce(F.col("__base"), F.lit(-1)) + 1 + F.col("__seq"))
-               .withColumn("timestamp", broker_time if broker_time is not None
-                           else F.current_timestamp())
-               .withColumn("timestampType", F.lit(0))
-               .select(*ENVELOPE_COLUMNS))
-        out.write.mode("append").parquet(self.path)
-
-        seen = written.get
-        if seen.get("max_seq") is None:
-            return  # nothing written
-        old = {(r["topic"], r["partition"]): r["__base"] for r in existing.collect()}
-        topics = {t for t, _ in old} | set(seen["topics"])
-        rows = [(t, p, max(old.get((t, p), -1), old.get((t, p), -1) + 1 + seen["max_seq"]))
-                for t in sorted(topics) for p in range(self.partitions)]
-        marks.publish(spark.createDataFrame(rows, mark_schema), 0 if version is None else version + 1)
-
-
-def path_has_files(spark: SparkSession, path: str) -> bool:
-    from roadlake.sources.lake import path_exists
-    return path_exists(spark, path)
-
-
-def highest_offsets(envelopes: DataFrame, topic: str) -> DataFrame:
-    """Per partition of ``topic``, the highest offset present (the tail's start position)."""
-    return (envelopes.where(F.col("topic") == topic).groupBy("partition")
-            .agg(F.max("offset").alias("start_offset")))
+        last = self.read_batch(spark).agg(F.max("offset")).first()[0] if path_exists(spark, self.path) else None
+        (messages.withColumn("partition", F.lit(0))
+         .withColumn("offset", F.monotonically_increasing_id() + (0 if last is None else last + 1))
+         .withColumn("timestamp", F.current_timestamp() if broker_time is None else broker_time)
+         .withColumn("timestampType", F.lit(0)).select(*ENVELOPE_COLUMNS)
+         .write.mode("append").parquet(self.path))
 
 
 def offsets_json(rows: list[tuple[int, int]], topic: str) -> str:

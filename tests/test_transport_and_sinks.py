@@ -1,10 +1,12 @@
 """Transports and sinks: Kafka options, console output and observed delivery metrics."""
 
+import json
 import tempfile
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from roadlake.plans import streams
+from roadlake.plans import lake, streams
 from roadlake.sources.tables import read_envelopes
 from roadlake.sources.transport import KafkaTransport, ParquetTransport, offsets_json
 from roadlake.streaming.runner import run_to_end, start_console_sink
@@ -43,10 +45,25 @@ def test_delivery_metrics_are_observed(spark, data_root):
 
 def test_parquet_transport_offsets_continue(spark, data_root):
     path = tempfile.mkdtemp(prefix="topics-")
-    transport = ParquetTransport(path, partitions=3)
+    transport = ParquetTransport(path)
     msgs = read_envelopes(spark, f"{data_root}/sf0.001").select("topic", "key", "value")
     transport.write(msgs)
     transport.write(msgs)
     log = transport.read_batch(spark)
     assert log.count() == 2 * msgs.count()
     assert log.select("topic", "partition", "offset").distinct().count() == log.count()
+
+
+def test_kafka_tail_starts_at_the_latest_offset(monkeypatch):
+    asked = {}
+    monkeypatch.setattr(KafkaTransport, "read_stream", lambda self, spark, topics, **how: asked.update(how, topics=topics))
+    KafkaTransport("broker:9092").read_new(None, "gps_data", "/work")
+    assert asked == {"starting": "latest", "topics": ["gps_data"]}
+
+
+def test_published_messages_carry_their_rows(spark, data_root):
+    root = f"{data_root}/odd"
+    sent = [(r["topic"], r["key"], r["value"]) for r in lake.publish_feed(spark, root).collect()]
+    payloads = [(r["topic"], r["value"]) for r in lake.encode_feed_json(spark, root).collect()]
+    assert Counter((t, v.decode()) for t, _, v in sent) == Counter(payloads)
+    assert all((k.decode() if k is not None else None) == json.loads(v).get("id") for _, k, v in sent)
