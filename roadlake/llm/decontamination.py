@@ -8,12 +8,13 @@ from the rarest word on. With some slack, the words may stand a little further a
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ WORDS = re.compile(rb"[0-9a-z\x80-\xff]+")  # of text whose A-Z are in lower cas
 SEGMENT = 4 << 20                           # characters of text in a segment, or one longer text
 PASSAGES = 1 << 22                          # benchmark words that are sought at a time
 
+Step = Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]
 SEGMENT_SCHEMA = ("doc_ids array<long>, lengths array<long>, terms array<binary>, starts binary, places binary, "
                   "hits binary, items array<struct<doc:int,item:string>>")
 
@@ -29,7 +31,7 @@ def words(text: str | None) -> list[bytes]:
     return WORDS.findall((text or "").encode("utf-8", "replace").lower())
 
 
-def build_index(docs: DataFrame) -> DataFrame:
+def index_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Index whole texts: a row per segment.
 
     ``doc_ids`` and ``lengths`` (in words) list its documents, ``terms`` its words, and ``places`` the
@@ -49,19 +51,16 @@ def build_index(docs: DataFrame) -> DataFrame:
             "places": [at[order].astype(np.int32).tobytes()],
             "hits": [np.packbits(np.zeros(len(term), bool)).tobytes()], "items": [[]]})
 
-    def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, size = [], 0
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                held.append((doc_id, words(text)))
-                size += len(text or "")
-                if size >= SEGMENT:
-                    yield segment(held)
-                    held, size = [], 0
-        if held:
-            yield segment(held)
-
-    return docs.select("doc_id", "text").mapInPandas(index, SEGMENT_SCHEMA)
+    held, size = [], 0
+    for batch in batches:
+        for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            held.append((doc_id, words(text)))
+            size += len(text or "")
+            if size >= SEGMENT:
+                yield segment(held)
+                held, size = [], 0
+    if held:
+        yield segment(held)
 
 
 def passages(benchmark: DataFrame, width: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, list[str | None]]]:
@@ -94,17 +93,15 @@ def passages(benchmark: DataFrame, width: int) -> Iterator[tuple[pa.Array, np.nd
         yield portion()
 
 
-def search(index: DataFrame, portion: tuple, slack: int) -> DataFrame:
-    """Add to an index which of its words belong to the portion's windows, and which items were met."""
-    shared = index.sparkSession.sparkContext.broadcast(portion)
-
+def seeker(portion: Broadcast, slack: int) -> Step:
+    """A step that marks in an index which of its words belong to the portion's windows, and which items were met."""
     def seek(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, windows, owner, names = shared.value
+        known, windows, owner, names = portion.value
         for batch in batches:
             for row in batch.to_dict("records"):
                 yield pd.DataFrame([seek_segment(row, known, windows, owner, names, slack)])
 
-    return index.mapInPandas(seek, SEGMENT_SCHEMA)
+    return seek
 
 
 def seek_segment(row: dict, known: pa.Array, windows: np.ndarray, owner: np.ndarray, names: list, slack: int) -> dict:
@@ -155,6 +152,38 @@ def seek_segment(row: dict, known: pa.Array, windows: np.ndarray, owner: np.ndar
     return row | {"hits": np.packbits(hits).tobytes(), "items": [*row["items"], *items]}
 
 
+def report(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Turn segments into a row per document."""
+    for batch in batches:
+        for row in batch.to_dict("records"):
+            lengths = np.asarray(row["lengths"])
+            hits = np.unpackbits(np.frombuffer(row["hits"], np.uint8), count=int(lengths.sum()))
+            items: dict[int, set[str]] = {}
+            for x in row["items"]:
+                if x["item"] is not None:
+                    items.setdefault(x["doc"], set()).add(x["item"])
+            out, at = [], 0
+            for i, n in enumerate(lengths):
+                own = hits[at:at + n]
+                at += n
+                edges = np.flatnonzero(np.diff(np.r_[0, own, 0])) if own.any() else []
+                out.append((n, int(own.sum()), sorted(items.get(i, ())),
+                            [{"first": int(a), "n": int(b - a)} for a, b in zip(edges[::2], edges[1::2])]))
+            frame = pd.DataFrame(out, columns=["n_words", "n_hit", "items", "spans"])
+            frame.insert(0, "doc_id", pd.array([None if pd.isna(d) else int(d) for d in row["doc_ids"]], dtype="Int64"))
+            yield frame
+
+
+def chained(steps: list[Step]) -> Step:
+    """All steps in one Python worker, each taking what the one before yields."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for step in steps:
+            batches = step(batches)
+        return batches
+
+    return run
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = 10, slack: int = 0) -> DataFrame:
     """Find passages of ``width`` consecutive words of ``benchmark`` (item_id, text) in documents.
 
@@ -164,32 +193,14 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = 10, slack:
     name and isn't listed) and spans (first word and number of words of each stretch of hits). A null
     text has no words. Repeated rows give repeated results. Other columns aren't read.
     """
-    index = build_index(docs)
-    for portion in passages(benchmark, width):
-        index = search(index, portion, slack)
-
-    def report(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.to_dict("records"):
-                lengths = np.asarray(row["lengths"])
-                hits = np.unpackbits(np.frombuffer(row["hits"], np.uint8), count=int(lengths.sum()))
-                items: dict[int, set[str]] = {}
-                for x in row["items"]:
-                    if x["item"] is not None:
-                        items.setdefault(x["doc"], set()).add(x["item"])
-                out, at = [], 0
-                for i, n in enumerate(lengths):
-                    own = hits[at:at + n]
-                    at += n
-                    edges = np.flatnonzero(np.diff(np.r_[0, own, 0])) if own.any() else []
-                    out.append((n, int(own.sum()), sorted(items.get(i, ())),
-                                [{"first": int(a), "n": int(b - a)} for a, b in zip(edges[::2], edges[1::2])]))
-                frame = pd.DataFrame(out, columns=["n_words", "n_hit", "items", "spans"])
-                frame.insert(0, "doc_id", pd.array([None if pd.isna(d) else int(d) for d in row["doc_ids"]], dtype="Int64"))
-                yield frame
-
-    return index.mapInPandas(report, "doc_id long, n_words long, n_hit long, items array<string>, "
-                                     "spans array<struct<first:int,n:int>>")
+    context = docs.sparkSession.sparkContext
+    seekers = [seeker(context.broadcast(portion), slack) for portion in passages(benchmark, width)]
+    # A worker holds one portion of the benchmark; only a very large benchmark has more.
+    rows, steps = docs.select("doc_id", "text"), [index_texts, *seekers[:1]]
+    for seek in seekers[1:]:
+        rows, steps = rows.mapInPandas(chained(steps), SEGMENT_SCHEMA), [seek]
+    return rows.mapInPandas(chained([*steps, report]), "doc_id long, n_words long, n_hit long, items array<string>, "
+                                                       "spans array<struct<first:int,n:int>>")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 10, slack: int = 0) -> DataFrame:
