@@ -188,6 +188,20 @@ def recover_camera_id(envelopes: DataFrame) -> DataFrame:
                           F.when(obj, camera).alias("camera_id"))
 
 
+def backfill_camera_ids(sightings: DataFrame, envelopes: DataFrame) -> DataFrame:
+    """Landed sightings whose missing camera is filled in from the messages of the same id.
+
+    ``repaired`` marks the filled rows. Messages that name several cameras give the least one.
+    Only rows without a camera meet the messages, so the other snapshots aren't shuffled.
+    """
+    found = (recover_camera_id(envelopes).where(F.col("id").isNotNull() & F.col("camera_id").isNotNull())
+             .groupBy("id").agg(F.min("camera_id").alias("found")))
+    lost = F.col("camera_id").isNull() & F.col("id").isNotNull()
+    filled = (sightings.where(lost).join(found, "id", "left")
+              .withColumn("camera_id", F.col("found")).withColumn("repaired", F.col("found").isNotNull()))
+    return sightings.where(~lost).withColumn("repaired", F.lit(False)).unionByName(filled.drop("found"))
+
+
 def approx_distinct_devices(envelopes: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per topic and event hour: exact messages and a HyperLogLog++ device estimate."""
     parsed = parse_common(envelopes, keep=["topic"]).where(

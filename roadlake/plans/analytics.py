@@ -184,3 +184,13 @@ def slow_stretches(spark: SparkSession, root: str) -> DataFrame:
 def track_pauses(spark: SparkSession, root: str) -> DataFrame:
     """Each silence of more than 5 minutes between a vehicle's consecutive readings."""
     return tracks.track_pauses(read_feed(spark, root, feeds.VEHICLE))
+
+
+def vehicle_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every description each device has reported, with the period it was valid."""
+    return fleet.vehicle_history(read_feed(spark, root, feeds.VEHICLE))
+
+
+def journey_report(spark: SparkSession, root: str) -> DataFrame:
+    """One report per trip across all five feeds."""
+    return tracks.journey_report(*_feeds(spark, root))

@@ -7,28 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 from roadlake import feeds
 from roadlake.feeds import Feed
 from roadlake.functions.codec import parse_feed
-from roadlake.operators import curation, joins, publishing
+from roadlake.operators import curation, joins, messages, publishing
 from roadlake.session import new_run_dir, work_root
 from roadlake.sources.lake import SnapshotTable
 from roadlake.sources.tables import read_envelopes, read_feed
 from roadlake.sources.transport import ParquetTransport
 
 
-def write_curated(df: DataFrame, path: str) -> DataFrame:
-    """Publish a curated table partitioned by date as the table's next version.
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Publish ``df`` as the table's next version.
 
     A rerun supersedes the previous output instead of adding to it; readers of the table
     always see one complete version.
     """
     table = SnapshotTable(df.sparkSession, path)
     current = table.current_version()
-    table.publish(df, 0 if current is None else current + 1, partition_by=["date"])
+    table.publish(df, 0 if current is None else current + 1, partition_by)
     return table.read().select(*df.columns)
 
 
 def _curate(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
     out = f"{work_root(spark)}/roadlake/curated/{feed.name}"  # a rerun replaces this table
-    return write_curated(curation.curate(read_feed(spark, root, feed), feed), out)
+    return write_table(curation.curate(read_feed(spark, root, feed), feed), out, ["date"])
 
 
 def curate_vehicle(spark: SparkSession, root: str) -> DataFrame:
@@ -84,6 +84,15 @@ def merge_into_curated(spark: SparkSession, root: str) -> DataFrame:
     return merge_into(table, batch)
 
 
+def backfill_camera_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Write the camera sightings anew with lost cameras filled in from the retained messages.
+
+    The repaired table replaces the last one when its write commits; a failed repair leaves it.
+    """
+    repaired = messages.backfill_camera_ids(read_feed(spark, root, feeds.TRAFFIC), read_envelopes(spark, root))
+    return write_table(repaired.select(*feeds.TRAFFIC.columns, "repaired"), f"{work_root(spark)}/roadlake/repaired/traffic")
+
+
 def register_views(spark: SparkSession, root: str) -> list[str]:
     """Expose each landed feed table as a temporary view named after the table."""
     names = []

@@ -15,7 +15,7 @@ from roadlake.sources.tables import read_feed
 from tests.compare import assert_same, spark_rows
 
 LAKE_JOBS = ["curate_vehicle", "curate_gps", "curate_traffic", "curate_weather",
-             "curate_emergency", "merge_into_curated"]
+             "curate_emergency", "merge_into_curated", "backfill_camera_ids"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
