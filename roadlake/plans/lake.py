@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadlake import feeds
 from roadlake.feeds import Feed
 from roadlake.functions.codec import parse_feed
-from roadlake.operators import curation, joins, messages, publishing
+from roadlake.operators import curation, forecast, joins, messages, publishing
 from roadlake.session import new_run_dir, work_root
 from roadlake.sources.lake import SnapshotTable
 from roadlake.sources.tables import read_envelopes, read_feed
@@ -93,6 +94,19 @@ def backfill_camera_ids(spark: SparkSession, root: str) -> DataFrame:
     return write_table(repaired.select(*feeds.TRAFFIC.columns, "repaired"), f"{work_root(spark)}/roadlake/repaired/traffic")
 
 
+def arrival_time_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Seconds until vehicles under way on the latest day arrive, forecast from earlier days.
+
+    The learned model is kept as a table in the shared folder for later forecasts.
+    """
+    points = forecast.trip_points(read_feed(spark, root, feeds.VEHICLE))
+    model = write_table(forecast.learn_arrivals(points.where(~F.col("is_latest_day"))),
+                        f"{work_root(spark)}/roadlake/models/arrivals")
+    under_way = points.where(F.col("is_latest_day") & (F.col("arrived_at").isNull() | (F.col("seconds_left") > 0)))
+    return forecast.forecast_arrivals(under_way, model).select(
+        "id", "device_id", "trip_start", "timestamp", "seconds_left", "forecast_seconds")
+
+
 def register_views(spark: SparkSession, root: str) -> list[str]:
     """Expose each landed feed table as a temporary view named after the table."""
     names = []
