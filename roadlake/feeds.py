@@ -91,3 +91,5 @@ COMMON_SCHEMA = _schema("id string, device_id string, timestamp timestamp")
 # Table of the producer's delivery callbacks.
 DELIVERY_REPORTS = "delivery_reports"
 ENVELOPES = "feed_messages"
+# Messages that reach the topics after those.
+ARRIVALS = "arriving_messages"

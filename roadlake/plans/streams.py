@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake import feeds
-from roadlake.feeds import ENVELOPES, Feed
+from roadlake.feeds import ARRIVALS, ENVELOPES, Feed
 from roadlake.operators.messages import quarantine
 from roadlake.session import new_run_dir
 from roadlake.sources.lake import LakeLayout, SnapshotTable, path_exists
@@ -113,9 +113,12 @@ def tail_topic_console(spark: SparkSession, root: str | None, topic: str = REPLA
                        run: Live | None = None) -> DataFrame:
     """Print key and value of messages arriving after the first start; return those rows.
 
-    Over a table read whole at the first start, no message is new and the result is empty.
+    Without a ``Live``, the topic holds the retained messages of ``root`` at the first start, and
+    its ``arriving_messages`` reach it afterwards.
     """
-    run = _setting(spark, "tail_topic_console", root, run)
+    if run is None:
+        run = Live(ParquetTransport(root, glob=f"{ARRIVALS}.parquet"), new_run_dir(spark, "tail_topic_console"))
+        topic_transport(root).fix_start(spark, topic, run.work_dir)
     return ingest.tail_topic(spark, run.transport, topic, run.work_dir, run.processing_time is None,
                              run.processing_time)
 

@@ -1,2 +1,2 @@
--- Messages after the first start's highest offsets: none, as the table is read whole at first start.
-SELECT CAST(NULL AS VARCHAR) AS key, CAST(NULL AS VARCHAR) AS value WHERE false
+-- Key and value as text of the messages that reach topic vehical_data after the first start.
+SELECT decode(key) AS key, decode(value) AS value FROM arriving_messages WHERE topic = 'vehical_data'

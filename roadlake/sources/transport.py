@@ -85,12 +85,17 @@ class ParquetTransport:
         df = self._reader(spark, False).parquet(self.path).select(*ENVELOPE_COLUMNS)
         return df.where(F.col("topic").isin(topics)) if topics else df
 
-    def read_new(self, spark: SparkSession, topic: str, work_dir: str) -> DataFrame:
-        """Messages that arrive after the first start, whose place is kept in ``work_dir``."""
+    def fix_start(self, spark: SparkSession, topic: str, work_dir: str) -> SnapshotTable:
+        """Keep the topic's last offsets in ``work_dir``, unless an earlier start has done so."""
         positions = SnapshotTable(spark, f"{work_dir}/start_positions")
         if positions.current_version() is None:
             positions.publish(self.read_batch(spark, [topic]).groupBy("partition")
                               .agg(F.max("offset").alias("start_offset")), 0)
+        return positions
+
+    def read_new(self, spark: SparkSession, topic: str, work_dir: str) -> DataFrame:
+        """Messages that arrive after the first start, whose place is kept in ``work_dir``."""
+        positions = self.fix_start(spark, topic, work_dir)
         # One row per topic partition: bounded by the topic configuration, safe to broadcast.
         start = F.broadcast(positions.read("partition int, start_offset bigint"))
         return (self.read_stream(spark, [topic]).join(start, "partition", "left")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ["feed_messages", "vehicle_readings", "gps_readings", "camera_sightings",
+TABLES = ["feed_messages", "arriving_messages", "vehicle_readings", "gps_readings", "camera_sightings",
           "weather_readings", "incident_reports", "delivery_reports"]
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 

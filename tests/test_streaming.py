@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadlake import feeds
-from roadlake.functions.codec import parse_feed
+from roadlake.functions.codec import decode_key_value, parse_feed
 from roadlake.operators import incidents, messages, tracks, windows
 from roadlake.operators.cleaning import drop_null
 from roadlake.plans import streams
 from roadlake.sources.lake import LakeLayout
-from roadlake.sources.tables import read_envelopes
+from roadlake.sources.tables import read_envelopes, read_table
 from roadlake.sources.transport import ParquetTransport
 from roadlake.streaming import ingest
 from tests.compare import spark_rows
@@ -144,7 +144,9 @@ def test_live_delivery_audit_and_replay_equal_batch(spark, data_root, scale):
         _multiset(env.where(F.col("topic") == streams.REPLAY_TOPIC))
     assert _multiset(streams.quarantine_bad_messages(spark, root)) == \
         _multiset(messages.quarantine(env))
-    assert streams.tail_topic_console(spark, root).count() == 0
+    arriving = read_table(spark, root, feeds.ARRIVALS).where(F.col("topic") == streams.REPLAY_TOPIC)
+    tail = streams.tail_topic_console(spark, root)
+    assert tail.count() > 0 and _multiset(tail) == _multiset(decode_key_value(arriving))
 
 
 @pytest.mark.parametrize("scale", SCALES)
