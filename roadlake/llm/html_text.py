@@ -12,6 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,13 +20,26 @@ from pyspark.sql import functions as F
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?>[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""",
                     re.S)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 # Elements whose content isn't markup, up to their end tag.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg", "xmp", "noembed", "math"}
 # Elements that don't end a block of text.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
              "small span strike strong sub sup time tt u var wbr".split())
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
+# Start tags that end open elements whose end tag HTML lets pages omit: by the tag's name, the
+# elements that it ends, and those beyond which it ends none.
+BLOCKS = set("address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 "
+             "h3 h4 h5 h6 header hgroup hr li dd dt main menu nav ol p pre search section summary table ul".split())
+CELLS = {"td", "th", "caption", "colgroup"}
+ENDS = {name: [({"p"}, CELLS | {"button", "object", "table"})] for name in BLOCKS}
+for _names, _ended, _limits in [
+        (["li"], {"li"}, BLOCKS | CELLS | {"button", "object"}), (["dd", "dt"], {"dd", "dt"}, BLOCKS | CELLS | {"button", "object"}),
+        (CELLS, CELLS, {"table"}), (["tr"], CELLS | {"tr"}, {"table"}),
+        (["tbody", "thead", "tfoot"], CELLS | {"tr", "tbody", "thead", "tfoot"}, {"table"}),
+        (["option"], {"option"}, {"select", "datalist"}), (["optgroup"], {"option", "optgroup"}, {"select"})]:
+    for _name in _names:
+        ENDS.setdefault(_name, []).append((_ended, _limits - _ended - {"address", "div", "p"}))
 # Elements, and words in class, id or role, that say what a part of a page is for.
 PARTS = set("article main nav header footer aside form button select figure table body h1 dialog".split())
 PURPOSES = set("ad ads advert advertisement sponsored sponsor banner promo cookie cookies consent gdpr notice alert popup "
@@ -33,6 +47,10 @@ PURPOSES = set("ad ads advert advertisement sponsored sponsor banner promo cooki
                "navbar nav navigation breadcrumb breadcrumbs footer masthead share sharing social related recommended "
                "widget login search pagination pager tags toolbar copyright skip header content article post entry story "
                "main text body".split())
+# In a class such as with-sidebar, what follows these words is beside the element or within it.
+BESIDE = {"with", "without", "has", "no"}
+# Elements around the whole page or its main part; no class makes them a menu or a notice.
+WHOLE = {"html", "body", "main"}
 
 # Pages to learn from, written for this purpose. ⟦ and ⟧ enclose the main text.
 LABELLED_PAGES = """
@@ -55,16 +73,49 @@ class Weights:
     tag: dict[str, float]
 
 
-def parts_of(name: str, attributes: str) -> list[str]:
-    """The purposes that an element's name, class, id and role tell."""
-    found = [name] if name in PARTS else []
+def parts_of(name: str, attributes: str) -> list[tuple[str, list[str]]]:
+    """The purposes that an element's name, id, role and each of its classes tell, with their source."""
+    found = [("name", [name])] if name in PARTS else []
     if "=" in attributes:
-        for values in NAMES.findall(attributes):
-            found += [f".{w}" for w in re.split(r"[^a-z]+", "".join(values).lower()) if w in PURPOSES]
+        for source, *values in NAMES.findall(attributes):
+            for value in "".join(values).lower().split():
+                words = takewhile(lambda w: w not in BESIDE, re.split(r"[^a-z]+", value))
+                if purposes := [f".{w}" for w in words if w in PURPOSES]:
+                    found.append((source.lower(), purposes))
     return found
 
 
-def tokens(page: str) -> Iterator[tuple[str, str, list[str]]]:
+def rate(name: str, purposes: list[tuple[str, list[str]]], weights: Weights) -> float | None:
+    """What a word scores by the purposes of the element around it; None if they tell nothing."""
+    rated = []
+    for source, words in purposes:
+        if known := [weights.part[w] for w in words if w in weights.part]:
+            # In a name such as post-comments the negative word says what it is.
+            rated.append((source, min(known) if min(known) < 0 else max(known)))
+    if name in WHOLE:
+        rated = [(source, w) for source, w in rated if w > 0]
+    against = [(source, w) for source, w in rated if w < 0]
+    if all(source == "class" for source, _ in against):
+        # A class like sidebar may tell of the layout, so an id or another class for main text overrules it.
+        if wanted := [w for source, w in rated if w > 0 and (source != "name" or not against)]:
+            return max(wanted)
+    return min((w for _, w in against), default=None)
+
+
+def n_left_open(name: str, open_parts: list[tuple], depth: Counter) -> int:
+    """How many of the open elements stay open when an element of this name starts."""
+    left = len(open_parts)
+    for ended, limits in ENDS.get(name, ()):
+        if any(depth[e] for e in ended):
+            for i in range(len(open_parts) - 1, -1, -1):
+                if open_parts[i][0] in ended:
+                    left = min(left, i)
+                elif open_parts[i][0] in limits:
+                    break
+    return left
+
+
+def tokens(page: str) -> Iterator[tuple[str, str, list[tuple[str, list[str]]]]]:
     """Markup and text of a page in order: kind (open, close, text), name or text, purposes."""
     at, end = 0, len(page)
     while at < end:
@@ -99,10 +150,11 @@ def learn(pages: list[str] = LABELLED_PAGES) -> Weights:
             if kind == "text":
                 for piece in re.split("([⟦⟧])", value):
                     inside = piece == "⟦" or inside and piece != "⟧"
-                    for part in {p for _, found in open_parts for p in found} or {""}:
+                    for part in {p for _, found in open_parts for _, words in found for p in words} or {""}:
                         words.setdefault(part, Counter())[inside] += len(piece.split()) if piece not in "⟦⟧" else 0
             elif kind == "open" and value not in EMPTY:
                 tags.setdefault(value, Counter())[inside] += 1
+                del open_parts[n_left_open(value, open_parts, Counter(n for n, _ in open_parts)):]
                 open_parts.append((value, purposes))
             elif kind == "close":
                 while open_parts and any(n == value for n, _ in open_parts) and open_parts.pop()[0] != value:
@@ -142,20 +194,21 @@ def extract(page: str | None, weights: Weights) -> str:
         if kind == "text":
             held.append(value)
             continue
+        if value not in INLINE and (kind == "open" or value in EMPTY) or purposes and value not in EMPTY:
+            flush()
+        if kind == "open":
+            for _ in range(n_left_open(value, open_parts, depth), len(open_parts)):
+                depth[open_parts.pop()[0]] -= 1
         if value in EMPTY:
-            if value not in INLINE:
-                flush()
             continue
         if kind == "open":
-            if value not in INLINE or purposes:
-                flush()
             tag_score += weights.tag.get(value, -0.5)
             outer = open_parts[-1][1] if open_parts else start
-            rated = [weights.part[p] for p in purposes if p in weights.part]
-            inner = outer
-            if rated:
+            inner = rate(value, purposes, weights) if purposes else None
+            if inner is None:
+                inner = outer
+            else:
                 # Within menus, notices and the like nothing counts; elsewhere the nearest part decides.
-                inner = min(rated) if min(rated) < 0 else max(rated)
                 inner = min(inner, outer) if outer < 0 and value not in ("article", "main") else inner
             open_parts.append((value, inner))
             depth[value] += 1

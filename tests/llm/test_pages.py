@@ -56,6 +56,21 @@ def test_main_text(spark):
     assert (found[2]["text"], found[2]["n_chars"], found[3]["text"], found[5]["text"]) == ("", 0, "only plain words", "")
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<article><p class='notice'>Old prices.<p>The mill was sold in spring.<p>It grinds again.</article>",
+     "The mill was sold in spring.\nIt grinds again."),
+    ("<article><ul><li class=ad>Buy flour<li>Wheat<ul><li>Rye</ul><li>Oats</ul></article>", "Wheat\nRye\nOats"),
+    ("<article><table><tr class=promo><td>Sale<tr><td>Wheat<td>Rye</table></article>", "Wheat\nRye"),
+    ("<article><p class=promo>Sale<hr>The mill was sold.</article>", "The mill was sold."),
+    ("<div class='content with-sidebar'><p>The mill was sold in spring.</p></div>", "The mill was sold in spring."),
+    ("<div id='main' class='sidebar-right'><p>The mill was sold in spring.</p></div>", "The mill was sold in spring."),
+    ("<body class='sidebar-left'><p>The mill was sold in spring.</p></body>", "The mill was sold in spring."),
+    ("<article><p>The mill was sold.</p><div class='post-comments'>What a pity!</div></article>", "The mill was sold."),
+    ("<nav class='main'>Start</nav><article class='comment'>What a pity!</article>", "")])
+def test_main_text_with_omitted_end_tags_and_mixed_classes(page, text):
+    assert html_text.extract(page, html_text.learn()) == text
+
+
 def test_urls(spark):
     urls = ["http://NET/x", "https://a.example.net/en/1", "https://example.net/de/", "http://x.example.com/de/?q", "http://a.org/fr/1",
             "http://planet/", "no address", None, "http://casino-jackpot.example.org/en/5", "http://gardens.example.org/en/5", "http://net"]
