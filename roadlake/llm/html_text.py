@@ -173,7 +173,8 @@ def extract(page: str | None, weights: Weights) -> str:
     blocks: list[str] = []      # texts of the page in order
     scores: list[float] = []    # of each block, with the tags before it
     keep: list[bool] = []
-    open_parts: list[tuple[str, float]] = []  # element, weight of words within it
+    # Element, weight of words within it, and whether it lies in a part of the page for main text.
+    open_parts: list[tuple[str, float, bool]] = []
     depth: Counter = Counter()
     held: list[str] = []
     tag_score = 0.0
@@ -183,9 +184,10 @@ def extract(page: str | None, weights: Weights) -> str:
         nonlocal tag_score
         if held:
             if text := " ".join(html.unescape("".join(held)).split()):
-                weight = open_parts[-1][1] if open_parts else start
+                _, weight, within = open_parts[-1] if open_parts else ("", start, False)
                 blocks.append(text)
-                scores.append(tag_score + weight * (text.count(" ") + 1))
+                # Boxes within the main text are left out below; they don't part what stands around them.
+                scores.append(tag_score + (0.0 if within and weight <= 0 else weight * (text.count(" ") + 1)))
                 keep.append(weight > 0)
                 tag_score = 0.0
             held.clear()
@@ -202,21 +204,20 @@ def extract(page: str | None, weights: Weights) -> str:
         if value in EMPTY:
             continue
         if kind == "open":
-            tag_score += weights.tag.get(value, -0.5)
-            outer = open_parts[-1][1] if open_parts else start
-            inner = rate(value, purposes, weights) if purposes else None
-            if inner is None:
-                inner = outer
-            else:
-                # Within menus, notices and the like nothing counts; elsewhere the nearest part decides.
-                inner = min(inner, outer) if outer < 0 and value not in ("article", "main") else inner
-            open_parts.append((value, inner))
+            _, outer, within = open_parts[-1] if open_parts else ("", start, False)
+            rated = rate(value, purposes, weights) if purposes else None
+            inner = outer if rated is None else rated
+            if outer < 0 and value not in ("article", "main"):
+                inner = min(inner, outer)  # within menus, notices and the like nothing counts
+            if inner > 0 or not within:
+                tag_score += weights.tag.get(value, -0.5)
+            open_parts.append((value, inner, within or inner > 0 and rated is not None and value not in ("html", "body")))
             depth[value] += 1
         elif depth[value]:
             if value not in INLINE or open_parts[-1][1] != (open_parts[-2][1] if len(open_parts) > 1 else start):
                 flush()
             while True:
-                name, _ = open_parts.pop()
+                name = open_parts.pop()[0]
                 depth[name] -= 1
                 if name == value:
                     break

@@ -71,6 +71,22 @@ def test_main_text_with_omitted_end_tags_and_mixed_classes(page, text):
     assert html_text.extract(page, html_text.learn()) == text
 
 
+BOX = "<ul><li><a>Buy two lamps today</a></li><li><a>Get the third one free</a></li><li><a>Only this week</a></li></ul>"
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"<article><h1>Two words</h1><div class='ad'>{BOX}</div><p>The mill was sold in spring.</p></article>",
+     "Two words\nThe mill was sold in spring."),
+    (f"<div class='post'><p>The mill was sold in spring.</p><div class='newsletter'>{BOX * 5}</div><p>It grinds.</p></div>",
+     "The mill was sold in spring.\nIt grinds."),
+    (f"<main><p>One.</p><aside>{BOX}</aside><p>Two.</p><div class='share'>{BOX}</div><p>Three.</p></main><footer>{BOX}</footer>",
+     "One.\nTwo.\nThree."),
+    (f"<body><p>Log in here</p><nav>{BOX}</nav><article><p>The mill was sold in spring.</p></article></body>",
+     "The mill was sold in spring.")])
+def test_main_text_around_boxes(page, text):
+    assert html_text.extract(page, html_text.learn()) == text
+
+
 def test_urls(spark):
     urls = ["http://NET/x", "https://a.example.net/en/1", "https://example.net/de/", "http://x.example.com/de/?q", "http://a.org/fr/1",
             "http://planet/", "no address", None, "http://casino-jackpot.example.org/en/5", "http://gardens.example.org/en/5", "http://net"]
