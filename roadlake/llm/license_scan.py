@@ -19,12 +19,12 @@ LICENSES = [
     ("mit-0", "mit", "(?:the )?mit (?:no attribution|0)"),
     ("apache-1.1", "apache", "(?:the )?apache(?: software)? license,? (?:version |v )?1 1"),
     ("apache-2.0", "apache", "(?:the )?apache(?: software)?(?: license)? (?:version |v )?v?2(?: 0)?"),
-    ("gpl-1.0", "gnu", "(?:the )?gnu (?:general public license|gpl) (?:version |v )?v?1(?: 0)?"),
-    ("gpl-2.0", "g", "(?:the )?(?:gnu )?(?:general public license|gpl) (?:version |v )?v?2(?: 0)?"),
-    ("gpl-3.0", "g", "(?:the )?(?:gnu )?(?:general public license|gpl) (?:version |v )?v?3(?: 0)?"),
-    ("lgpl-2.1", "l", "(?:the )?(?:gnu )?(?:lesser general public license|lgpl) (?:version |v )?v?2 1"),
-    ("lgpl-3.0", "l", "(?:the )?(?:gnu )?(?:lesser general public license|lgpl) (?:version |v )?v?3(?: 0)?"),
-    ("agpl-3.0", "a", "(?:the )?(?:gnu )?(?:affero general public license|agpl)(?: (?:version |v )?v?3(?: 0)?)?"),
+    ("gpl-1.0", "gnu", "(?:the )?gnu (?:general public license|gpl) ?(?:version |v )?v?1(?: 0)?"),
+    ("gpl-2.0", "g", "(?:the )?(?:gnu )?(?:general public license|gpl) ?(?:version |v )?v?2(?: 0)?"),
+    ("gpl-3.0", "g", "(?:the )?(?:gnu )?(?:general public license|gpl) ?(?:version |v )?v?3(?: 0)?"),
+    ("lgpl-2.1", "l", "(?:the )?(?:gnu )?(?:lesser general public license|lgpl) ?(?:version |v )?v?2 1"),
+    ("lgpl-3.0", "l", "(?:the )?(?:gnu )?(?:lesser general public license|lgpl) ?(?:version |v )?v?3(?: 0)?"),
+    ("agpl-3.0", "a", "(?:the )?(?:gnu )?(?:affero general public license|agpl)(?: ?(?:version |v )?v?3(?: 0)?)?"),
     ("bsd-2-clause", "bsd", "(?:the )?(?:simplified bsd|freebsd|bsd 2 clause|2 clause bsd)"),
     ("bsd-3-clause", "bsd", "(?:the )?(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd)"),
     ("bsd-4-clause", "bsd", "(?:the )?(?:original bsd|bsd 4 clause|4 clause bsd)"),
@@ -61,6 +61,14 @@ LICENSES = [
     ("odbl-1.0", "o", "(?:the )?(?:open database license|odbl)(?: (?:version |v )?1(?: 0)?)?"),
     ("gfdl-1.3", "g", "(?:the )?(?:gnu )?(?:free documentation license|gfdl)(?: (?:version |v )?1 [123])?"),
 ]
+# Names without a version or clause number; where one of the above fits as well, that one counts.
+FAMILIES = [
+    ("gpl", "g", "(?:the )?(?:gnu )?(?:general public license|gpl)(?: ?(?:version |v )?v?[0-9](?: [0-9])?)?"),
+    ("lgpl", "l", "(?:the )?(?:gnu )?(?:(?:lesser|library) general public license|lgpl)(?: ?(?:version |v )?v?[0-9](?: [0-9])?)?"),
+    ("bsd", "bsd", "(?:a |the )?bsd(?: style| like| type)?"),
+    ("apache", "apache", "(?:the )?apache(?: software)?"),
+    ("cc", "creative commons", "(?:a |the )?creative commons"),
+]
 
 # How a licence is named in a text, from the strongest evidence to the weakest: confidence,
 # keyword, pattern around the name. The order is the rules' priority.
@@ -73,6 +81,36 @@ STATEMENTS = [
     (0.6, "licen", r"{name} licen[sc]e(?: version [0-9](?: [0-9])?)?"),
     (0.5, "license", r"(?=(?:[^ ]+ ){{0,4}}license){name}"),  # names that hold the word themselves
 ]
+# Wording of the licences' own texts, which often don't name themselves: label, keyword, pattern.
+GRANTED = "permission is hereby granted free of charge"
+COPY_USE = "permission to use copy modify and(?: or)? distribute this software"
+TEXTS = [
+    ("mit", "hereby grant", f"{GRANTED}(?: to any person obtaining a copy(?: of this software(?: and associated documentation files)?)?)?"),
+    ("ncsa", "hereby grant", f"{GRANTED} to any person obtaining a copy of this software and associated documentation files "
+                             "the software to deal with the software"),
+    ("ofl-1.1", "hereby grant", f"{GRANTED} to any person obtaining a copy of the font software"),
+    ("bsl-1.0", "hereby grant", f"{GRANTED} to any person or organization obtaining a copy of the software"),
+    ("isc", "hereby grant", f"{COPY_USE} for any purpose with or without fee is hereby granted"),
+    ("0bsd", "hereby grant", f"{COPY_USE} for any purpose with or without fee is hereby granted the software is provided as is"),
+    ("postgresql", "hereby grant", f"{COPY_USE} and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("hpnd", "hereby grant", f"{COPY_USE} and its documentation for any purpose(?: and)?(?: without fee)? is hereby granted"),
+    ("python-2.0", "hereby grant", "psf hereby grants licensee a nonexclusive royalty free world wide license"),
+    ("busl-1.1", "hereby grant", "the licensor hereby grants you the right to copy modify create derivative works redistribute and make non production use"),
+    ("bsd", "redistribution and use", "redistribution and use in source and binary forms(?: with or without modification)?"),
+    ("bsd-3-clause", "this software", "may be used to endorse or promote products derived from this software"),
+    ("bsd-4-clause", "this software", "all advertising materials mentioning features or use of this software must display"),
+    ("zlib", "this software", "in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("zlib", "altered source", "altered source versions must be plainly marked as such"),
+    ("apache-2.0", "applicable law", "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis"),
+    ("apache-2.0", "terms and conditions", "terms and conditions for use reproduction and distribution"),
+    ("gpl", "your freedom", "(?:the licenses for most software(?: and other practical works)? are )?designed to take away your freedom to share and change"),
+    ("artistic-1.0", "verbatim copies", "you may make and give away verbatim copies of the source form of the standard version"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("cc0-1.0", "neighb", "waived all copyright and related or neighbou?ring rights"),
+    ("ms-pl", "this license governs", "this license governs use of the accompanying software"),
+    ("openssl", "openssl project", "this product includes software developed by the openssl project"),
+    ("wtfpl", "what the fuck", "you just do what the fuck you want to"),
+]
 # Notices that name no known licence.
 OTHER = [
     ("public-domain", 0.8, "public domain", r"(?:released|placed|dedicated|put) (?:in|into|to) the public domain"),
@@ -81,10 +119,18 @@ OTHER = [
 ]
 
 
+# Every notice that a rule finds holds one of these.
+GATE = ("(?i)licen[sc]e| under |public domain|rights reserved|subject to|terms |confidential|gpl|hereby grant|redistribution and use"
+        "|this software|altered source|your freedom|verbatim copies|neighbou?ring rights|openssl project|what the fuck")
+
+
 def signature_rules() -> list[tuple[str, float, str, str, str]]:
     """All rules in order of priority: label, confidence, two keywords, pattern."""
     rules = [(label, sure, near, key, pattern.format(name=name))
-             for sure, near, pattern in STATEMENTS for label, key, name in LICENSES]
+             for names in (LICENSES, FAMILIES) for sure, near, pattern in STATEMENTS for label, key, name in names]
+    # These abbreviations mean nothing else, so they count without a statement around them.
+    rules += [(label, 0.4, "gpl", key, name) for label, key, name in LICENSES + FAMILIES if "gpl" in name]
+    rules += [(label, 0.9, key, key, pattern) for label, key, pattern in TEXTS]
     return rules + [(label, sure, key, key, pattern) for label, sure, key, pattern in OTHER]
 
 
@@ -147,7 +193,7 @@ def scan(docs: DataFrame) -> DataFrame:
     words = docs.select("doc_id", word_text(F.col("text")).alias("words"))
     words = words.select("doc_id", "words", F.greatest(n_spaces(F.col("words")) - 1, F.lit(0)).alias("n_words"))
     # Only texts with one of these words can hold a notice; the others skip the rules.
-    gate = F.col("words").rlike("(?i)licen[sc]e|licensed| under |public domain|rights reserved|subject to|terms of|confidential")
+    gate = F.col("words").rlike(GATE)
     words = words.withColumn("lowered", F.when(gate, F.lower(F.col("words"))))
     # Lower case may turn letters beyond ASCII into ASCII ones, so phrases are sought in the words as written.
     for i, phrase in enumerate(BASE_PHRASES):

@@ -162,6 +162,21 @@ def test_licenses(spark):
     assert len(license_scan.signature_rules()) > 200
 
 
+def test_licenses_without_version_or_name(spark):
+    notices = {
+        "This tool is licensed under the GPL.": "gpl", "LGPL": "lgpl", "It comes with a BSD license": "bsd", "Released under GPLv3": "gpl-3.0",
+        "GNU Lesser General Public License, version 2": "gpl,lgpl", "the Apache License, Version 2.0": "apache,apache-2.0",
+        "BSD 3-clause license": "bsd-3-clause", "under a Creative Commons license": "cc",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy": "mit",
+        "Permission is hereby granted, free of charge": "mit",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of the Font Software": "ofl-1.1",
+        "Redistribution and use in source and binary forms, with or without modification": "bsd",
+        "Altered source versions must be plainly marked as such": "zlib", "waived all copyright and related or neighboring rights": "cc0-1.0",
+        "designed to take away your freedom to share and change it": "gpl", "for any purpose with or without fee": "", "We gave permission to use the software": ""}
+    rows = {r["doc_id"]: r["labels"] for r in license_scan.scan(table(spark, list(notices))).collect()}
+    assert [rows[i] for i in range(len(notices))] == list(notices.values())
+
+
 def test_nearest_examples_are_exact():
     rng = np.random.default_rng(4)
     x = np.abs(rng.normal(size=(1000, 12))) * (rng.random((1000, 12)) < 0.3)
