@@ -8,6 +8,7 @@ variance than independent hashes do.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,8 +20,8 @@ from roadlake.llm.common import stored
 from roadlake.llm.components import components
 
 SHINGLE = 5                 # words
-BANDS, ROWS = 21, 6         # of a pair with similarity 0.85, 1 in 20,000 shares no band
-SLOTS = BANDS * ROWS
+SLOTS = 126                 # of a signature
+MISSED = 1 / 20_000         # share of pairs at the least similarity that have no band in common
 POOL_BYTES = 16 << 20       # text that one task compares at a time
 
 RANDOM = np.random.default_rng(20)
@@ -88,6 +89,18 @@ def signature(items: np.ndarray) -> np.ndarray:
     return best
 
 
+def banding(percent: int) -> tuple[int, int]:
+    """How many bands of how many slots find pairs with a similarity of ``percent``.
+
+    The more slots a band has, the fewer other pairs share one.
+    """
+    for rows in range(10, 0, -1):
+        bands = math.ceil(math.log(MISSED) / math.log(max(1 - (percent / 100) ** rows, 1e-9)))
+        if bands * rows <= SLOTS:
+            return bands, rows
+    raise ValueError(f"signatures of {SLOTS} slots can't find pairs with a similarity of {percent} %")
+
+
 def similar(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect all sets whose similarity reaches ``percent``, whatever the way.
 
@@ -142,16 +155,18 @@ def similar(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def signatures(docs: DataFrame) -> DataFrame:
+def signatures(docs: DataFrame, percent: int) -> DataFrame:
     """Per document: doc_id, row_id, n_shingles, set_id (equal for equal sets, null for none) and bands."""
+    n_bands, rows = banding(percent)
+
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for text in batch["text"]:
                 items = shingles(text)
                 if len(items):
-                    slots = signature(items).reshape(BANDS, ROWS).astype(np.uint64)
-                    bands = scramble((slots * MIX[:ROWS]).sum(1) + MIX[10:10 + BANDS]).view(np.int64)
+                    slots = signature(items)[:n_bands * rows].reshape(n_bands, rows).astype(np.uint64)
+                    bands = scramble((slots * MIX[:rows]).sum(1) + RANKS[:n_bands]).view(np.int64)
                     out.append((len(items), set_id(items), bands))
                 else:
                     out.append((0, None, None))
@@ -183,7 +198,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     Documents with equal sets count as one from the start. Others that share a band are compared on
     their full sets, in pools of bounded size.
     """
-    signed = stored(signatures(docs))
+    signed = stored(signatures(docs, percent))
     sets = signed.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("low"), F.first("bands").alias("bands"))
     bands = stored(sets.select("set_id", F.explode("bands").alias("band")))

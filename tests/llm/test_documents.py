@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from roadlake.llm import decontamination, license_scan, minhash, packing, quality, toxicity
 from roadlake.llm.components import components
 
@@ -151,6 +152,22 @@ def test_plan_places_every_piece_once():
         assert {k: sorted(v) for k, v in taken.items()} == {k: list(range(n)) for k, n in counts.items()}
 
 
+@pytest.mark.parametrize("percent", [50, 80])
+def test_near_duplicates_at_lower_limits(spark, percent):
+    words = [f"w{i}" for i in range(60 * 200)]
+    texts, shared = [], -(-2 * percent * 96 // (100 + percent))  # of 96 shingles each, just enough are shared
+    for i in range(0, len(words), 200):
+        texts += [" ".join(words[i:i + 100]), " ".join(words[i:i + shared + 4] + words[i + 100:i + 196 - shared])]
+    found = {r["doc_id"]: r["component_id"] for r in minhash.near_duplicates(table(spark, texts), percent).collect()}
+    assert [found[i] for i in range(len(texts))] == [i - i % 2 for i in range(len(texts))]
+
+
+def test_pipeline_drops_copies_from_80_percent_on(spark):
+    words = [f"w{i}" for i in range(200)]
+    texts = [" ".join(words[:100]), " ".join(words[:91] + words[100:109])]  # 87 of 105 shingles: 0.83
+    assert corpus_pipeline.drop_near_copies(spark, table(spark, texts), "").count() == 1
+
+
 def test_licenses(spark):
     docs = ["Released under the MIT License.", None, "", "mit, license? MIT-license", "plain text with a license to fish",
             "SPDX-License-Identifier: Apache-2.0", "Licensed under the Apache License, Version 2.0. GNU General Public License v3"]
