@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -95,17 +96,27 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.95, spread: float =
 
     Returns per row: vec_id, n_links (other rows linked directly), component_id (the smallest vec_id
     reachable by links, itself included) and kept (vec_id = component_id). Cosines are computed in
-    double precision. Vectors that are null, empty, zero or not finite, or whose length differs from
-    that of most, link with nothing. Equal rows link with each other. Other columns aren't read.
+    double precision. Vectors that are null, empty, zero or not finite link with nothing, and others
+    only with vectors of their own length. Equal rows link with each other. Other columns aren't read.
 
-    Codebooks come from at most ``max_sample`` vectors; all vectors are indexed and looked up. Links
+    Each length has an index of its own. Codebooks come from at most ``max_sample`` vectors; all vectors are indexed and looked up. Links
     span at most a known distance, of which a cell's border sees a part that is normally distributed
     with that distance over the root of the number of dimensions; cells up to ``spread`` times that
     are visited. Groups of equal vectors count as one, and a full cell is compared in blocks.
     """
+    length = F.greatest(F.coalesce(F.size("embedding"), F.lit(0)), F.lit(0))
+    lengths = [r["n"] for r in vectors.groupBy(length.alias("n")).count().where("n > 0").orderBy(F.desc("count"), "n").collect()]
+    if len(lengths) < 2:
+        return of_length(vectors, max(lengths, default=0), threshold, spread, per_cell, max_sample)
+    # Rows without a vector go with the most frequent length.
+    parts = [vectors.where(~length.isin(lengths[1:])), *(vectors.where(length == n) for n in lengths[1:])]
+    return reduce(DataFrame.union, [of_length(part, n, threshold, spread, per_cell, max_sample) for part, n in zip(parts, lengths)])
+
+
+def of_length(vectors: DataFrame, dimensions: int, threshold: float, spread: float, per_cell: int, max_sample: int) -> DataFrame:
+    """Link the vectors that have ``dimensions`` numbers; see ``near_duplicates``."""
     spark = vectors.sparkSession
     empty = spark.createDataFrame([], "vec_id long, n_links long, component_id long, kept boolean")
-    lengths = vectors.groupBy(F.size("embedding").alias("n")).count().where("n > 0").orderBy(F.desc("count"), "n").first()
 
     def normalise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -118,7 +129,6 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.95, spread: float =
                 out.append((v + 0.0).tobytes() if len(v) and np.isfinite(v).all() else None)
             yield pd.DataFrame({"vec_id": batch["vec_id"], "unit": pd.Series(out, dtype=object)})
 
-    dimensions = lengths["n"] if lengths else 0
     rows = stored(vectors.select("vec_id", "embedding").mapInPandas(normalise, "vec_id long, unit binary")
                   .withColumn("node", F.unhex(F.md5("unit"))))
     distinct = stored(rows.where("unit is not null").groupBy("node")

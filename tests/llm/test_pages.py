@@ -99,6 +99,13 @@ def test_urls(spark):
     assert found[10]["rule"] is None
 
 
+def test_embeddings_of_every_length_are_linked(spark):
+    vectors = [[1.0, 2.0, 3.0, 4.0]] * 3 + [[1.0, 2.0], [2.0, 4.0], [2.0, -1.0]] + [[3.0], None, []]
+    found = embedding_dedup.near_duplicates(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>"))
+    assert sorted((r["vec_id"], r["n_links"], r["component_id"]) for r in found.collect()) == [
+        (0, 2, 0), (1, 2, 0), (2, 2, 0), (3, 1, 3), (4, 1, 3), (5, 0, 5), (6, 0, 6), (7, 0, 7), (8, 0, 8)]
+
+
 def test_embeddings_equal_all_pairs(spark):
     rng = np.random.default_rng(8)
     x = rng.normal(size=(300, 16))
