@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,3 +29,18 @@ def stored(df: DataFrame) -> DataFrame:
     path = f"{shared_folder(df.sparkSession)}/llm/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def join_spread(rows: DataFrame, small: DataFrame, on: list[str], parts: int = 16) -> DataFrame:
+    """Inner join with a table that has one row for each key, where many ``rows`` may share one.
+
+    The rows of a key are dealt over ``parts`` tasks, each of which gets a copy of the other
+    table's row. Null keys are equal to each other.
+    """
+    rows = rows.withColumn("__part", F.pmod(F.xxhash64(*rows.columns), F.lit(parts)))
+    copies = small.select(*[F.col(c).alias(f"__{c}") for c in on], *[c for c in small.columns if c not in on],
+                          F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("__copy"))
+    match = F.col("__part") == F.col("__copy")
+    for c in on:
+        match &= F.col(c).eqNullSafe(F.col(f"__{c}"))
+    return rows.join(copies, match).drop("__part", "__copy", *[f"__{c}" for c in on])

@@ -5,19 +5,25 @@ Each takes a session and the folder holding the tables and returns one row per i
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.llm import decontamination, embedding_dedup, html_text, license_scan, minhash, packing, quality, toxicity, url_filter, warc
-from roadlake.llm.common import stored
+from roadlake.llm import bpe, decontamination, embedding_dedup, html_text, license_scan, minhash, packing, quality, token_alignment, toxicity, url_filter, vector_codes, warc
+from roadlake.llm.common import join_spread, stored
 from roadlake.sources.tables import read_table
 
 
+def tokenizer_file(name: str) -> str:
+    """A file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def byte_bpe() -> str:
     """The byte-level BPE file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return tokenizer_file("byte_bpe_50k.json")
 
 
 def judge_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -100,3 +106,34 @@ def find_benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def encode_documents(spark: SparkSession, sf_dir: str, ranks_file: str | None = None) -> DataFrame:
+    """Encode every document to token ids and decode them again; digests show that both are whole."""
+    ranks_file = ranks_file or tokenizer_file("byte_bpe_50k.tiktoken")
+    encoded = bpe.encode(read_table(spark, sf_dir, "documents"), ranks_file)
+    return bpe.decode(encoded, ranks_file).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"))
+
+
+def compress_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Eight codes for every embedding, and how far they are from it, alone and over all rows of its label."""
+    codes, books = vector_codes.compress(read_table(spark, sf_dir, "embeddings"), "label")
+    codes = stored(codes)
+    numbers = ",".join(map(str, books.entries.ravel().tolist()))
+    labels = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return join_spread(codes, labels, ["label"]).select(
+        "vec_id", "code", "error", "label_error", F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def align_tokenizers(spark: SparkSession, sf_dir: str, a_file: str | None = None, b_file: str | None = None) -> DataFrame:
+    """How two tokenizers cut every document, and how usual the links between their tokens are."""
+    files = a_file or byte_bpe(), b_file or tokenizer_file("piece_bpe_32k.model")
+    aligned = stored(token_alignment.align(read_table(spark, sf_dir, "documents"), *files))
+    counts = stored(token_alignment.count_links(aligned, *files))
+    groups = F.when(F.size("a_sizes") > 0, F.sha2(token_alignment.group_text(), 256))
+    n_groups = F.size("a_sizes").cast("long")
+    return token_alignment.score_links(aligned, counts, *files).select(
+        "doc_id", F.size("a_ids").cast("long").alias("n_a"), F.size("b_ids").cast("long").alias("n_b"),
+        n_groups.alias("n_groups"), n_groups.alias("n_links"), "n_best", "count_sum",
+        F.coalesce(groups, F.lit("")).alias("groups_sha256"))
