@@ -40,21 +40,51 @@ def iso_time(text: Column, source_zone: str = SOURCE_ZONE) -> Column:
     return F.when(text.rlike(ISO_TIME), zoned.try_cast("timestamp"))
 
 
-def _fields(value_text: Column, schema: T.StructType) -> Column:
-    """The fields of a payload that is one JSON object; times still as text."""
-    fields = [T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.TimestampType) else f.dataType)
-              for f in schema.fields]
-    options = {"columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "false"}
-    return F.from_json(F.when(is_json_object(value_text), value_text), T.StructType(fields), options)
+def _text_times(schema: T.StructType) -> list[T.StructField]:
+    return [T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.TimestampType) else f.dataType)
+            for f in schema.fields]
+
+
+def _objects(value_text: Column, schema: T.StructType) -> Column:
+    """The JSON objects that a text holds, times still as text; only a text with just one is a payload.
+
+    Read as the element of an array, an object with anything after it makes the array invalid or longer.
+    """
+    elements = F.when(value_text.rlike(r"^\s*[{]"), F.concat(F.lit("["), value_text, F.lit("]")))
+    return F.from_json(elements, T.ArrayType(T.StructType(_text_times(schema))), {"allowNonNumericNumbers": "false"})
+
+
+def _payload_fields(objects: Column, schema: T.StructType, source_zone: str) -> list[Column]:
+    payload = F.when(F.size(objects) == 1, objects[0])
+    return [(iso_time(payload[f.name], source_zone) if isinstance(f.dataType, T.TimestampType) else payload[f.name])
+            .alias(f.name) for f in schema.fields]
+
+
+def once(value: Column, name: str) -> Column:
+    """``value`` under ``name``, computed once for each row however often later steps use it.
+
+    Filters and columns that use the name can't bring a copy of the expression with them, as the
+    optimizer doesn't move them past a generator.
+    """
+    return F.explode(F.array(value)).alias(name)
 
 
 def parse_payload(value_text: Column, schema: T.StructType, source_zone: str = SOURCE_ZONE) -> Column:
-    """A payload's fields by the ingestion rules; NULL unless the text is one JSON object."""
-    parsed = _fields(value_text, schema)
-    for field in schema.fields:
-        if isinstance(field.dataType, T.TimestampType):
-            parsed = parsed.withField(field.name, iso_time(parsed[field.name], source_zone))
-    return parsed
+    """A payload's fields by the ingestion rules; NULL unless the text is one JSON object.
+
+    For single columns; ``parse_rows`` is faster where several fields are used.
+    """
+    def payload(objects: Column) -> Column:
+        return F.when(F.size(objects) == 1, F.struct(*_payload_fields(objects, schema, source_zone)))
+
+    return F.transform(F.array(_objects(value_text, schema)), payload)[0]
+
+
+def parse_rows(envelopes: DataFrame, schema: T.StructType, keep: list | None = None,
+               source_zone: str = SOURCE_ZONE) -> DataFrame:
+    """``keep`` and the payload's fields of each message, whose text is parsed once."""
+    parsed = envelopes.select(*(keep or []), once(_objects(F.col("value").cast("string"), schema), "__objects"))
+    return parsed.select("*", *_payload_fields(F.col("__objects"), schema, source_zone)).drop("__objects")
 
 
 def parse_feed(envelopes: DataFrame, feed: Feed, fields: list[str] | None = None,
@@ -65,12 +95,7 @@ def parse_feed(envelopes: DataFrame, feed: Feed, fields: list[str] | None = None
     agree with a full parse); ``keep`` carries envelope columns along.
     """
     schema = feed.schema if fields is None else feed.subset(fields)
-    keep = keep or []
-    parsed = parse_payload(F.col("value").cast("string"), schema, source_zone=source_zone)
-    return (envelopes.where(F.col("topic") == feed.topic)
-            .select(*keep, parsed.alias("__p"))
-            .select("*", *[F.col(f"__p.{f.name}").alias(f.name) for f in schema.fields])
-            .drop("__p"))
+    return parse_rows(envelopes.where(F.col("topic") == feed.topic), schema, keep, source_zone)
 
 
 def parse_common(envelopes: DataFrame, keep: list | None = None,
@@ -80,13 +105,7 @@ def parse_common(envelopes: DataFrame, keep: list | None = None,
     These three fields have the same type in every feed schema, so one parse serves all
     topics in a single scan.
     """
-    keep = keep or []
-    topics = [f.topic for f in FEEDS]
-    parsed = parse_payload(F.col("value").cast("string"), COMMON_SCHEMA, source_zone=source_zone)
-    return (envelopes.where(F.col("topic").isin(topics))
-            .select(*keep, parsed.alias("__p"))
-            .select("*", "__p.id", "__p.device_id", "__p.timestamp")
-            .drop("__p"))
+    return parse_rows(envelopes.where(F.col("topic").isin([f.topic for f in FEEDS])), COMMON_SCHEMA, keep, source_zone)
 
 
 def is_json_object(value_text: Column) -> Column:
@@ -99,20 +118,32 @@ def is_json_object(value_text: Column) -> Column:
     return F.coalesce(value_text.rlike(r"^\s*[{]") & (elements == 1), F.lit(False))
 
 
-def mistyped(value_text: Column, topic: Column, source_zone: str = SOURCE_ZONE) -> Column:
-    """True when a JSON object holds some schema field with a value of the wrong JSON type.
+def check_fields(value_text: Column, topic: Column) -> Column:
+    """Whether the parser finds a schema field of the wrong JSON type (``corrupt``), and the ``time`` text.
 
-    The parser marks such a record corrupt while keeping its other fields. Evaluate only on
-    values that are JSON objects; the per-topic CASE parses each value once.
+    Evaluate only on values that are JSON objects. Each is parsed once, against its topic's schema.
     """
-    branch = None
+    def checked(schema: T.StructType) -> Column:
+        fields = T.StructType([*_text_times(schema), T.StructField(CORRUPT, T.StringType())])
+        parsed = F.from_json(value_text, fields, {"columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "false"})
+        return F.transform(F.array(parsed), lambda p: F.struct(
+            p[CORRUPT].isNotNull().alias("corrupt"), p["timestamp"].alias("time")))[0]
+
+    branch = F
     for feed in FEEDS:
-        parsed = _fields(value_text, T.StructType([*feed.schema.fields, T.StructField(CORRUPT, T.StringType())]))
-        corrupt = parsed[CORRUPT].isNotNull() | (
-            parsed["timestamp"].isNotNull() & iso_time(parsed["timestamp"], source_zone).isNull())
-        cond = topic == feed.topic
-        branch = F.when(cond, corrupt) if branch is None else branch.when(cond, corrupt)
-    return branch.otherwise(F.lit(False))
+        branch = branch.when(topic == feed.topic, checked(feed.schema))
+    return branch.otherwise(F.transform(F.array(checked(COMMON_SCHEMA)), lambda p: p.withField("corrupt", F.lit(False)))[0])
+
+
+def mistyped(value_text: Column, topic: Column, source_zone: str = SOURCE_ZONE) -> Column:
+    """True when a JSON object holds some schema field with a value of the wrong JSON type."""
+    return F.transform(F.array(check_fields(value_text, topic)), lambda p: is_mistyped(p, topic, source_zone))[0]
+
+
+def is_mistyped(checked: Column, topic: Column, source_zone: str = SOURCE_ZONE) -> Column:
+    """As ``mistyped``, from the result of ``check_fields``."""
+    bad_time = checked["time"].isNotNull() & iso_time(checked["time"], source_zone).isNull()
+    return topic.isin([f.topic for f in FEEDS]) & (checked["corrupt"] | bad_time)
 
 
 def payload_struct(feed: Feed, columns: dict[str, Column] | None = None,

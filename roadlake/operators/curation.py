@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlake.feeds import Feed
+from roadlake.feeds import TRAFFIC, Feed
+from roadlake.functions.codec import parse_feed
 from roadlake.functions.location import with_lat_lon
 from roadlake.functions.timeutil import utc_date
+from roadlake.operators.messages import parse_traffic
 
 
 def curated_columns(feed: Feed) -> list[str]:
@@ -28,19 +30,24 @@ def curate(df: DataFrame, feed: Feed, tiebreak: list[str] | None = None) -> Data
     """
     rows = df.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull())
     if "location" in rows.columns:
-        rows = with_lat_lon(rows, drop=True)
+        rows = with_lat_lon(rows)
     payload = [c for c in curated_columns(feed) if c not in ("id", "timestamp", "date")]
-    order = ["timestamp", *(tiebreak or []), *payload]
+    order = list(dict.fromkeys(["timestamp", *(tiebreak or []), *payload]))
     best = rows.groupBy("id").agg(F.max(F.struct(*order)).alias("r"))
     out = best.select("id", *[F.col(f"r.{c}").alias(c) for c in ["timestamp", *payload]])
     return out.withColumn("date", utc_date("timestamp")).select(*curated_columns(feed))
 
 
-def merge_by_id(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert: batch rows replace target rows with the same id; other target rows stay.
+def curate_landed(df: DataFrame, feed: Feed) -> DataFrame:
+    """As ``curate``, with ties among landed rows going to the greatest columns in table order."""
+    return curate(df, feed, tiebreak=[c for c in feed.columns if c not in ("id", "timestamp")])
 
-    The anti-join ships only the batch's ids; adaptive execution broadcasts them when the
-    batch is small and shuffles both sides by id otherwise.
+
+def curate_messages(envelopes: DataFrame, feed: Feed) -> DataFrame:
+    """Messages of a feed, parsed and curated; ties on time go to the later offset.
+
+    Cameras that the producer keyed by their own value are recovered.
     """
-    kept = target.join(batch.select("id"), "id", "left_anti")
-    return kept.unionByName(batch.select(*target.columns))
+    keep = ["offset", "partition"]
+    rows = parse_traffic(envelopes, keep) if feed is TRAFFIC else parse_feed(envelopes, feed, keep=keep)
+    return curate(rows, feed, tiebreak=keep)

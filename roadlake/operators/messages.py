@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from roadlake import feeds
 from roadlake.feeds import WATERMARK_DELAY_SECONDS
-from roadlake.functions.codec import is_json_object, mistyped, parse_common, parse_payload
+from roadlake.functions.codec import (check_fields, is_json_object, is_mistyped, iso_time, once, parse_common,
+                                      parse_feed)
 from roadlake.functions.timeutil import MICROS_PER_SECOND, seconds_between, utc_hour
 
 DELAY_MICROS = WATERMARK_DELAY_SECONDS * MICROS_PER_SECOND
@@ -23,16 +24,17 @@ def classify(envelopes: DataFrame) -> DataFrame:
     """Envelopes with flags: ``empty``, ``unreadable``, ``mistyped``, ``missing_id``,
     ``missing_time``, plus ``raw_value`` (the payload text)."""
     text = F.col("value").cast("string")
-    empty = F.col("value").isNull() | (F.octet_length("value") == 0)
-    out = envelopes.select("*", text.alias("raw_value"), empty.alias("empty"))
-    obj = ~F.col("empty") & is_json_object(F.col("raw_value"))
-    common = parse_payload(F.col("raw_value"), feeds.COMMON_SCHEMA)
+    out = envelopes.select("*", text.alias("raw_value"), (text.isNull() | (text == "")).alias("empty"))
+    has_id = F.coalesce(_is_text(F.try_variant_get(F.try_parse_json("raw_value"), "$.id", "variant")), F.lit(False))
+    out = out.select("*", once(~F.col("empty") & is_json_object(F.col("raw_value")), "__object"))
+    out = out.select("*", once(F.when(F.col("__object"), F.struct(
+        check_fields(F.col("raw_value"), F.col("topic")).alias("fields"), has_id.alias("has_id"))), "__checked"))
+    obj, checked = F.col("__object"), F.col("__checked")
     return out.select(
         "*", (~F.col("empty") & ~obj).alias("unreadable"),
-        (obj & mistyped(F.col("raw_value"), F.col("topic"))).alias("mistyped"),
-        (obj & ~F.coalesce(_is_text(F.try_variant_get(F.try_parse_json("raw_value"), "$.id", "variant")), F.lit(False)))
-        .alias("missing_id"),
-        (obj & common["timestamp"].isNull()).alias("missing_time"))
+        (obj & is_mistyped(checked["fields"], F.col("topic"))).alias("mistyped"),
+        (obj & ~checked["has_id"]).alias("missing_id"),
+        (obj & iso_time(checked["fields"]["time"]).isNull()).alias("missing_time")).drop("__object", "__checked")
 
 
 def payload_quality_report(envelopes: DataFrame) -> DataFrame:
@@ -170,22 +172,26 @@ def camera_of(text: F.Column) -> F.Column:
     """Camera of a traffic payload text: ``camera_id`` when that key holds a text, otherwise
     the smallest key (code-point order) whose value is a text equal to the key itself,
     ignoring the fixed payload keys."""
-    as_map = F.from_json(text, "map<string,variant>")
-    self_keyed = F.map_filter(
-        as_map, lambda k, v: _is_text(v) & (_text_of(v) == k) & ~k.isin(NON_CAMERA_KEYS))
-    named = F.when(_is_text(as_map["camera_id"]), _text_of(as_map["camera_id"]))
-    return F.coalesce(named, F.array_min(F.map_keys(self_keyed)))
+    def camera(as_map: F.Column) -> F.Column:
+        self_keyed = F.map_filter(
+            as_map, lambda k, v: _is_text(v) & (_text_of(v) == k) & ~k.isin(NON_CAMERA_KEYS))
+        named = F.when(_is_text(as_map["camera_id"]), _text_of(as_map["camera_id"]))
+        return F.coalesce(named, F.array_min(F.map_keys(self_keyed)))
+
+    return F.transform(F.array(F.from_json(text, "map<string,variant>")), camera)[0]
+
+
+def parse_traffic(envelopes: DataFrame, keep: list | None = None, fields: list[str] | None = None) -> DataFrame:
+    """Traffic messages as feed rows, with the camera also where the producer keyed it by its value."""
+    text = F.col("value").cast("string")
+    camera = F.when(is_json_object(text), camera_of(text)).alias("__camera")
+    rows = parse_feed(envelopes, feeds.TRAFFIC, fields, keep=[*(keep or []), camera])
+    return rows.withColumn("camera_id", F.col("__camera")).drop("__camera")
 
 
 def recover_camera_id(envelopes: DataFrame) -> DataFrame:
     """The camera of each traffic message, also where the producer keyed it by its value."""
-    text = F.col("value").cast("string")
-    camera = camera_of(text)
-    obj = is_json_object(text)
-    traffic = envelopes.where(F.col("topic") == feeds.TRAFFIC.topic)
-    payload_id = parse_payload(text, feeds.TRAFFIC.subset(["id"]))["id"]
-    return traffic.select("partition", "offset", F.when(obj, payload_id).alias("id"),
-                          F.when(obj, camera).alias("camera_id"))
+    return parse_traffic(envelopes, ["partition", "offset"], ["id"])
 
 
 def backfill_camera_ids(sightings: DataFrame, envelopes: DataFrame) -> DataFrame:

@@ -194,3 +194,8 @@ def vehicle_history(spark: SparkSession, root: str) -> DataFrame:
 def journey_report(spark: SparkSession, root: str) -> DataFrame:
     """One report per trip across all five feeds."""
     return tracks.journey_report(*_feeds(spark, root))
+
+
+def incident_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicle speeds within 5 km and 15 minutes of each active incident, before and after its report."""
+    return incidents.incident_impact(read_feed(spark, root, feeds.EMERGENCY), read_feed(spark, root, feeds.VEHICLE))

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadlake import feeds
 from roadlake.feeds import Feed
-from roadlake.functions.codec import parse_feed
 from roadlake.operators import curation, forecast, joins, messages, publishing
 from roadlake.session import new_run_dir, work_root
-from roadlake.sources.lake import SnapshotTable
-from roadlake.sources.tables import read_envelopes, read_feed
+from roadlake.sources.lake import DatedTable, SnapshotTable
+from roadlake.sources.tables import read_envelopes, read_feed, read_table
 from roadlake.sources.transport import ParquetTransport
 
 
@@ -57,32 +59,41 @@ def curate_emergency(spark: SparkSession, root: str) -> DataFrame:
     return _curate(spark, root, feeds.EMERGENCY)
 
 
-def curated_batch(envelopes: DataFrame, feed: Feed) -> DataFrame:
-    """Newly arrived messages of a feed, curated; ties on time go to the later offset."""
-    parsed = parse_feed(envelopes, feed, keep=["offset"])
-    return curation.curate(parsed, feed, tiebreak=["offset"])
-
-
-def merge_into(table: SnapshotTable, batch: DataFrame) -> DataFrame:
-    """Upsert ``batch`` into the curated snapshot table by id and publish a new version."""
-    version = table.current_version()
-    current = table.read()
-    batch = batch.persist()  # its ids and its rows are both needed; parse the messages once
-    try:
-        merged = curation.merge_by_id(current.select(*batch.columns), batch)
-        table.publish(merged, version + 1, partition_by=["date"])
-    finally:
-        batch.unpersist()
-    return table.read().select(*batch.columns)
+def curated_table(spark: SparkSession, place: str, feed: Feed) -> DatedTable:
+    """The lasting curated table of a feed below ``place``."""
+    types = {f.name: f.dataType for f in feed.schema.fields} | {"lat": T.DoubleType(), "lon": T.DoubleType(), "date": T.DateType()}
+    schema = T.StructType([T.StructField(c, types[c]) for c in curation.curated_columns(feed)])
+    return DatedTable(spark, f"{place.rstrip('/')}/{feed.name}", schema)
 
 
 def merge_into_curated(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the vehicle messages on the topic into the curated vehicle table by id."""
-    table = SnapshotTable(spark, new_run_dir(spark, "curated_vehicle"))
-    target = curation.curate(read_feed(spark, root, feeds.VEHICLE), feeds.VEHICLE)
-    table.publish(target, 0, partition_by=["date"])
-    batch = curated_batch(read_envelopes(spark, root), feeds.VEHICLE)
-    return merge_into(table, batch)
+    table = curated_table(spark, new_run_dir(spark, "curated_vehicle"), feeds.VEHICLE)
+    table.merge(curation.curate(read_feed(spark, root, feeds.VEHICLE), feeds.VEHICLE))
+    table.merge(curation.curate_messages(read_envelopes(spark, root), feeds.VEHICLE))
+    return table.read()
+
+
+def curated_lake(spark: SparkSession, place: str) -> DataFrame:
+    """All rows of the curated tables below ``place``, each with its feed's topic; NULL where a feed lacks a column."""
+    parts = [curated_table(spark, place, feed).read().withColumn("topic", F.lit(feed.topic)) for feed in feeds.FEEDS]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    first = ["topic", "id", "device_id", "timestamp", "date", "lat", "lon"]
+    return rows.select(*first, *dict.fromkeys(c for feed in feeds.FEEDS for c in curation.curated_columns(feed) if c not in first))
+
+
+def maintain_curated_lake(spark: SparkSession, root: str, place: str | None = None) -> DataFrame:
+    """Load the landed tables into the curated ones below ``place``, then merge what the topics hold and what arrives.
+
+    The tables last, so later runs only merge new messages (``curated_table`` and its ``merge``).
+    """
+    place = place or new_run_dir(spark, "curated_lake")
+    for feed in feeds.FEEDS:
+        table = curated_table(spark, place, feed)
+        table.merge(curation.curate_landed(read_feed(spark, root, feed), feed))
+        for messages_table in (feeds.ENVELOPES, feeds.ARRIVALS):
+            table.merge(curation.curate_messages(read_table(spark, root, messages_table), feed))
+    return curated_lake(spark, place)
 
 
 def backfill_camera_ids(spark: SparkSession, root: str) -> DataFrame:

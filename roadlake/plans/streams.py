@@ -18,7 +18,7 @@ from roadlake import feeds
 from roadlake.feeds import ARRIVALS, ENVELOPES, Feed
 from roadlake.operators.messages import quarantine
 from roadlake.session import new_run_dir
-from roadlake.sources.lake import LakeLayout, SnapshotTable, path_exists
+from roadlake.sources.lake import KeyedTable, LakeLayout, SnapshotTable, path_exists
 from roadlake.sources.transport import KafkaTransport, ParquetTransport
 from roadlake.streaming import ingest, live
 from roadlake.streaming.runner import (run_to_end, start_parquet_sink, state_partitions,
@@ -129,18 +129,13 @@ def quarantine_bad_messages(spark: SparkSession, root: str | None, run: Live | N
 
 
 def _snapshot_run(spark: SparkSession, job: str, root: str | None, run: Live | None, topics: list[str] | None,
-                  analyse: Callable[[DataFrame], DataFrame], mode: str, merge=None) -> DataFrame:
+                  analyse: Callable[[DataFrame], DataFrame], mode: str) -> DataFrame:
     """Run an aggregating stream whose sink replaces a snapshot table on every micro-batch."""
     run = _setting(spark, job, root, run)
     table = SnapshotTable(spark, f"{run.work_dir}/table")
     df = analyse(run.transport.read_stream(spark, topics))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        current = table.read(batch.schema)
-        table.publish(batch if merge is None or current is None else merge(current, batch),
-                      batch_id)
-
-    writer = (df.writeStream.outputMode(mode).foreachBatch(publish)
+    writer = (df.writeStream.outputMode(mode).foreachBatch(table.publish)
               .option("checkpointLocation", f"{run.work_dir}/checkpoint").queryName(job))
     with state_partitions(spark):
         query = with_trigger(writer, run.processing_time is None, run.processing_time).start()
@@ -151,17 +146,38 @@ def _snapshot_run(spark: SparkSession, job: str, root: str | None, run: Live | N
     return result if result is not None else spark.createDataFrame([], df.schema)
 
 
-def _latest_per_device(current: DataFrame, updates: DataFrame) -> DataFrame:
-    both = current.unionByName(updates)
-    best = both.groupBy("device_id").agg(
-        F.max(F.struct("timestamp", "id", "lat", "lon", "speed")).alias("r"))
-    return best.select("device_id", "r.timestamp", "r.id", "r.lat", "r.lon", "r.speed")
+def _keyed_run(spark: SparkSession, job: str, run: Live, topics: list[str] | None,
+               analyse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Keep a table with one row per device up to date; each micro-batch writes only those that change."""
+    table = KeyedTable(spark, f"{run.work_dir}/table", "device_id")
+    df = analyse(run.transport.read_stream(spark, topics))
+    writer = (df.writeStream.outputMode("update").foreachBatch(table.update)
+              .option("checkpointLocation", f"{run.work_dir}/checkpoint").queryName(job))
+    with state_partitions(spark):
+        query = with_trigger(writer, run.processing_time is None, run.processing_time).start()
+    if run.processing_time is None:
+        run_to_end(query)
+    return table.read(df.schema)
 
 
 def streaming_latest_position(spark: SparkSession, root: str | None, run: Live | None = None) -> DataFrame:
     """Live table of each vehicle's last known position, upserted per micro-batch."""
-    return _snapshot_run(spark, "streaming_latest_position", root, run, [feeds.VEHICLE.topic],
-                         live.latest_position_updates, "update", merge=_latest_per_device)
+    job = "streaming_latest_position"
+    return _keyed_run(spark, job, _setting(spark, job, root, run), [feeds.VEHICLE.topic], live.latest_position_updates)
+
+
+def live_vehicle_board(spark: SparkSession, root: str | None, run: Live | None = None) -> DataFrame:
+    """Live board of all vehicles: where each is, how fast, at which camera, in what weather, with which incident.
+
+    Without a ``Live``, the job takes the retained messages of ``root``, stops, and resumes when its
+    ``arriving_messages`` have joined them.
+    """
+    job = "live_vehicle_board"
+    if run is None:
+        first = _setting(spark, job, root, None)
+        _keyed_run(spark, job, first, None, live.vehicle_board)
+        run = Live(ParquetTransport(root, glob=f"{{{ENVELOPES},{ARRIVALS}}}.parquet"), first.work_dir)
+    return _keyed_run(spark, job, run, None, live.vehicle_board)
 
 
 def streaming_delivery_audit(spark: SparkSession, root: str | None, run: Live | None = None) -> DataFrame:

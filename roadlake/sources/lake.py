@@ -10,8 +10,12 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 @dataclass(frozen=True)
@@ -143,6 +147,108 @@ class SnapshotTable:
         return self.version_path(version) or target
 
 
+class DatedTable:
+    """A Parquet table with one row for each ``id``, kept by ``date``; a merge rewrites only dates that change.
+
+    Every version is a short list of dates and the folder that holds each. Writes go to new folders,
+    and the list is replaced once they are complete, so a reader sees the table before or after a
+    merge. One job at a time may merge. Superseded folders stay for readers of earlier versions.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self.versions = SnapshotTable(spark, f"{self.path}/versions")
+
+    def folders(self) -> dict[date, str]:
+        """The folder of each date's rows."""
+        listed = self.versions.read("date date, folder string")
+        return {} if listed is None else dict(listed.collect())
+
+    def read(self, dates: list[date] | None = None) -> DataFrame:
+        """The current rows, of all dates or of some."""
+        folders = [f"{self.path}/rows/{folder}" for day, folder in self.folders().items() if dates is None or day in dates]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        # Spark takes the folders of single writes for a partition column of their own.
+        rows = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/rows").parquet(*folders)
+        return rows.select(*self.schema.names)
+
+    def _replace(self, rows: DataFrame, dates: list[date] | None = None) -> None:
+        """Put ``rows`` in the place of those of ``dates``, or of the whole table."""
+        write = f"write={uuid.uuid4().hex}"
+        rows.hint("rebalance", "date").write.partitionBy("date").parquet(f"{self.path}/rows/{write}")
+        root = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/rows/{write}")
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        names = [status.getPath().getName() for status in fs.listStatus(root) if status.isDirectory()]
+        folders = {} if dates is None else {day: f for day, f in self.folders().items() if day not in dates}
+        folders |= {date.fromisoformat(name.removeprefix("date=")): f"{write}/{name}" for name in names}
+        listed = self.spark.createDataFrame(sorted(folders.items()), "date date, folder string").coalesce(1)
+        current = self.versions.current_version()
+        self.versions.publish(listed, 0 if current is None else current + 1)
+
+    def merge(self, batch: DataFrame) -> list[date]:
+        """Upsert rows with distinct ids and return the dates that changed.
+
+        Rows equal to those in the table change nothing, so a repeated merge writes nothing. Finding
+        the dates of known ids reads only the table's ids.
+        """
+        batch = batch.select(*self.schema.names).persist()
+        try:
+            if self.versions.current_version() is None:
+                self._replace(batch)
+                return sorted(self.folders())
+            ids = batch.select("id")
+            known = self.read().select("id", "date").join(ids, "id", "left_semi").select("date")
+            dates = [r["date"] for r in known.distinct().collect()]
+            old = self.read(dates).join(ids, "id", "left_semi").select("id", F.col("date").alias("old_date"),
+                                                                       F.struct(*self.schema.names).alias("old"))
+            changes = (batch.join(old, "id", "left").where(~F.struct(*self.schema.names).eqNullSafe(F.col("old")))
+                       .select(*self.schema.names, "old_date").persist())
+            try:
+                touched = [r[0] for r in changes.select(F.explode(F.array("date", "old_date")).alias("date"))
+                           .where("date IS NOT NULL").distinct().collect()]
+                if touched:
+                    kept = self.read(touched).join(changes.select("id"), "id", "left_anti").select(*self.schema.names)
+                    self._replace(kept.union(changes.drop("old_date")), touched)
+                return sorted(touched)
+            finally:
+                changes.unpersist()
+        finally:
+            batch.unpersist()
+
+
+class KeyedTable:
+    """A table with one row for each key, written as the rows that change in each step of a stream.
+
+    After every ``full_every`` steps it is written whole, and later reads start there. So a step costs
+    as much as its changes, however long the stream has run. Writing a step again changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, full_every: int = 100):
+        self.path, self.key, self.full_every = path.rstrip("/"), key, full_every
+        self.spark, self.whole = spark, SnapshotTable(spark, f"{self.path}/whole")
+
+    def _changes(self, period: int) -> SnapshotTable:
+        return SnapshotTable(self.spark, f"{self.path}/changes/{period}")
+
+    def read(self, schema: T.StructType) -> DataFrame:
+        """The latest row of each key."""
+        period = self.whole.current_version() or 0
+        stepped = T.StructType([*schema.fields, T.StructField("step", T.LongType())])
+        parts = [rows for rows in (self.whole.read(stepped), self._changes(period).read_all(stepped)) if rows is not None]
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        latest = reduce(DataFrame.union, parts).groupBy(self.key).agg(F.max_by(F.struct(*schema.names), "step").alias("row"))
+        return latest.select("row.*")
+
+    def update(self, changes: DataFrame, step: int) -> None:
+        """Write the rows that ``step`` adds or replaces; steps count up from 0."""
+        period = step // self.full_every
+        if period and self.whole.version_path(period) is None:
+            self.whole.publish(self.read(changes.schema).withColumn("step", F.lit(-1).cast("long")), period)
+        self._changes(period).publish(changes.withColumn("step", F.lit(step).cast("long")), step)
+
+
 def compact(table: SnapshotTable, target_file_bytes: int = 128 * 1024 * 1024,
             partition_by: list[str] | None = None) -> int:
     """Rewrite the current version of ``table`` into files near ``target_file_bytes``.

@@ -11,15 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadlake import feeds
 from roadlake.feeds import WATERMARK_DELAY, Feed
 from roadlake.functions import geo
-from roadlake.functions.codec import parse_feed
+from roadlake.functions.codec import is_json_object, parse_feed, parse_rows
 from roadlake.functions.location import with_lat_lon
 from roadlake.functions.timeutil import MICROS_PER_MINUTE, utc_date
 from roadlake.operators import incidents, joins, tracks, windows
-from roadlake.operators.messages import camera_of
+from roadlake.operators.messages import camera_of, parse_traffic
 from roadlake.sources.lake import SnapshotTable
 from roadlake.streaming import stateful
 
@@ -31,12 +32,9 @@ def parsed_messages(envelopes: DataFrame, feed: Feed, dedupe: bool = True,
     Messages without an id are never merged with each other (they carry no identity).
     ``recover_camera`` fills traffic ``camera_id`` from a camera keyed by its own value.
     """
-    text = F.col("value").cast("string")
     keep = ["partition", "offset"]
     recover_camera = recover_camera and feed is feeds.TRAFFIC
-    if recover_camera:
-        keep.append(camera_of(text).alias("__camera"))
-    rows = parse_feed(envelopes, feed, keep=keep)
+    rows = parse_traffic(envelopes, keep) if recover_camera else parse_feed(envelopes, feed, keep=keep)
     if dedupe:  # rows without a time would stay in state for ever
         rows = rows.where(F.col("timestamp").isNotNull())
     rows = rows.withWatermark("timestamp", watermark)
@@ -45,8 +43,6 @@ def parsed_messages(envelopes: DataFrame, feed: Feed, dedupe: bool = True,
                                                  F.lit(":"), F.col("offset").cast("string")))
         rows = rows.withColumn("__ident", ident).dropDuplicatesWithinWatermark(["__ident"])
         rows = rows.drop("__ident")
-    if recover_camera:
-        rows = rows.withColumn("camera_id", F.col("__camera")).drop("__camera")
     return rows.drop("partition", "offset")
 
 
@@ -54,6 +50,30 @@ def with_ticks(df: DataFrame) -> DataFrame:
     return df.where(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull())
 
 
+def vehicle_board(envelopes: DataFrame) -> DataFrame:
+    """One row per device from its latest message of each topic; emit in update mode.
+
+    One aggregation holds the latest message of every topic for each device, so state grows with the
+    number of devices only and late messages count. A message is parsed once against the fields
+    that the board needs of any topic.
+    """
+    wanted = {feeds.VEHICLE: ["location", "speed"], feeds.GPS: ["vehicleType"], feeds.TRAFFIC: ["camera_id"],
+              feeds.WEATHER: ["weatherCondition", "airQualityIndex"], feeds.EMERGENCY: ["type", "status"]}
+    fields = {f.name: f for feed, names in wanted.items() for f in feed.subset(["id", "device_id", "timestamp", *names]).fields}
+    text, traffic = F.col("value").cast("string"), F.col("topic") == feeds.TRAFFIC.topic
+    camera = F.when(traffic & is_json_object(text), camera_of(text)).alias("camera")
+    rows = parse_rows(envelopes.where(F.col("topic").isin(list(feeds.BY_TOPIC))), T.StructType(list(fields.values())),
+                      keep=["topic", "partition", "offset", camera]).withColumn("camera_id", F.col("camera"))
+    latest = with_ticks(rows).groupBy("device_id").agg(
+        F.max("timestamp").alias("last_seen"),
+        *[F.max(F.when(F.col("topic") == feed.topic, F.struct("timestamp", "id", "offset", "partition", *names))).alias(feed.name)
+          for feed, names in wanted.items()])
+    incident = F.when(incidents.is_active_incident("emergency.status", "emergency.type"), F.col("emergency.type"))
+    return with_lat_lon(latest, "vehicle.location").select(
+        "device_id", "last_seen", "lat", "lon", "vehicle.speed", "gps.vehicleType", "traffic.camera_id",
+        "weather.weatherCondition", "weather.airQualityIndex", incident.alias("incident_type"))
+
+
 def latest_position_updates(envelopes: DataFrame) -> DataFrame:
     """Per device, the latest reading so far; emit in update mode."""
     v = parsed_messages(envelopes, feeds.VEHICLE, dedupe=False)

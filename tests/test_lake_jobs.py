@@ -49,16 +49,6 @@ def test_curated_table_prunes_dates(spark, data_root):
     assert "PartitionFilters: [isnotnull(date" in plan
 
 
-def test_merge_twice_is_a_no_op(spark, data_root):
-    root = f"{data_root}/odd"
-    table = SnapshotTable(spark, new_run_dir(spark, "merge-test"))
-    table.publish(curation.curate(read_feed(spark, root, feeds.VEHICLE), feeds.VEHICLE), 0,
-                  partition_by=["date"])
-    batch = lake.curated_batch(lake.read_envelopes(spark, root), feeds.VEHICLE)
-    first = _multiset(lake.merge_into(table, batch))
-    assert _multiset(lake.merge_into(table, batch)) == first
-
-
 def test_compaction_keeps_every_row(spark, data_root):
     rows = read_feed(spark, f"{data_root}/odd", feeds.VEHICLE)
     table = SnapshotTable(spark, new_run_dir(spark, "compact-test"))
