@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,14 +86,19 @@ def curated_lake(spark: SparkSession, place: str) -> DataFrame:
 def maintain_curated_lake(spark: SparkSession, root: str, place: str | None = None) -> DataFrame:
     """Load the landed tables into the curated ones below ``place``, then merge what the topics hold and what arrives.
 
-    The tables last, so later runs only merge new messages (``curated_table`` and its ``merge``).
+    The tables last, so later runs only merge new messages (``curated_table`` and its ``merge``). The
+    feeds don't depend on each other, so their merges share the cluster.
     """
     place = place or new_run_dir(spark, "curated_lake")
-    for feed in feeds.FEEDS:
+
+    def maintain(feed: Feed) -> None:
         table = curated_table(spark, place, feed)
         table.merge(curation.curate_landed(read_feed(spark, root, feed), feed))
         for messages_table in (feeds.ENVELOPES, feeds.ARRIVALS):
             table.merge(curation.curate_messages(read_table(spark, root, messages_table), feed))
+
+    with ThreadPoolExecutor(len(feeds.FEEDS)) as pool:
+        list(pool.map(maintain, feeds.FEEDS))
     return curated_lake(spark, place)
 
 

@@ -180,6 +180,22 @@ def live_vehicle_board(spark: SparkSession, root: str | None, run: Live | None =
     return _keyed_run(spark, job, run, None, live.vehicle_board)
 
 
+def streaming_incident_warnings(spark: SparkSession, root: str | None, run: Live | None = None) -> DataFrame:
+    """Warn each vehicle once when another has reported an active incident shortly ahead of it."""
+    job = "streaming_incident_warnings"
+    run = _setting(spark, job, root, run)
+    table = SnapshotTable(spark, f"{run.work_dir}/table")
+    df = live.incident_warnings(run.transport.read_stream(spark, [feeds.VEHICLE.topic, feeds.EMERGENCY.topic]))
+    writer = (df.writeStream.foreachBatch(live.WarnOnce(table)).queryName(job)
+              .option("checkpointLocation", f"{run.work_dir}/checkpoint"))
+    with state_partitions(spark):
+        query = with_trigger(writer, run.processing_time is None, run.processing_time).start()
+    if run.processing_time is None:
+        run_to_end(query)
+    written = table.read_all(df.schema)
+    return (spark.createDataFrame([], df.schema) if written is None else written).drop("date")
+
+
 def streaming_delivery_audit(spark: SparkSession, root: str | None, run: Live | None = None) -> DataFrame:
     """Running delivered-message counts per topic partition (complete mode); each
     micro-batch's own count is reported as the query metric ``delivered``."""

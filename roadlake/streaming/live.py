@@ -74,6 +74,60 @@ def vehicle_board(envelopes: DataFrame) -> DataFrame:
         "weather.weatherCondition", "weather.airQualityIndex", incident.alias("incident_type"))
 
 
+def incident_warnings(envelopes: DataFrame, ahead: float = 0.1, minutes: int = 30, route: geo.Route = geo.CORRIDOR) -> DataFrame:
+    """Vehicles that come up to another's active incident: a row for each message on the road shortly before it.
+
+    A message counts if it is from the ``minutes`` after the incident and at most the part ``ahead`` of
+    the route behind it. Both streams meet by road section and time slot, which spreads a busy road; the
+    time range lets Spark forget incidents and messages once the watermark has passed it. Pass the
+    result to ``WarnOnce``.
+    """
+    slot = minutes * MICROS_PER_MINUTE // 3
+
+    def on_route(feed: Feed, fields: list[str]) -> DataFrame:
+        rows = with_lat_lon(with_ticks(parse_feed(envelopes, feed, ["device_id", "timestamp", "location", *fields])))
+        return rows.where(F.col("lat").isNotNull()).withWatermark("timestamp", WATERMARK_DELAY).withColumn(
+            "progress", geo.progress(F.col("lat"), F.col("lon"), route))
+
+    place, time = F.col("progress") / ahead, F.unix_micros("timestamp") / slot
+    reports = on_route(feeds.EMERGENCY, ["id", "type", "status"]).where(incidents.is_active_incident() & F.col("id").isNotNull())
+    reports = reports.select(
+        F.col("id").alias("incident_id"), "type", F.col("device_id").alias("reporter"), F.col("timestamp").alias("reported_at"),
+        F.col("progress").alias("place"), F.explode(F.sequence(F.floor(place - 1.000001), F.floor(place))).alias("section"), time.alias("time"))
+    reports = reports.withColumn("slot", F.explode(F.sequence(F.floor("time"), F.floor(F.col("time") + 3)))).drop("time")
+    vehicles = on_route(feeds.VEHICLE, []).select(
+        "device_id", F.col("timestamp").alias("warned_at"), "progress", F.floor(place).alias("section"), F.floor(time).alias("slot"))
+    behind = F.col("place") - F.col("progress")
+    met = vehicles.join(reports, ["section", "slot"]).where(
+        (F.col("warned_at") >= F.col("reported_at")) & (F.col("warned_at") <= F.col("reported_at") + F.expr(f"INTERVAL {minutes} MINUTES"))
+        & (F.col("device_id") != F.col("reporter")) & (behind > 0) & (behind <= ahead))
+    return met.select("incident_id", "type", "device_id", "warned_at", utc_date("reported_at").alias("date"))
+
+
+class WarnOnce:
+    """Micro-batches of warnings appended to a table, one for each incident, type and vehicle.
+
+    Earlier warnings about an incident have its date, so only those dates are read. A replayed batch
+    finds its version complete and adds nothing.
+    """
+
+    KEY = ["incident_id", "type", "device_id"]
+
+    def __init__(self, table: SnapshotTable):
+        self.table = table
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        new = batch.groupBy(*self.KEY).agg(F.min(F.struct("warned_at", "date")).alias("first")).select(*self.KEY, "first.*").persist()
+        try:
+            written = self.table.read_all(new.schema)
+            if written is not None:
+                dates = [r["date"] for r in new.select("date").distinct().collect()]
+                new = new.join(written.where(F.col("date").isin(dates)), self.KEY, "left_anti")
+            self.table.publish(new, batch_id, partition_by=["date"])
+        finally:
+            new.unpersist()
+
+
 def latest_position_updates(envelopes: DataFrame) -> DataFrame:
     """Per device, the latest reading so far; emit in update mode."""
     v = parsed_messages(envelopes, feeds.VEHICLE, dedupe=False)
