@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?>[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""",
                     re.S)
+COMMENT = re.compile(r"(?s)<!--.*()()()()()()")
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 # Elements whose content isn't markup, up to their end tag.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg", "xmp", "noembed", "math"}
@@ -64,6 +65,9 @@ LABELLED_PAGES = """
 <html><body>⟦<h1>Notes on a clock</h1><p>The clock in the hall was built by two brothers who never agreed on its chime.</p><p>It has struck thirteen at noon ever since, and the town has grown used to it.</p>⟧<footer><p>Last changed in spring.</p></footer></body></html>
 """.strip().split("\n")
 
+# The most that a block of a box or menu counts against the text around it.
+LEFT_OUT = -0.1
+
 
 @dataclass
 class Weights:
@@ -118,8 +122,9 @@ def n_left_open(name: str, open_parts: list[tuple], depth: Counter) -> int:
 def tokens(page: str) -> Iterator[tuple[str, str, list[tuple[str, list[str]]]]]:
     """Markup and text of a page in order: kind (open, close, text), name or text, purposes."""
     at, end = 0, len(page)
+    last_tag = page.rfind(">")  # beyond it nothing is markup but an open comment
     while at < end:
-        found = MARKUP.search(page, at)
+        found = MARKUP.search(page, at) if at <= last_tag else COMMENT.search(page, at)
         if found is None:
             yield "text", page[at:], []
             return
@@ -186,8 +191,9 @@ def extract(page: str | None, weights: Weights) -> str:
             if text := " ".join(html.unescape("".join(held)).split()):
                 _, weight, within = open_parts[-1] if open_parts else ("", start, False)
                 blocks.append(text)
-                # Boxes within the main text are left out below; they don't part what stands around them.
-                scores.append(tag_score + (0.0 if within and weight <= 0 else weight * (text.count(" ") + 1)))
+                # Boxes and menus are left out below; however long, they hardly part what stands around them.
+                words = weight * (text.count(" ") + 1)
+                scores.append(tag_score + (words if weight > 0 else 0.0 if within else max(words, LEFT_OUT)))
                 keep.append(weight > 0)
                 tag_score = 0.0
             held.clear()
@@ -205,11 +211,13 @@ def extract(page: str | None, weights: Weights) -> str:
             continue
         if kind == "open":
             _, outer, within = open_parts[-1] if open_parts else ("", start, False)
+            if value == "header" and any(depth[part] for part in ("article", "main")):
+                purposes = [p for p in purposes if p[0] != "name"]  # the headline of its article
             rated = rate(value, purposes, weights) if purposes else None
             inner = outer if rated is None else rated
             if outer < 0 and value not in ("article", "main"):
                 inner = min(inner, outer)  # within menus, notices and the like nothing counts
-            if inner > 0 or not within:
+            if inner > 0:
                 tag_score += weights.tag.get(value, -0.5)
             open_parts.append((value, inner, within or inner > 0 and rated is not None and value not in ("html", "body")))
             depth[value] += 1

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import tempfile
+import time
 
 import numpy as np
 import pytest
@@ -125,3 +126,30 @@ def test_embeddings_equal_all_pairs(spark):
         low = np.where(linked, low, len(x)).min(1)
     assert np.mean([found[i]["component_id"] == low[i] for i in range(len(x))]) > 0.98
     assert all((found[2000 + i]["n_links"], found[2000 + i]["kept"]) == (0, True) for i in range(len(odd)))
+
+
+# Layouts made up for the test: a long box or menu stands in or between the parts of an article.
+SENTENCE = "The boats lay still in the morning and nobody had yet opened the market hall by the quay."
+NEWSLETTER = "<div class='newsletter'><p>" + "Subscribe to our newsletter for weekly stories and offers now. " * 4 + "</p></div>"
+ADVERT = "<div class='ad'><p>" + "Buy two lamps and get the third one free this week only. " * 4 + "</p></div>"
+
+
+@pytest.mark.parametrize("page, expected", [
+    (f"<body><div id='app'><h1>Two words</h1><p>{SENTENCE}</p>{NEWSLETTER}<p>{SENTENCE} Two.</p><p>{SENTENCE} Three.</p></div></body>",
+     ["Two words", SENTENCE, SENTENCE + " Two.", SENTENCE + " Three."]),
+    (f"<body><nav><a>Home</a></nav><h1>Two words</h1><p>{SENTENCE}</p>{ADVERT}<p>Short end here.</p><footer>All rights reserved</footer></body>",
+     ["Two words", SENTENCE, "Short end here."]),
+    (f"<body><article><h1>First</h1><p>{SENTENCE}</p></article><nav><ul><li><a>Home</a></li><li><a>World</a></li></ul></nav>"
+     f"<article><h1>Second</h1><p>{SENTENCE}</p></article></body>", ["First", SENTENCE, "Second", SENTENCE]),
+    (f"<body><header><a>Harbour News</a></header><article><header><h1>Big news</h1></header><p>{SENTENCE}</p></article></body>",
+     ["Big news", SENTENCE]),
+])
+def test_articles_stay_whole_around_boxes_and_menus(page, expected):
+    assert html_text.extract(page, html_text.learn()).split("\n") == expected
+
+
+@pytest.mark.parametrize("page", ["<a " * 40_000, "<a " * 40_000 + ">", "<a '" * 40_000, "<!-- " * 40_000, "< " * 40_000])
+def test_broken_markup_takes_no_longer_than_its_length(page):
+    start = time.perf_counter()
+    html_text.extract(page, html_text.learn())
+    assert time.perf_counter() - start < 5
