@@ -7,6 +7,8 @@ rule with the highest priority. All of it runs as DataFrame operations.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -123,6 +125,8 @@ OTHER = [
 GATE = ("(?i)licen[sc]e| under |public domain|rights reserved|subject to|terms |confidential|gpl|hereby grant|redistribution and use"
         "|this software|altered source|your freedom|verbatim copies|neighbou?ring rights|openssl project|what the fuck")
 
+DETECTIONS = "array<struct<start:int,minus_end:int,rule:int,label:string,sure:double>>"
+
 
 def signature_rules() -> list[tuple[str, float, str, str, str]]:
     """All rules in order of priority: label, confidence, two keywords, pattern."""
@@ -144,6 +148,26 @@ def n_spaces(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
 
+def collected(items: Column, at: Column, kind: str, step: Callable[[Column, Column], Column], block: int = 128) -> Column:
+    """What ``step`` keeps of ``items`` while it walks them from place ``at``.
+
+    ``step`` takes the struct (at, kept) and an item. Each addition copies what is kept, so long arrays
+    are walked in blocks, whose results are joined.
+    """
+    def state(place: Column, kept: Column) -> Column:
+        return F.struct(place.alias("at"), kept.alias("kept"))
+
+    def walk(items: Column) -> Column:
+        def walk_block(acc: Column, i: Column) -> Column:
+            part = F.aggregate(F.slice(items, i * block + 1, block), state(acc["at"], F.array().cast(kind)), step)
+            return F.transform(F.array(part), lambda p: state(p["at"], F.concat(acc["kept"], p["kept"])))[0]
+
+        blocks = F.sequence(F.lit(0), F.floor((F.greatest(F.size(items), F.lit(1)) - 1) / block).cast("int"))
+        return F.when(items.isNotNull(), F.aggregate(blocks, state(at, F.array().cast(kind)), walk_block)["kept"])
+
+    return F.transform(F.array(items), walk)[0]
+
+
 def detections(words: Column) -> Column:
     """What the rules find in a text's words: where it starts and ends, by which rule."""
     rules = F.array(*[F.struct(F.lit(i).alias("rule"), F.lit(label).alias("label"), F.lit(sure).alias("sure"),
@@ -154,14 +178,15 @@ def detections(words: Column) -> Column:
     def places(rule: Column) -> Column:
         found = F.regexp_extract_all(words, rule["pattern"], F.lit(0))
         gaps = F.transform(F.split(words, rule["pattern"], -1), lambda x: F.length(x))
-        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<a:int,b:int>>").alias("spans"))
-        walked = F.aggregate(
-            F.arrays_zip(gaps.alias("gap"), F.transform(found, lambda x: F.length(x)).alias("width")), start,
-            lambda acc, x: F.when(x["width"].isNull(), acc).otherwise(F.struct(
-                (acc["at"] + x["gap"] + x["width"]).alias("at"),
-                F.concat(acc["spans"], F.array(F.struct(
-                    (acc["at"] + x["gap"]).alias("a"), (acc["at"] + x["gap"] + x["width"]).alias("b")))).alias("spans"))))
-        return F.transform(walked["spans"], lambda s: F.struct(
+
+        def place(acc: Column, x: Column) -> Column:
+            start = acc["at"] + x["gap"]
+            return F.when(x["width"].isNull(), acc).otherwise(F.struct((start + x["width"]).alias("at"), F.concat(
+                acc["kept"], F.array(F.struct(start.alias("a"), (start + x["width"]).alias("b")))).alias("kept")))
+
+        spans = collected(F.arrays_zip(gaps.alias("gap"), F.transform(found, lambda x: F.length(x)).alias("width")),
+                          F.lit(0), "array<struct<a:int,b:int>>", place)
+        return F.transform(spans, lambda s: F.struct(
             s["a"].alias("start"), (-s["b"]).alias("minus_end"), rule["rule"].alias("rule"),
             rule["label"].alias("label"), rule["sure"].alias("sure")))
 
@@ -171,13 +196,11 @@ def detections(words: Column) -> Column:
 
 def widest(found: Column) -> Column:
     """Drop detections that lie within another; of equal ones the first rule's stays."""
-    kind = "array<struct<start:int,minus_end:int,rule:int,label:string,sure:double>>"
-    start = F.struct(F.lit(-1).alias("end"), F.array().cast(kind).alias("kept"))
-    return F.aggregate(
-        F.array_sort(found), start,
-        lambda acc, d: F.when(-d["minus_end"] <= acc["end"], acc).otherwise(
-            F.struct((-d["minus_end"]).alias("end"), F.concat(acc["kept"], F.array(d)).alias("kept"))),
-        lambda acc: acc["kept"])
+    def keep(acc: Column, d: Column) -> Column:
+        return F.when(-d["minus_end"] <= acc["at"], acc).otherwise(
+            F.struct((-d["minus_end"]).alias("at"), F.concat(acc["kept"], F.array(d)).alias("kept")))
+
+    return collected(F.array_sort(found), F.lit(-1), DETECTIONS, keep)
 
 
 def scan(docs: DataFrame) -> DataFrame:
@@ -207,7 +230,7 @@ def scan(docs: DataFrame) -> DataFrame:
         first.append(F.when(has, gaps[0] - 1))
         last.append(F.when(has, F.col("n_words") - F.element_at(gaps, -1) + 1 - len(phrase.split())))
         labels.append(F.when(has, F.lit(label)))
-    empty = F.array().cast("array<struct<start:int,minus_end:int,rule:int,label:string,sure:double>>")
+    empty = F.array().cast(DETECTIONS)
     found = words.withColumn("found", F.coalesce(widest(detections(F.col("lowered"))), empty))
     base = F.array_compact(F.array(*labels))
     sure = F.array_max(F.transform(F.col("found"), lambda d: d["sure"]))

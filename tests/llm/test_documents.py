@@ -241,3 +241,21 @@ def test_empty_tables(spark):
     assert decontamination.find_passages(one, nothing).first()["n_hit"] == 0
     assert toxicity.score(one, toxicity.fit(labels)).first()["score"] == 0.5
     assert quality.score(one, quality.fit(labels)).first()["score"] == 0.5
+
+
+def test_long_white_space_is_packed_with_the_ids_of_the_tokenizer(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = [" " * 1_000_000, "a\n" + "\n" * 1_000_000 + "b"]
+    plain = Tokenizer.from_file(path)
+    for text in texts:
+        assert packing.byte_tokenizer(path).encode(text) == plain.encode(text, add_special_tokens=False).ids
+    pieces = packing.pack(table(spark, texts), path).groupBy("doc_id").agg({"length": "sum"}).collect()
+    assert {r[0]: r[1] for r in pieces} == {i: len(plain.encode(t, add_special_tokens=False).ids) + 1 for i, t in enumerate(texts)}
+
+
+def test_half_a_megabyte_of_notices_is_scanned_whole(spark):
+    text = "Released under the MIT license and Apache license 2.0. " * 10_000
+    row = license_scan.scan(table(spark, [text])).first()
+    assert (row["n_base"], row["labels"], len(row["detections"])) == (20_000, "apache,apache-2.0,mit", 20_000)
+    ends = [d["end"] for d in row["detections"]]
+    assert ends == sorted(ends)
