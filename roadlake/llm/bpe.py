@@ -10,14 +10,14 @@ their neighbours; all tokens outside are final. Decoding joins bytes up the same
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from roadlake.llm.common import add_columns
 
 # How the vocabulary's texts are split into pieces, which are encoded separately.
 SPLIT = regex.compile(r"'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+")
@@ -26,21 +26,20 @@ BORDER = regex.compile(r"(?<=\S)\s")
 LEAF_CHARACTERS = 1 << 16  # texts up to this length are split into pieces at once
 LEAF_BYTES = 32            # pieces up to this length are merged at once
 LEAF_IDS = 1 << 18         # ids of up to this many bytes are decoded at once
-REMEMBERED = 1 << 19       # so many pieces are remembered before a worker starts afresh
+REMEMBERED = 1 << 18       # so many pieces are remembered before a worker starts afresh
 LONG = 1 << 10             # longer pieces aren't remembered, nor halves beyond a sixteenth of it
 
 
 class TreeEncoder:
-    """Encodes texts to ids and back, by the ranks of a byte-level BPE vocabulary."""
+    """Encodes texts to ids by the ranks of a byte-level BPE vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.token = {i: b for b, i in ranks.items()}
         self.packed = {b: i.to_bytes(4, "little") for b, i in ranks.items()}
         self.known: dict[str, bytes] = {}
-        self.known_half = lru_cache(1 << 17)(self.tree)
-        self.window = lru_cache(1 << 17)(self.merge)
-        self.fit = lru_cache(1 << 18)(lambda a, b: self.merge(a + b) == [a, b])
+        self.known_half = lru_cache(1 << 14)(self.tree)
+        self.window = lru_cache(1 << 14)(self.merge)
+        self.fit = lru_cache(1 << 16)(lambda a, b: self.merge(a + b) == [a, b])
 
     def merge(self, piece: bytes) -> list[bytes]:
         """Join the neighbours of lowest rank, the leftmost first, until none are in the vocabulary."""
@@ -104,53 +103,53 @@ class TreeEncoder:
                     self.known.pop(piece, None)
         return ids
 
-    def decode(self, ids: bytes) -> bytes:
-        """The bytes that packed ids stand for."""
-        if len(ids) > LEAF_IDS:
-            half = len(ids) // 8 * 4
-            return self.decode(ids[:half]) + self.decode(ids[half:])
-        return b"".join(map(self.token.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-
 
-@lru_cache(2)
-def encoder(ranks_file: str) -> TreeEncoder:
-    """The encoder of a rank file (base64 token and rank in each line), which a Python worker loads once."""
-    with open(ranks_file, "rb") as lines:
-        return TreeEncoder({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
+def decode_ids(ids: bytes, tokens: dict[int, bytes]) -> bytes:
+    """The bytes that packed ids stand for: those of both halves, joined."""
+    if len(ids) > LEAF_IDS:
+        half = len(ids) // 8 * 4
+        return decode_ids(ids[:half], tokens) + decode_ids(ids[half:], tokens)
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-def encode_text(text: Column, ranks_file: str) -> Column:
-    """Token ids of a text, packed as little-endian unsigned 32-bit numbers; a null text has none."""
-    @F.pandas_udf("binary")
-    def ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tree = encoder(ranks_file)
-        for batch in texts:
-            yield pd.Series([tree.encode(text or "") for text in batch], dtype=object)
+def read_ranks(ranks_file: str) -> dict[bytes, int]:
+    """The vocabulary of a rank file, which holds a token in base64 and its rank in each line."""
+    with open(ranks_file, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
-    return ids(text)
 
+@lru_cache(2)
+def encoder(ranks_file: str) -> TreeEncoder:
+    """The encoder of a vocabulary, which a Python worker loads once."""
+    return TreeEncoder(read_ranks(ranks_file))
 
-def decode_ids(ids: Column, ranks_file: str) -> Column:
-    """The bytes that packed token ids stand for; none for null. An id that isn't in the vocabulary fails."""
-    @F.pandas_udf("binary")
-    def data(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tree = encoder(ranks_file)
-        for batch in batches:
-            yield pd.Series([tree.decode(i or b"") for i in batch], dtype=object)
 
-    return data(ids)
+@lru_cache(2)
+def token_table(ranks_file: str) -> dict[int, bytes]:
+    """The bytes of each id."""
+    return {rank: token for token, rank in read_ranks(ranks_file).items()}
 
 
 def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
-    """Encode each document's whole ``text``: doc_id, n_tokens and ids (packed, see ``encode_text``).
+    """Encode each document's whole ``text``: doc_id, n_tokens and ids (little-endian unsigned 32-bit numbers).
 
     Special tokens' names are plain text. A null or empty text has no tokens. Every row gives one,
     repeated ones and those without a doc_id too; other columns aren't read.
     """
-    return (docs.select("doc_id", encode_text(F.col("text"), ranks_file).alias("ids"))
-            .select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids"))
+    def ids(rows: pa.RecordBatch) -> list[pa.Array]:
+        tree = encoder(ranks_file)
+        packed = [tree.encode(text.as_py() or "") for text in rows["text"]]
+        return [pa.array([len(i) // 4 for i in packed], pa.int64()), pa.array(packed, pa.binary())]
+
+    return add_columns(docs.select("doc_id", "text"), ids, "n_tokens long, ids binary", ["doc_id"])
 
 
 def decode(encoded: DataFrame, ranks_file: str) -> DataFrame:
-    """Add ``data``, the UTF-8 bytes of each document's text, to rows with packed ``ids``."""
-    return encoded.withColumn("data", decode_ids(F.col("ids"), ranks_file))
+    """Add ``data``, the bytes that packed ``ids`` stand for: a document's text in UTF-8.
+
+    Null ids have no bytes. An id that isn't in the vocabulary fails.
+    """
+    def data(rows: pa.RecordBatch) -> list[pa.Array]:
+        return [pa.array([decode_ids(ids.as_py() or b"", token_table(ranks_file)) for ids in rows["ids"]], pa.binary())]
+
+    return add_columns(encoded, data, "data binary", encoded.columns)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,25 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def add_columns(df: DataFrame, make: Callable[[pa.RecordBatch], list[pa.Array]], columns: str, keep: list[str],
+                at_once: int = 256) -> DataFrame:
+    """``keep`` and new ``columns``, which ``make`` finds from the rows of ``df``.
+
+    It sees few rows at a time, so long ones need little memory. Kept values don't pass through
+    Python and stay exact.
+    """
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), at_once):
+                part = batch.slice(at, at_once)
+                yield pa.RecordBatch.from_arrays([*(part[c] for c in keep), *make(part)], names=names)
+
+    kept = df.select(*keep).schema
+    schema = kept.fromDDL(columns)
+    names = [*keep, *schema.names]
+    return df.mapInArrow(rows, type(kept)([*kept.fields, *schema.fields]))
+
+
 def join_spread(rows: DataFrame, small: DataFrame, on: list[str], parts: int = 16) -> DataFrame:
     """Inner join with a table that has one row for each key, where many ``rows`` may share one.
 
