@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
+from roadlake.llm.bpe import TreeEncoder
 from roadlake.llm.common import stored
 
 # How byte-level BPE tokenizers split a text into words.
@@ -28,6 +30,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # The bytes that such a vocabulary shows as themselves; the others follow as characters from 256 on.
 SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
 
+LONG_SPACE = 50_000
+
 
 class ByteTokenizer:
     """Token ids of texts, from the file of a byte-level BPE tokenizer.
@@ -48,12 +52,22 @@ class ByteTokenizer:
         merged = [vocabulary["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
         if merged != sorted(merged):
             raise ValueError(f"{path} isn't a byte-level BPE vocabulary in the order of its merges")
-        ranks = {bytes(bytes_of[c] for c in w): i for w, i in vocabulary.items()}
-        self.fast = tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.ranks = {bytes(bytes_of[c] for c in w): i for w, i in vocabulary.items()}
+        self.fast = tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens={})
 
     def encode(self, text: str) -> list[int]:
         if any(t in text for t in self.special):
             return self.plain.encode(text, add_special_tokens=False).ids
+        return self.encode_plain(text)
+
+    def encode_plain(self, text: str) -> list[int]:
+        """The ids of a text in which names of special tokens mean nothing.
+
+        tiktoken's search fails on white space of about a million characters, so texts with long
+        runs of it go to an encoder that takes any length and finds the same ids.
+        """
+        if len(text) > LONG_SPACE and re.search(rf"\s{{{LONG_SPACE}}}", text):
+            return np.frombuffer(TreeEncoder(self.ranks).encode(text), "<u4").tolist()
         return self.fast.encode_ordinary(text)
 
 
