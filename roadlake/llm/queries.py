@@ -131,9 +131,5 @@ def align_tokenizers(spark: SparkSession, sf_dir: str, a_file: str | None = None
     files = a_file or byte_bpe(), b_file or tokenizer_file("piece_bpe_32k.model")
     aligned = stored(token_alignment.align(read_table(spark, sf_dir, "documents"), *files))
     counts = stored(token_alignment.count_links(aligned, *files))
-    groups = F.when(F.size("a_sizes") > 0, F.sha2(token_alignment.group_text(), 256))
-    n_groups = F.size("a_sizes").cast("long")
     return token_alignment.score_links(aligned, counts, *files).select(
-        "doc_id", F.size("a_ids").cast("long").alias("n_a"), F.size("b_ids").cast("long").alias("n_b"),
-        n_groups.alias("n_groups"), n_groups.alias("n_links"), "n_best", "count_sum",
-        F.coalesce(groups, F.lit("")).alias("groups_sha256"))
+        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")

@@ -8,162 +8,176 @@ only the links of other groups are shuffled as pairs.
 
 from __future__ import annotations
 
-import os
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
-from roadlake.llm.common import join_spread, stored
-from roadlake.llm.packing import SHOWN
-
-AT_ONCE = 64  # texts that a tokenizer holds at a time
-ALIGNED = "a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
+from roadlake.llm.common import add_columns, join_spread, stored
+from roadlake.llm.packing import ByteTokenizer, byte_tokenizer
 
 
 @dataclass(frozen=True)
 class Pair:
-    """A byte-level BPE tokenizer (a) and a piece tokenizer (b), with the bytes of their tokens."""
+    """A byte-level BPE tokenizer (a) and a piece tokenizer (b), with the bytes of b's tokens."""
 
-    a: Tokenizer
+    a: ByteTokenizer
     b: SentencePieceProcessor
-    a_bytes: list[bytes]
     b_bytes: list[bytes]
+    a_lengths: np.ndarray
+    b_lengths: np.ndarray
     twin: np.ndarray  # for each id of a, the id of b with the same bytes, or -1
 
-    def align(self, texts: list[str]) -> Iterator[tuple[np.ndarray, ...]]:
-        """Ids of a, ids of b, and how many tokens of each every group has; nothing if the bytes differ."""
-        spaced = [f" {text}" for text in texts]
-        for text, a, b in zip(spaced, self.a.encode_batch_fast(spaced, add_special_tokens=False),
-                              self.b.encode(texts, num_threads=1)):
-            a, data = a.ids, text.encode()
-            a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-            if len(text) == 1 or b"".join(a_parts) != data or b"".join(b_parts) != data:
-                yield (np.zeros(0, np.int32),) * 4
-                continue
-            a_ends, b_ends = (np.cumsum(np.fromiter(map(len, parts), np.int64)) for parts in (a_parts, b_parts))
-            shared = np.intersect1d(a_ends, b_ends)
-            sizes = [np.diff(np.searchsorted(ends, shared, "right"), prepend=0).astype(np.int32) for ends in (a_ends, b_ends)]
-            yield np.array(a, np.int32), np.array(b, np.int32), *sizes
+    @property
+    def packed(self) -> str:
+        """How ids of both are packed."""
+        return "<u2" if max(len(self.twin), len(self.b_bytes)) <= 1 << 16 else "<u4"
+
+    def align(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]], np.ndarray, np.ndarray]:
+        """The ids of a and b for each text, and for all their tokens in a row whether they end a group."""
+        a_ids, b_ids = [], []
+        for text, b in zip(texts, self.b.encode(texts, num_threads=1)):
+            data = f" {text}".encode()
+            whole = text and b"".join([self.b_bytes[i] for i in b]) == data
+            a = self.a.encode_plain(f" {text}") if whole else []
+            if whole and self.a.fast.decode_bytes(a) != data:
+                a, whole = [], False
+            a_ids.append(a)
+            b_ids.append(b if whole else [])
+        # Both sides of a text have the same bytes, so places can be counted through all texts.
+        a_ends, b_ends = (np.cumsum(lengths[np.fromiter(chain.from_iterable(ids), np.int64)])
+                          for lengths, ids in ((self.a_lengths, a_ids), (self.b_lengths, b_ids)))
+        return a_ids, b_ids, np.isin(a_ends, b_ends), np.isin(b_ends, a_ends)
 
 
 @lru_cache(1)
 def tokenizer_pair(a_file: str, b_file: str) -> Pair:
     """Both tokenizers, which a Python worker loads once."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    a, b = Tokenizer.from_file(a_file), SentencePieceProcessor(model_file=b_file)
-    a.encode_special_tokens = True
-    hidden = [i for i in range(256) if i not in SHOWN]
-    byte = {chr(i): i for i in SHOWN} | {chr(256 + i): x for i, x in enumerate(hidden)}
-    special = a.get_added_tokens_decoder()
-    a_bytes = [b"" if i in special else bytes(byte[c] for c in a.id_to_token(i)) for i in range(a.get_vocab_size())]
+    a, b = byte_tokenizer(a_file), SentencePieceProcessor(model_file=b_file)
     b_bytes = [bytes([int(b.id_to_piece(i)[3:5], 16)]) if b.is_byte(i) else b.id_to_piece(i).replace("▁", " ").encode()
                for i in range(b.get_piece_size())]
     # A character with a piece of its own is never written as a byte.
     known = {data: i for i, data in enumerate(b_bytes) if b.is_byte(i)}
     known |= {data: i for i, data in enumerate(b_bytes) if not (b.is_byte(i) or b.is_control(i) or b.is_unknown(i))}
-    return Pair(a, b, a_bytes, b_bytes, np.array([known.get(data, -1) if data else -1 for data in a_bytes]))
+    twin, a_lengths = (np.full(max(a.ranks.values()) + 1, x) for x in (-1, 0))
+    for data, i in a.ranks.items():
+        twin[i], a_lengths[i] = known.get(data, -1), len(data)
+    return Pair(a, b, b_bytes, a_lengths, np.array([len(data) for data in b_bytes]), twin)
+
+
+def group_text(a: list[int], b: list[int], a_ends: list[bool], b_ends: list[bool]) -> str:
+    """Groups as text, such as ``a1,a2|b1;a3|b2,b3``."""
+    a, b = ("".join([f"{i};" if end else f"{i}," for i, end in zip(ids, ends)]).split(";")[:-1]
+            for ids, ends in ((a, a_ends), (b, b_ends)))
+    return ";".join([f"{x}|{y}" for x, y in zip(a, b)])
 
 
 def align(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
-    """Tokenize each document's whole ``text`` twice and cut it into groups.
+    """Tokenize each document's whole ``text`` twice, cut it into groups and link the tokens that end each.
 
-    Both read the text after one space. Returns doc_id, a_ids, b_ids, a_sizes and b_sizes: how many
-    tokens each group has, in order. Without any are texts that are null or empty, and those whose
-    tokens don't give their bytes back. Names of special tokens are plain text. Every row gives one,
-    repeated ones and those without a doc_id too; other columns aren't read.
+    Both read the text after one space. Returns doc_id, n_a, n_b, n_groups, links (the ids of a and b for
+    each group in turn, packed; read them with ``read_links``) and groups_sha256 (of ``group_text``, to
+    compare alignments). No tokens, and an empty digest, have texts that are null or empty, and those
+    whose tokens don't give their bytes back. Names of special tokens are plain text. Every row gives
+    one, repeated ones and those without a doc_id too; other columns aren't read.
     """
-    @F.pandas_udf(ALIGNED)
-    def aligned(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def aligned(rows: pa.RecordBatch) -> list[pa.Array]:
         pair = tokenizer_pair(a_file, b_file)
-        for batch in batches:
-            texts = [text or "" for text in batch]
-            rows = [row for i in range(0, len(texts), AT_ONCE) for row in pair.align(texts[i:i + AT_ONCE])]
-            yield pd.DataFrame(rows, columns=["a_ids", "b_ids", "a_sizes", "b_sizes"])
+        a_ids, b_ids, a_ends, b_ends = pair.align([t or "" for t in rows["text"].to_pylist()])
+        columns, a_at, b_at = [], 0, 0
+        for a, b in zip(a_ids, b_ids):
+            a_marks, b_marks = a_ends[a_at:a_at + len(a)], b_ends[b_at:b_at + len(b)]
+            a_at, b_at = a_at + len(a), b_at + len(b)
+            links = np.stack([np.array(a, pair.packed)[a_marks], np.array(b, pair.packed)[b_marks]], 1)
+            text = group_text(a, b, a_marks.tolist(), b_marks.tolist())
+            columns.append((len(a), len(b), len(links), links.tobytes(), hashlib.sha256(text.encode()).hexdigest() if a else ""))
+        return [pa.array(values, kind) for values, kind in zip(zip(*columns), (*[pa.int64()] * 3, pa.binary(), pa.string()))]
+
+    return add_columns(docs.select("doc_id", "text"), aligned,
+                       "n_a long, n_b long, n_groups long, links binary, groups_sha256 string", ["doc_id"], at_once=64)
 
-    return docs.select("doc_id", aligned("text").alias("found")).select("doc_id", "found.*")
 
+def read_links(rows: pa.RecordBatch, pair: Pair) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The linked tokens of a and b in all rows, and whether they are twins.
 
-def links(batch: pd.DataFrame, twin: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The tokens of a and b that end each group of all rows, and whether the group is an exact twin."""
-    a, b, a_sizes, b_sizes = (np.concatenate(batch[c].tolist()).astype(np.int64) for c in ("a_ids", "b_ids", "a_sizes", "b_sizes"))
-    a, b = a[np.cumsum(a_sizes) - 1], b[np.cumsum(b_sizes) - 1]
-    return a, b, (a_sizes == 1) & (b_sizes == 1) & (twin[a] == b)
+    Twins that end together also start together, so they are a group of their own.
+    """
+    links = np.frombuffer(b"".join(rows["links"].to_pylist()), pair.packed).reshape(-1, 2).astype(np.int64)
+    return links[:, 0], links[:, 1], pair.twin[links[:, 0]] == links[:, 1]
 
 
 def count_links(alignment: DataFrame, a_file: str, b_file: str) -> DataFrame:
     """How often each pair of tokens is linked: a, b, n, twin (same bytes), best (no token of a has b more often)."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        twin = tokenizer_pair(a_file, b_file).twin
-        twins = np.zeros(len(twin), np.int64)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pair = tokenizer_pair(a_file, b_file)
+        twins = np.zeros(len(pair.twin), np.int64)
         for batch in batches:
-            a, b, exact = links(batch, twin)
-            twins += np.bincount(a[exact], minlength=len(twins))
-            pairs, n = np.unique(a[~exact] << 32 | b[~exact], return_counts=True)
-            yield pd.DataFrame({"a": pairs >> 32, "b": pairs & 0xFFFFFFFF, "n": n, "twin": False})
+            others = []
+            for at in range(0, len(batch), 256):
+                a, b, exact = read_links(batch.slice(at, 256), pair)
+                twins += np.bincount(a[exact], minlength=len(twins))
+                others.append(a[~exact] << 32 | b[~exact])
+            pairs, n = np.unique(np.concatenate(others or [np.zeros(0, np.int64)]), return_counts=True)
+            yield table(pairs >> 32, pairs & 0xFFFFFFFF, n, np.zeros(len(n), bool))
         a = np.flatnonzero(twins)
-        yield pd.DataFrame({"a": a, "b": twin[a], "n": twins[a], "twin": True})
+        yield table(a, pair.twin[a], twins[a], np.ones(len(a), bool))
+
+    def table(*columns: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["a", "b", "n", "twin"])
 
-    counts = (alignment.select("a_ids", "b_ids", "a_sizes", "b_sizes")
-              .mapInPandas(count, "a int, b int, n long, twin boolean")
+    counts = (alignment.select("links").mapInArrow(count, "a long, b long, n long, twin boolean")
               .groupBy("a", "b", "twin").agg(F.sum("n").alias("n")))
     # A token of b has at most as many rows here as a has tokens.
     return counts.withColumn("best", F.col("n") == F.max("n").over(Window.partitionBy("b")))
 
 
 def score_links(alignment: DataFrame, counts: DataFrame, a_file: str, b_file: str) -> DataFrame:
-    """Add to each row n_best, its links that are their b token's most frequent, and count_sum, the counts of all.
+    """How usual the links of each aligned text are, by ``counts`` from ``count_links``.
 
-    ``counts`` comes from ``count_links``. Twins are looked up in vectors as long as the vocabulary;
-    the other pairs of a row are joined with the counts.
+    Returns the columns of ``align`` but for the links, and n_best (links that are their b token's most
+    frequent) and count_sum (the counts of all links). Twins are looked up in vectors as long as the
+    vocabulary; other pairs are joined with the counts.
     """
     twins = counts.where("twin").select("a", "n", "best").toPandas()  # at most one row for each token of a
 
-    def table(column: str) -> np.ndarray:
+    def vector(column: str) -> np.ndarray:
         out = np.zeros(int(twins["a"].max()) + 1 if len(twins) else 1, np.int64)
         out[twins["a"].to_numpy(np.int64)] = twins[column].astype(np.int64)
         return out
 
-    n, best = table("n"), table("best")
-
-    @F.pandas_udf("n_best long, count_sum long, others array<struct<a:int,b:int,times:long>>")
-    def looked_up(a_ids: pd.Series, b_ids: pd.Series, a_sizes: pd.Series, b_sizes: pd.Series) -> pd.DataFrame:
-        twin, rows = tokenizer_pair(a_file, b_file).twin, []
-        for row in zip(a_ids, b_ids, a_sizes, b_sizes):
-            a, b, exact = links(pd.DataFrame([row], columns=["a_ids", "b_ids", "a_sizes", "b_sizes"]), twin)
-            pairs, times = np.unique(a[~exact] << 32 | b[~exact], return_counts=True)
-            others = [{"a": p >> 32, "b": p & 0xFFFFFFFF, "times": t} for p, t in zip(pairs.tolist(), times.tolist())]
-            rows.append((best[a[exact]].sum(), n[a[exact]].sum(), others))
-        return pd.DataFrame(rows, columns=["n_best", "count_sum", "others"])
-
-    rows = stored(alignment.withColumn("row", F.monotonically_increasing_id())
-                  .withColumn("found", looked_up("a_ids", "b_ids", "a_sizes", "b_sizes")))
-    pairs = rows.select("row", F.inline("found.others"))
-    others = (join_spread(pairs, counts.where("NOT twin").select("a", "b", "n", "best"), ["a", "b"])
-              .groupBy("row").agg(F.sum(F.col("best").cast("long") * F.col("times")).alias("best"),
-                                  F.sum(F.col("n") * F.col("times")).alias("total")))
+    n, best = vector("n"), vector("best")
+
+    def look_up(rows: pa.RecordBatch) -> list[pa.Array]:
+        a, b, exact = read_links(rows, tokenizer_pair(a_file, b_file))
+        n_groups = rows["n_groups"].to_pylist()
+        text_of, ends = np.repeat(np.arange(len(rows)), n_groups), np.cumsum([0, *n_groups])
+
+        def sums(of: np.ndarray) -> pa.Array:
+            running = np.zeros(len(a) + 1, np.int64)
+            running[1:][exact] = of[a[exact]]
+            return pa.array(np.diff(np.cumsum(running)[ends]))
+
+        pairs, times = np.unique(np.stack([text_of[~exact], a[~exact], b[~exact]], 1), axis=0, return_counts=True)
+        others = pa.ListArray.from_arrays(
+            pa.array(np.searchsorted(pairs[:, 0], np.arange(len(rows) + 1)), pa.int32()),
+            pa.StructArray.from_arrays([pa.array(pairs[:, 1]), pa.array(pairs[:, 2]), pa.array(times)], ["a", "b", "times"]))
+        return [sums(best), sums(n), others]
+
+    kept = ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256"]
+    rows = add_columns(alignment.select(*kept, "links"), look_up,
+                       "n_best long, count_sum long, others array<struct<a:long,b:long,times:long>>", kept)
+    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()))
+    others = (join_spread(rows.select("row", F.inline("others")), counts.where("NOT twin").drop("twin"), ["a", "b"])
+              .groupBy("row").agg(F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("more_best"),
+                                  F.sum(F.col("n") * F.col("times")).alias("more")))
     return rows.join(others, "row", "left").select(
-        *alignment.columns, (F.col("found.n_best") + F.coalesce("best", F.lit(0))).alias("n_best"),
-        (F.col("found.count_sum") + F.coalesce("total", F.lit(0))).alias("count_sum"))
-
-
-def group_text() -> Column:
-    """The groups of an aligned row as text, such as ``a1,a2|b1;a3|b2,b3``."""
-    def text(a, b, a_sizes, b_sizes) -> str:
-        a, b = iter(map(str, a.tolist())), iter(map(str, b.tolist()))
-        return ";".join([f"{next(a)}|{next(b)}" if i == j == 1 else
-                         f"{','.join([next(a) for _ in range(i)])}|{','.join([next(b) for _ in range(j)])}"
-                         for i, j in zip(a_sizes.tolist(), b_sizes.tolist())])
-
-    @F.pandas_udf("string")
-    def texts(a_ids: pd.Series, b_ids: pd.Series, a_sizes: pd.Series, b_sizes: pd.Series) -> pd.Series:
-        return pd.Series([text(*row) for row in zip(a_ids, b_ids, a_sizes, b_sizes)], dtype=object)
-
-    return texts("a_ids", "b_ids", "a_sizes", "b_sizes")
+        "doc_id", "n_a", "n_b", "n_groups", (F.col("n_best") + F.coalesce("more_best", F.lit(0))).alias("n_best"),
+        (F.col("count_sum") + F.coalesce("more", F.lit(0))).alias("count_sum"), "groups_sha256")

@@ -49,7 +49,7 @@ def test_random_texts_encode_as_the_library_does(tree, library):
         text += rng.choice(["", "a", "-", " ", "=-", "é"]) * rng.randint(0, 200)
         ids = tree.encode(text)
         assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text)
-        assert tree.decode(ids) == text.encode()
+        assert bpe.decode_ids(ids, bpe.token_table(path("byte_bpe_50k.tiktoken"))) == text.encode()
 
 
 def test_halves_join_to_the_tokens_of_the_whole(tree):
@@ -62,7 +62,7 @@ def test_halves_join_to_the_tokens_of_the_whole(tree):
 
 @pytest.mark.parametrize("text", [" " * 1_000_000, "\n" * 999_999 + "x", "a" * 1_000_000, "ab" * 300_000])
 def test_pieces_of_a_million_characters_are_encoded_in_seconds(tree, text):
-    assert tree.decode(tree.encode(text)) == text.encode()
+    assert bpe.decode_ids(tree.encode(text), bpe.token_table(path("byte_bpe_50k.tiktoken"))) == text.encode()
 
 
 def test_documents_keep_their_ids_and_give_whole_tokens(spark, library):
@@ -83,19 +83,20 @@ def test_alignment_equals_a_plain_count(spark, tmp_path):
     a, b = Tokenizer.from_file(path("byte_bpe_50k.json")), SentencePieceProcessor(model_file=path("piece_bpe_32k.model"))
     a.encode_special_tokens = True
     pair = token_alignment.tokenizer_pair(path("byte_bpe_50k.json"), path("piece_bpe_32k.model"))
+    a_bytes = {i: data for data, i in pair.a.ranks.items()}
 
     expected, counts = [], Counter()
     for text in texts:
         data, groups, linked = f" {text}".encode(), [], []
         x, y = (a.encode(f" {text}", add_special_tokens=False).ids, b.encode(text)) if text else ([], [])
-        if b"".join(pair.a_bytes[i] for i in x) == b"".join(pair.b_bytes[i] for i in y) == data and text:
+        if b"".join(a_bytes[i] for i in x) == b"".join(pair.b_bytes[i] for i in y) == data and text:
             at_a = at_b = 0
             group = ([], [])
             x, y = list(x), list(y)
             n = len(x), len(y)
             while x or y:
                 if at_a <= at_b:
-                    at_a += len(pair.a_bytes[x[0]])
+                    at_a += len(a_bytes[x[0]])
                     group[0].append(x.pop(0))
                 else:
                     at_b += len(pair.b_bytes[y[0]])
