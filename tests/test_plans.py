@@ -65,3 +65,10 @@ def test_daily_summary_reads_and_shuffles_once(spark, data_root):
     """Activity and distance come from one de-duplicated shuffle; bucket ends reuse it."""
     plan = _large_input_plan(spark, analytics.device_day_summary, f"{data_root}/sf0.001")
     assert plan.count("FileScan") == 1 and plan.count("ReusedExchange") == 1
+
+
+def test_each_payload_is_parsed_once(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    for job in (messages.hourly_feed_volume, messages.late_message_report, messages.feed_watermarks):
+        plan = job(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json") == 1, job.__name__
