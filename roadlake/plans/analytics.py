@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlake import feeds
-from roadlake.operators import fleet, incidents, joins, tracks, windows
+from roadlake.operators import fleet, incidents, joins, shared_devices, tracks, windows
 from roadlake.operators.cleaning import distinct_rows, drop_null
 from roadlake.sources.tables import read_feed
 
@@ -199,3 +199,8 @@ def journey_report(spark: SparkSession, root: str) -> DataFrame:
 def incident_impact(spark: SparkSession, root: str) -> DataFrame:
     """Vehicle speeds within 5 km and 15 minutes of each active incident, before and after its report."""
     return incidents.incident_impact(read_feed(spark, root, feeds.EMERGENCY), read_feed(spark, root, feeds.VEHICLE))
+
+
+def untangle_shared_devices(spark: SparkSession, root: str) -> DataFrame:
+    """Each vehicle reading with its track, so that units sharing a device id come apart."""
+    return shared_devices.untangle_shared_devices(read_feed(spark, root, feeds.VEHICLE))

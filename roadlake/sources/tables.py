@@ -1,10 +1,11 @@
-"""Batch readers for the lake: landed feed tables, topic envelopes and delivery reports."""
+"""Batch readers for the lake (landed feed tables, topic envelopes, delivery reports) and tables between steps."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlake.feeds import DELIVERY_REPORTS, ENVELOPES, Feed
+from roadlake.session import new_run_dir
 
 
 def table_path(root: str, name: str) -> str:
@@ -28,3 +29,14 @@ def read_envelopes(spark: SparkSession, root: str) -> DataFrame:
 
 def read_delivery_reports(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, DELIVERY_REPORTS)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a table in the shared work folder and read it back.
+
+    Later steps then start from files that survive lost executors, and what precedes them is
+    computed once. The files stay until the work folder is cleared.
+    """
+    path = new_run_dir(df.sparkSession, "steps")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
