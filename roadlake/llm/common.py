@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -33,6 +33,16 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def exact(name: str) -> Column:
+    """A column of ids as text, in which pandas keeps every digit even where others are null."""
+    return F.col(name).cast("string").alias(name)
+
+
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """Turn ids that went through pandas as text back into numbers."""
+    return df.withColumn(name, F.col(name).cast("long"))
+
+
 def add_columns(df: DataFrame, make: Callable[[pa.RecordBatch], list[pa.Array]], columns: str, keep: list[str],
                 at_once: int = 256) -> DataFrame:
     """``keep`` and new ``columns``, which ``make`` finds from the rows of ``df``.

@@ -18,12 +18,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadlake.llm.common import exact, numbered
+
 WORDS = re.compile(rb"[0-9a-z\x80-\xff]+")  # of text whose A-Z are in lower case, in UTF-8
 SEGMENT = 4 << 20                           # characters of text in a segment, or one longer text
 PASSAGES = 1 << 22                          # benchmark words that are sought at a time
 
 Step = Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]
-SEGMENT_SCHEMA = ("doc_ids array<long>, lengths array<long>, terms array<binary>, starts binary, places binary, "
+SEGMENT_SCHEMA = ("doc_ids array<string>, lengths array<long>, terms array<binary>, starts binary, places binary, "
                   "hits binary, items array<struct<doc:int,item:string>>")
 
 
@@ -38,7 +40,7 @@ def index_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     words' positions (int32, counted through the segment), of which term i has those from
     ``starts[i]`` to ``starts[i + 1]``.
     """
-    def segment(rows: list[tuple[int | None, list[bytes]]]) -> pd.DataFrame:
+    def segment(rows: list[tuple[str | None, list[bytes]]]) -> pd.DataFrame:
         lengths = np.array([len(w) for _, w in rows])
         column = pa.array([w for _, ws in rows for w in ws], pa.binary()).dictionary_encode()
         term = column.indices.to_numpy(zero_copy_only=False)
@@ -46,7 +48,7 @@ def index_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         at = np.arange(len(term))
         starts = np.searchsorted(term[order], np.arange(len(column.dictionary) + 1))
         return pd.DataFrame({
-            "doc_ids": [[None if pd.isna(d) else int(d) for d, _ in rows]], "lengths": [lengths],
+            "doc_ids": [[d for d, _ in rows]], "lengths": [lengths],
             "terms": [column.dictionary.to_pylist()], "starts": [starts.astype(np.int32).tobytes()],
             "places": [at[order].astype(np.int32).tobytes()],
             "hits": [np.packbits(np.zeros(len(term), bool)).tobytes()], "items": [[]]})
@@ -170,7 +172,7 @@ def report(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 out.append((n, int(own.sum()), sorted(items.get(i, ())),
                             [{"first": int(a), "n": int(b - a)} for a, b in zip(edges[::2], edges[1::2])]))
             frame = pd.DataFrame(out, columns=["n_words", "n_hit", "items", "spans"])
-            frame.insert(0, "doc_id", pd.array([None if pd.isna(d) else int(d) for d in row["doc_ids"]], dtype="Int64"))
+            frame.insert(0, "doc_id", row["doc_ids"])
             yield frame
 
 
@@ -196,11 +198,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = 10, slack:
     context = docs.sparkSession.sparkContext
     seekers = [seeker(context.broadcast(portion), slack) for portion in passages(benchmark, width)]
     # A worker holds one portion of the benchmark; only a very large benchmark has more.
-    rows, steps = docs.select("doc_id", "text"), [index_texts, *seekers[:1]]
+    rows, steps = docs.select(exact("doc_id"), "text"), [index_texts, *seekers[:1]]
     for seek in seekers[1:]:
         rows, steps = rows.mapInPandas(chained(steps), SEGMENT_SCHEMA), [seek]
-    return rows.mapInPandas(chained([*steps, report]), "doc_id long, n_words long, n_hit long, items array<string>, "
-                                                       "spans array<struct<first:int,n:int>>")
+    return numbered(rows.mapInPandas(chained([*steps, report]), "doc_id string, n_words long, n_hit long, items array<string>, "
+                                                                "spans array<struct<first:int,n:int>>"), "doc_id")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 10, slack: int = 0) -> DataFrame:

@@ -1,9 +1,9 @@
 """Find near-duplicate embeddings with an inverted multi-index.
 
 Both halves of the vectors get a codebook of their own; the pairs of their codes form a grid of
-cells. A vector looks for neighbours in the cells nearest to it, from the nearest outwards, until
-the distance beyond which the wanted share of neighbours has been met. Candidates are then
-compared by their exact cosine.
+cells. A vector looks for neighbours in the cells nearest to it, from the nearest outwards, as far
+as some vectors, compared with the whole table, needed to meet all their neighbours. Candidates are
+then compared by their exact cosine.
 """
 
 from __future__ import annotations
@@ -14,13 +14,15 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlake.llm.common import stored
-from roadlake.llm.components import components
+from roadlake.llm.common import exact, numbered, stored
+from roadlake.operators.components import components
 
 BLOCK = 2048  # vectors of a cell that are compared with as many others at a time
+BINS = 100    # steps in which the distance to search is measured
 
 
 def unit(column: pd.Series) -> np.ndarray:
@@ -40,8 +42,8 @@ def codebook(x: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     return centres
 
 
-def margins(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Codes by how far each row of ``x`` is from their cells, and the squares of these distances.
+def borders(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The squares of how far each row of ``x`` is from the cell of each code, and the code of its own cell.
 
     The distance to a cell is that to the plane midway between its centre and the nearest centre.
     """
@@ -51,6 +53,12 @@ def margins(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     with np.errstate(divide="ignore", invalid="ignore"):
         away = np.where(between > 0, (squares - squares.min(1, keepdims=True)) / (2 * between), 0.0) ** 2
     away[np.arange(len(x)), own] = 0
+    return away, own
+
+
+def margins(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Codes by how far each row of ``x`` is from their cells, its own first, and the squares of these distances."""
+    away, own = borders(x, centres)
     order = np.argsort(away, axis=1, kind="stable")
     first = order[:, 0] != own  # an equally near cell came first
     if first.any():
@@ -75,6 +83,36 @@ def nearest_cells(x: np.ndarray, books: tuple[np.ndarray, np.ndarray], reach: fl
     return cells
 
 
+def needed_reach(distinct: DataFrame, probes: np.ndarray, books: Broadcast, threshold: float) -> float:
+    """How far to search so that each of ``probes`` meets all its neighbours in the whole table, or they meet it.
+
+    A vector is never farther from a neighbour's cell than from the neighbour. Without neighbours to
+    measure, differences are taken to spread over as many dimensions as the probes themselves do.
+    """
+    farthest, half = math.sqrt(max(0.0, 2 - 2 * threshold)), books.value[0].shape[1]
+
+    def halves(x: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        return [borders(x[:, :half], books.value[0]), borders(x[:, half:], books.value[1])]
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        asked, most = halves(probes), 0.0
+        for batch in batches:
+            for i in range(0, len(batch), 1024):
+                x = unit(batch["unit"].iloc[i:i + 1024])
+                p, r = np.nonzero(probes @ x.T >= threshold)
+                rows = halves(x)
+                there, back = (sum(away[a, own[b]] for (away, _), (_, own) in zip(one, other))
+                               for one, other, a, b in ((asked, rows, p, r), (rows, asked, r, p)))
+                most = max(most, np.minimum(there, back).max(initial=0.0))
+        yield pd.DataFrame({"most": [most]})
+
+    most = math.sqrt(distinct.select("unit").mapInPandas(measure, "most double").agg(F.max("most")).first()[0] or 0.0)
+    if not most:
+        spread = np.linalg.eigvalsh(np.cov(probes.T)).clip(0) if len(probes) > 1 else np.ones(1)
+        most = 4 * farthest * math.sqrt((spread ** 2).sum()) / max(spread.sum(), 1e-300)
+    return min(farthest, math.ceil(most / farthest * BINS + 1) / BINS * farthest) if farthest else 0.0
+
+
 def forest(linked: np.ndarray) -> np.ndarray:
     """For a matrix of links between rows and columns, the smallest row that each row and column reaches.
 
@@ -90,7 +128,7 @@ def forest(linked: np.ndarray) -> np.ndarray:
         rows = now
 
 
-def near_duplicates(vectors: DataFrame, threshold: float = 0.95, spread: float = 4.5, per_cell: int = 64,
+def near_duplicates(vectors: DataFrame, threshold: float = 0.95, per_cell: int = 64, max_probes: int = 1000,
                     max_sample: int = 20_000) -> DataFrame:
     """Link vectors whose cosine is at least ``threshold``, for rows of vec_id and embedding.
 
@@ -99,21 +137,21 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.95, spread: float =
     double precision. Vectors that are null, empty, zero or not finite link with nothing, and others
     only with vectors of their own length. Equal rows link with each other. Other columns aren't read.
 
-    Each length has an index of its own. Codebooks come from at most ``max_sample`` vectors; all vectors are indexed and looked up. Links
-    span at most a known distance, of which a cell's border sees a part that is normally distributed
-    with that distance over the root of the number of dimensions; cells up to ``spread`` times that
-    are visited. Groups of equal vectors count as one, and a full cell is compared in blocks.
+    Each length has an index of its own. Codebooks come from at most ``max_sample`` vectors; all vectors
+    are indexed and looked up. How far to search is measured with at most ``max_probes`` vectors, which
+    are compared with all others. A pair that only one side finds counts for both. Groups of equal
+    vectors count as one, and a full cell is compared in blocks.
     """
     length = F.greatest(F.coalesce(F.size("embedding"), F.lit(0)), F.lit(0))
     lengths = [r["n"] for r in vectors.groupBy(length.alias("n")).count().where("n > 0").orderBy(F.desc("count"), "n").collect()]
     if len(lengths) < 2:
-        return of_length(vectors, max(lengths, default=0), threshold, spread, per_cell, max_sample)
+        return of_length(vectors, max(lengths, default=0), threshold, per_cell, max_probes, max_sample)
     # Rows without a vector go with the most frequent length.
     parts = [vectors.where(~length.isin(lengths[1:])), *(vectors.where(length == n) for n in lengths[1:])]
-    return reduce(DataFrame.union, [of_length(part, n, threshold, spread, per_cell, max_sample) for part, n in zip(parts, lengths)])
+    return reduce(DataFrame.union, [of_length(part, n, threshold, per_cell, max_probes, max_sample) for part, n in zip(parts, lengths)])
 
 
-def of_length(vectors: DataFrame, dimensions: int, threshold: float, spread: float, per_cell: int, max_sample: int) -> DataFrame:
+def of_length(vectors: DataFrame, dimensions: int, threshold: float, per_cell: int, max_probes: int, max_sample: int) -> DataFrame:
     """Link the vectors that have ``dimensions`` numbers; see ``near_duplicates``."""
     spark = vectors.sparkSession
     empty = spark.createDataFrame([], "vec_id long, n_links long, component_id long, kept boolean")
@@ -129,7 +167,7 @@ def of_length(vectors: DataFrame, dimensions: int, threshold: float, spread: flo
                 out.append((v + 0.0).tobytes() if len(v) and np.isfinite(v).all() else None)
             yield pd.DataFrame({"vec_id": batch["vec_id"], "unit": pd.Series(out, dtype=object)})
 
-    rows = stored(vectors.select("vec_id", "embedding").mapInPandas(normalise, "vec_id long, unit binary")
+    rows = stored(numbered(vectors.select(exact("vec_id"), "embedding").mapInPandas(normalise, "vec_id string, unit binary"), "vec_id")
                   .withColumn("node", F.unhex(F.md5("unit"))))
     distinct = stored(rows.where("unit is not null").groupBy("node")
                       .agg(F.min("vec_id").alias("low"), F.count("*").alias("n"), F.first("unit").alias("unit")))
@@ -140,7 +178,7 @@ def of_length(vectors: DataFrame, dimensions: int, threshold: float, spread: flo
     k = min(int(math.sqrt(total / per_cell)) + 1, 256, len(sample))
     half = dimensions // 2
     books = spark.sparkContext.broadcast((codebook(sample[:, :half], k), codebook(sample[:, half:], k)))
-    reach = spread * math.sqrt(max(0.0, 2 - 2 * threshold) / dimensions)
+    reach = needed_reach(distinct, sample[:max_probes], books, threshold)
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -154,7 +192,8 @@ def of_length(vectors: DataFrame, dimensions: int, threshold: float, spread: flo
     seen = found.select(F.posexplode("cells").alias("order", "cell"))
     sizes = seen.groupBy("cell").agg(F.ceil(F.sum((F.col("order") == 0).cast("int")) / BLOCK).alias("blocks"),
                                      F.ceil(F.count("*") / BLOCK).alias("query_blocks")).where("blocks > 0")
-    sides = found.select("node", "n", "unit", F.posexplode("cells").alias("order", "cell")).join(sizes, "cell")
+    asking = found.select("node", "n", "unit", F.col("cells")[0].alias("home"), F.explode("cells").alias("cell")).join(sizes, "cell")
+    asked = found.withColumn("cell", F.col("cells")[0]).join(sizes, "cell")
 
     def at(blocks: str) -> Column:
         return F.pmod(F.xxhash64("node"), F.col(blocks))
@@ -162,21 +201,26 @@ def of_length(vectors: DataFrame, dimensions: int, threshold: float, spread: flo
     def every(blocks: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
 
-    queries = sides.select("cell", "node", "n", "unit", F.lit(True).alias("query"), at("query_blocks").alias("q"),
-                           every("blocks").alias("b"))
-    members = sides.where("order = 0").select("cell", "node", "n", "unit", F.lit(False).alias("query"),
-                                              every("query_blocks").alias("q"), at("blocks").alias("b"))
+    queries = asking.select("cell", "node", "n", "unit", "home", F.lit(None).cast("array<long>").alias("cells"),
+                            at("query_blocks").alias("q"), every("blocks").alias("b"))
+    members = asked.select("cell", "node", "n", "unit", F.lit(-1).cast("long").alias("home"), "cells",
+                           every("query_blocks").alias("q"), at("blocks").alias("b"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        asks = group["query"].to_numpy()
+        asks = group["home"].to_numpy() >= 0
         q, m = group[asks], group[~asks]
         linked = unit(q["unit"]) @ unit(m["unit"]).T >= threshold
-        links = linked @ m["n"].to_numpy()
+        # Where the member visits the query's cell too, it counts this pair there.
+        homes, home = np.unique(q["home"], return_inverse=True)
+        visits = np.zeros((len(homes), len(m)), bool)
+        for i, cells in enumerate(m["cells"]):
+            visits[:, i] = np.isin(homes, cells)
+        one_way = linked & ~visits[home]
+        links = np.concatenate([linked @ m["n"].to_numpy(), one_way.T @ q["n"].to_numpy()])
         names = np.array([*q["node"], *m["node"], None], object)
         roots = forest(linked)
         roots[roots == len(q)] = len(names) - 1
-        out = pd.DataFrame({"a": names[:-1], "b": names[roots],
-                            "links": np.concatenate([links, np.zeros(len(m), np.int64)])})
+        out = pd.DataFrame({"a": names[:-1], "b": names[roots], "links": links})
         return out[(out["b"].notna() & (out["a"] != out["b"])) | (out["links"] > 0)]
 
     pairs = stored(queries.union(members).groupBy("cell", "q", "b").applyInPandas(compare, "a binary, b binary, links long"))

@@ -16,8 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlake.llm.common import stored
-from roadlake.llm.components import components
+from roadlake.llm.common import exact, numbered, stored
+from roadlake.operators.components import components
 
 SHINGLE = 5                 # words
 SLOTS = 126                 # of a signature
@@ -173,8 +173,8 @@ def signatures(docs: DataFrame, percent: int) -> DataFrame:
             yield pd.concat([batch[["doc_id", "row_id"]].reset_index(drop=True),
                              pd.DataFrame(out, columns=["n_shingles", "set_id", "bands"])], axis=1)
 
-    return docs.select("doc_id", row_id(docs).alias("row_id"), "text").mapInPandas(
-        sign, "doc_id long, row_id long, n_shingles long, set_id binary, bands array<long>")
+    return numbered(docs.select(exact("doc_id"), row_id(docs).alias("row_id"), "text").mapInPandas(
+        sign, "doc_id string, row_id long, n_shingles long, set_id binary, bands array<long>"), "doc_id")
 
 
 def row_id(docs: DataFrame) -> Column:

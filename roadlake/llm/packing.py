@@ -23,7 +23,7 @@ from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
 from roadlake.llm.bpe import TreeEncoder
-from roadlake.llm.common import stored
+from roadlake.llm.common import exact, numbered, stored
 
 # How byte-level BPE tokenizers split a text into words.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -93,11 +93,10 @@ def cut(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: int = 2) -> D
                 n = len(ids)
                 at = [0, *range(n % size or size, n + 1, size)]
                 rows += [(doc_id, k, a, b - a, zlib.crc32(ids[a:b])) for k, (a, b) in enumerate(zip(at, at[1:]))]
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-            yield out.assign(doc_id=pd.array([None if pd.isna(x) else int(x) for x in out["doc_id"]], dtype="Int64"))
+            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select("doc_id", "text").mapInPandas(
-        tokenize, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    return numbered(docs.select(exact("doc_id"), "text").mapInPandas(
+        tokenize, "doc_id string, piece int, start long, length long, ids_crc32 long"), "doc_id")
 
 
 def plan(counts: dict[int, int], size: int) -> list[tuple[int, int, int, int, int]]:

@@ -21,6 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadlake.llm.common import exact
+
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 STEP = 1 << 16  # compressed bytes that the reader takes at a time
 
@@ -101,7 +103,8 @@ def write_archives(pages: DataFrame, revisit_from_bytes: int = 0, archive_bytes:
     revisit = F.col("first_id").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first_id"))
     rows = rows.join(first, "sha1", "left").select(
         "page_id", "url", "sha1", F.octet_length("payload").alias("n_payload"),
-        F.when(~revisit, F.col("payload")).alias("payload"), F.when(revisit, F.col("first_id")).alias("refers_to"))
+        F.when(~revisit, F.col("payload")).alias("payload"), F.when(revisit, F.col("first_id")).alias("refers_to")).withColumns(
+            {c: exact(c) for c in ("page_id", "refers_to")})
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, k, held, size = TaskContext.get().partitionId(), 0, [], 0

@@ -10,8 +10,8 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from roadlake.operators.components import components
 from roadlake.llm import decontamination, license_scan, minhash, packing, quality, toxicity
-from roadlake.llm.components import components
 
 SCHEMA = "doc_id long, text string, score string, component string, row_id string"
 WORDS = [f"w{i}" for i in range(400)]
@@ -259,3 +259,14 @@ def test_half_a_megabyte_of_notices_is_scanned_whole(spark):
     assert (row["n_base"], row["labels"], len(row["detections"])) == (20_000, "apache,apache-2.0,mit", 20_000)
     ends = [d["end"] for d in row["detections"]]
     assert ends == sorted(ends)
+
+
+def test_large_document_numbers_stay_exact_beside_nulls(spark):
+    big, words = 2 ** 60, " ".join(WORDS[:40])
+    docs = table(spark, [words, words + " more", "alone"], [big + 1, big + 3, None]).coalesce(1)
+    assert {(r["doc_id"], r["component_id"]) for r in minhash.near_duplicates(docs).collect()} == {
+        (big + 1, big + 1), (big + 3, big + 1), (None, None)}
+    benchmark = spark.createDataFrame([("a", words)], "item_id string, text string")
+    assert {r["doc_id"] for r in decontamination.find_passages(docs, benchmark).where("n_hit > 0").collect()} == {big + 1, big + 3}
+    packed = packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert {r["doc_id"] for r in packed.collect()} == {big + 1, big + 3, None}

@@ -153,3 +153,26 @@ def test_broken_markup_takes_no_longer_than_its_length(page):
     start = time.perf_counter()
     html_text.extract(page, html_text.learn())
     assert time.perf_counter() - start < 5
+
+
+def test_embeddings_with_few_effective_dimensions_keep_their_links(spark):
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(4000, 6)) @ rng.normal(size=(6, 64))
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    expected = (unit @ unit.T >= 0.95).sum(1) - 1
+    found = embedding_dedup.near_duplicates(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>"))
+    links = np.array([r["n_links"] for r in found.orderBy("vec_id").collect()])
+    assert (links <= expected).all() and links.sum() >= 0.98 * expected.sum()
+    assert links.sum() % 2 == 0  # both ends count each pair
+
+
+def test_large_page_and_vector_numbers_stay_exact_beside_nulls(spark):
+    big = 2 ** 60
+    pages = spark.createDataFrame([(big + 1, "u", "same"), (big + 3, "u", "same"), (None, "u", "other")],
+                                  "page_id long, url string, html string").coalesce(1)
+    found = {(r["page_id"], r["refers_to"]) for r in warc.read_archives(warc.write_archives(pages)).collect()}
+    assert found == {(big + 1, big + 3), (big + 3, None), (None, None)}
+    vectors = spark.createDataFrame([(big + 1, [1.0, 0.0]), (big + 3, [1.0, 0.0]), (None, [0.0, 1.0])],
+                                    "vec_id long, embedding array<double>").coalesce(1)
+    rows = {tuple(r) for r in embedding_dedup.near_duplicates(vectors).select("vec_id", "n_links", "component_id").collect()}
+    assert rows == {(big + 1, 1, big + 1), (big + 3, 1, big + 1), (None, 0, None)}
