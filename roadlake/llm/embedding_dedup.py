@@ -22,7 +22,7 @@ from roadlake.llm.common import exact, numbered, stored
 from roadlake.operators.components import components
 
 BLOCK = 2048  # vectors of a cell that are compared with as many others at a time
-BINS = 100    # steps in which the distance to search is measured
+MARGIN = 1.3  # how much farther to search than the probes needed, as other vectors may need more
 
 
 def unit(column: pd.Series) -> np.ndarray:
@@ -110,7 +110,7 @@ def needed_reach(distinct: DataFrame, probes: np.ndarray, books: Broadcast, thre
     if not most:
         spread = np.linalg.eigvalsh(np.cov(probes.T)).clip(0) if len(probes) > 1 else np.ones(1)
         most = 4 * farthest * math.sqrt((spread ** 2).sum()) / max(spread.sum(), 1e-300)
-    return min(farthest, math.ceil(most / farthest * BINS + 1) / BINS * farthest) if farthest else 0.0
+    return min(farthest, MARGIN * most)
 
 
 def forest(linked: np.ndarray) -> np.ndarray:
