@@ -3,72 +3,29 @@
 Readings of a device that are close in time and space belong to one track, and so does whatever
 they lead to, reading by reading. Most devices are one unit: each of their readings is close to the
 one before, so whole runs of readings are known to be one track without comparing anything else.
-Only runs that overlap, as units under a shared id make them, are compared: through cells of time
-and space so small that all readings in one are close to each other.
+Only runs that overlap, as units under a shared id make them, are compared.
 """
 
 from __future__ import annotations
 
-import math
-from functools import reduce
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlake.functions.geo import EARTH_RADIUS_KM
 from roadlake.functions.location import with_lat_lon
 from roadlake.functions.timeutil import MICROS_PER_SECOND
 from roadlake.operators.cleaning import drop_null
-from roadlake.operators.components import components
+from roadlake.operators.nearby import joined_nodes, near, place
 from roadlake.operators.sequences import BUCKET, with_previous
 from roadlake.sources.tables import stored
 
-AXES = ["x", "y", "z"]
-CELL = ["device_id", "ct", "cx", "cy", "cz"]
-BLOCK = 8  # cells on each axis that are searched for neighbours together
-
-
-def both(conditions: list[Column]) -> Column:
-    return reduce(Column.__and__, conditions)
-
-
-def meets(a: np.ndarray, b: np.ndarray, gap: float, chord: float) -> bool:
-    """Whether a reading of ``a`` is within ``gap`` and ``chord`` of one of ``b``; rows are (time, x, y, z).
-
-    Halves the larger side again and again and leaves out halves that are too far from the other
-    side as a whole, so few readings are compared with each other.
-    """
-    open_pairs = [(np.unique(a, axis=0), np.unique(b, axis=0))]
-    reach = np.array([gap, chord, chord, chord])
-    while open_pairs:
-        a, b = open_pairs.pop()
-        apart = np.maximum(np.maximum(a.min(0) - b.max(0), b.min(0) - a.max(0)), 0)
-        if apart[0] > gap or (apart[1:] ** 2).sum() > chord ** 2:
-            continue
-        if len(a) * len(b) <= 4096:
-            d = np.abs(a[:, None] - b)
-            if ((d[..., 0] <= gap) & ((d[..., 1:] ** 2).sum(-1) <= chord ** 2)).any():
-                return True
-            continue
-        if len(a) < len(b):
-            a, b = b, a
-        a = a[np.argsort(a[:, np.argmax(np.ptp(a, axis=0) / reach)])]
-        open_pairs += [(a[:len(a) // 2], b), (a[len(a) // 2:], b)]
-    return False
-
 
-def runs_of_readings(vehicle: DataFrame, near) -> DataFrame:
-    """Distinct located readings with the run they belong to: each is ``near`` the one before it."""
-    phi, theta = F.radians("lat"), F.radians("lon")
+def runs_of_readings(vehicle: DataFrame, gap_micros: int, reach_km: float) -> DataFrame:
+    """Distinct located readings with the run they belong to: each is close to the one before it."""
     rows = with_lat_lon(drop_null(vehicle, "id", "device_id", "timestamp")).where(F.col("lat").isNotNull())
-    rows = rows.withColumn("at", F.struct(
-        F.unix_micros("timestamp").alias("t"), (F.cos(phi) * F.cos(theta) * EARTH_RADIUS_KM).alias("x"),
-        (F.cos(phi) * F.sin(theta) * EARTH_RADIUS_KM).alias("y"), (F.sin(phi) * EARTH_RADIUS_KM).alias("z")))
+    rows = rows.withColumn("at", place())
     order = ["timestamp", "id", "lat", "lon"]
     rows = with_previous(rows, ["device_id"], order, ["at"], dedupe=True)
-    starts = F.when(F.col("prev_at").isNull() | ~near(F.col("prev_at"), F.col("at")), F.struct("at.t", "id", "lat", "lon"))
+    starts = F.when(F.col("prev_at").isNull() | ~near(F.col("prev_at"), F.col("at"), gap_micros, reach_km), F.struct("at.t", "id", "lat", "lon"))
     so_far = Window.partitionBy("device_id", BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     rows = stored(rows.withColumn("start", F.last(starts, ignorenulls=True).over(so_far))
                   .select("id", "device_id", "timestamp", "lat", "lon", "at", BUCKET, "start"))
@@ -88,63 +45,11 @@ def untangle_shared_devices(vehicle: DataFrame, gap_micros: int = 15 * MICROS_PE
     Readings of one device are linked if they have the same id, or are at most ``gap`` and
     ``reach`` apart. A track is all that links join, and is named by its least id. Rows without id,
     device, time or readable location are left out; exact repeats count once.
-
-    Links between cells are found from the first and last reading of each. Where these don't decide,
-    and the two tracks aren't joined in another way, the readings of both cells are compared.
     """
-    chord = 2 * EARTH_RADIUS_KM * math.sin(reach_km / (2 * EARTH_RADIUS_KM))
-    side = chord / math.sqrt(3) * (1 - 1e-9)
-
-    def near(a: Column, b: Column) -> Column:
-        return (F.abs(a["t"] - b["t"]) <= gap_micros) & (sum((a[c] - b[c]) * (a[c] - b[c]) for c in AXES) <= chord ** 2)
-
-    rows = stored(runs_of_readings(vehicle, near).withColumns(
-        {"ct": F.floor(F.col("at.t") / gap_micros)} | {f"c{c}": F.floor(F.col(f"at.{c}") / side) for c in AXES}))
-
-    # Runs that pass through one cell, or hold the same id, are linked to the least of them.
-    rows_in_cells = rows.withColumn("lead", F.min("run").over(Window.partitionBy(*CELL)))
-    same_cell = rows_in_cells.where("run != lead").select(F.col("run").alias("a"), F.col("lead").alias("b"))
+    rows = stored(runs_of_readings(vehicle, gap_micros, reach_km))
     repeated = rows.groupBy("device_id", "id").agg(F.min("run").alias("b"), F.max("run").alias("last")).where("b != last")
     same_id = rows.join(repeated, ["device_id", "id"]).where("run != b").select(F.col("run").alias("a"), "b")
-
-    box = [f("at." + c).alias(f"{name}_{c}") for c in ["t", *AXES] for name, f in (("low", F.min), ("high", F.max))]
-    cells = stored(rows_in_cells.groupBy(*CELL).agg(
-        F.first("lead").alias("lead"), F.count("*").alias("n"), F.min("at").alias("first"), F.max("at").alias("last"), *box))
-    # Neighbours are at most two cells away on each axis and in the same or the next slice of time.
-    here = cells.select("device_id", "ct", *[F.floor(F.col(f"c{c}") / BLOCK).alias(f"b{c}") for c in AXES],
-                        F.struct(*cells.columns).alias("q"))
-    there = cells.select("device_id", F.struct(*cells.columns).alias("p"), F.explode(F.array(F.col("ct"), F.col("ct") + 1)).alias("ct"))
-    for c in AXES:
-        reach = [F.floor((F.col(f"p.c{c}") + d) / BLOCK) for d in (-2, 2)]
-        there = there.withColumn(f"b{c}", F.explode(F.sequence(*reach)))
-    p, q = F.col("p"), F.col("q")
-    apart = {c: F.greatest(p[f"low_{c}"] - q[f"high_{c}"], q[f"low_{c}"] - p[f"high_{c}"], F.lit(0)) for c in ["t", *AXES]}
-    pairs = there.join(here, ["device_id", "ct", *[f"b{c}" for c in AXES]]).where(both([
-        p["lead"] != q["lead"], (p["ct"] < q["ct"]) | (p["lead"] < q["lead"]),
-        apart["t"] <= gap_micros, sum(apart[c] * apart[c] for c in AXES) <= chord ** 2]))
-    linked = reduce(Column.__or__, [near(p[i], q[j]) for i in ("first", "last") for j in ("first", "last")])
-    # First and last are all readings of a cell that has two at most.
-    pairs = stored(pairs.withColumn("linked", linked).where(F.col("linked") | (p["n"] > 2) | (q["n"] > 2)).select(
-        p["lead"].alias("a"), q["lead"].alias("b"), "linked", *[F.struct(*[s[c] for c in CELL]).alias(f"{n}_cell")
-                                                               for n, s in (("a", p), ("b", q))]))
-    groups = stored(components(pairs.where("linked").select("a", "b").union(same_cell).union(same_id)))
-
-    undecided = pairs.where("NOT linked")
-    for end in ("a", "b"):
-        of_end = groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group"))
-        undecided = undecided.join(of_end, end, "left").withColumn(f"{end}_group", F.coalesce(f"{end}_group", end))
-    undecided = stored(undecided.where("a_group != b_group").select("a_group", "b_group", "a_cell", "b_cell"))
-    sides = [undecided.select("*", F.lit(end == "a").alias("is_a"), F.col(f"{end}_cell").alias("cell")) for end in ("a", "b")]
-
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        is_a, places = group["is_a"].to_numpy(), group[["t", *AXES]].to_numpy(np.float64)
-        found = meets(places[is_a], places[~is_a], gap_micros, chord)
-        return group[["a_group", "b_group"]].head(int(found)).rename(columns={"a_group": "a", "b_group": "b"})
-
-    readings = rows.select(F.struct(*CELL).alias("cell"), "at.*")
-    more = (sides[0].union(sides[1]).join(readings, "cell").groupBy("a_cell", "b_cell")
-            .applyInPandas(compare, "a binary, b binary"))
-    groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+    groups = joined_nodes(rows.withColumnRenamed("run", "node"), "device_id", gap_micros, reach_km, same_id)
 
     names = rows.groupBy("run").agg(F.min("id").alias("id")).join(groups.withColumnRenamed("node", "run"), "run", "left")
     names = names.withColumn("component", F.coalesce("component", "run"))

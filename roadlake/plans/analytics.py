@@ -204,3 +204,8 @@ def incident_impact(spark: SparkSession, root: str) -> DataFrame:
 def untangle_shared_devices(spark: SparkSession, root: str) -> DataFrame:
     """Each vehicle reading with its track, so that units sharing a device id come apart."""
     return shared_devices.untangle_shared_devices(read_feed(spark, root, feeds.VEHICLE))
+
+
+def merge_incident_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The real incidents behind the reports, each with when, where and by how many it was reported."""
+    return incidents.merge_incident_reports(read_feed(spark, root, feeds.EMERGENCY))

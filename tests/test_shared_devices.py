@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from roadlake.functions.geo import EARTH_RADIUS_KM
 from roadlake.functions.location import with_lat_lon
-from roadlake.operators.shared_devices import meets, untangle_shared_devices
+from roadlake.operators.nearby import meets
+from roadlake.operators.shared_devices import untangle_shared_devices
 from roadlake.plans import analytics
 from roadlake.sources.tables import read_table
 
