@@ -1,4 +1,4 @@
-"""Tell apart the units that report under one device id, by where and when they report.
+"""Tell apart the units that report under one device id, and time them from camera to camera.
 
 Readings of a device that are close in time and space belong to one track, and so does whatever
 they lead to, reading by reading. Most devices are one unit: each of their readings is close to the
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlake.functions.location import with_lat_lon
-from roadlake.functions.timeutil import MICROS_PER_SECOND
+from roadlake.functions.timeutil import MICROS_PER_SECOND, utc_hour
 from roadlake.operators.cleaning import drop_null
 from roadlake.operators.nearby import joined_nodes, near, place
 from roadlake.operators.sequences import BUCKET, with_previous
@@ -56,3 +56,24 @@ def untangle_shared_devices(vehicle: DataFrame, gap_micros: int = 15 * MICROS_PE
     tracks = names.groupBy("component").agg(F.min("id").alias("track_id"))
     return rows.join(names.select("run", "component").join(tracks, "component"), "run").select(
         "id", "device_id", "timestamp", "lat", "lon", "track_id")
+
+
+def camera_travel_times(tracks: DataFrame, traffic: DataFrame) -> DataFrame:
+    """How long vehicles take from one camera to the next, per pair of cameras and hour of departure.
+
+    ``tracks`` has a row per reading (device_id, timestamp, track_id); a sighting belongs to the tracks
+    that have a reading of its device at its time. Consecutive sightings by one camera are one passage.
+    A leg lasts from the beginning of a passage to that of the track's next, so waiting in front of a
+    camera counts. Medians are exact: equal times are counted before they are ranked.
+    """
+    keys, order = ["device_id", "track_id"], ["timestamp", "camera_id"]
+    seen = traffic.where(F.col("camera_id").isNotNull()).select("device_id", *order)
+    sightings = tracks.select(*keys, "timestamp").join(seen, ["device_id", "timestamp"]).select(*keys, *order)
+    passages = with_previous(sightings, keys, order, ["camera_id"], dedupe=True).where(~F.col("prev_camera_id").eqNullSafe(F.col("camera_id")))
+    legs = with_previous(passages.drop("prev_camera_id"), keys, order, order, prefix="from_", is_bucketed=True).where("from_camera_id IS NOT NULL")
+    groups = ["from_camera", "to_camera", "hour_start"]
+    counted = legs.groupBy(F.col("from_camera_id").alias("from_camera"), F.col("camera_id").alias("to_camera"),
+                           utc_hour("from_timestamp").alias("hour_start"),
+                           (F.unix_micros("timestamp") - F.unix_micros("from_timestamp")).alias("micros")).agg(F.count(F.lit(1)).alias("n"))
+    return counted.groupBy(*groups).agg(F.sum("n").alias("legs"),
+                                        (F.percentile("micros", 0.5, F.col("n")) / MICROS_PER_SECOND).alias("median_seconds"))

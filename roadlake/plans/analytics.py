@@ -209,3 +209,8 @@ def untangle_shared_devices(spark: SparkSession, root: str) -> DataFrame:
 def merge_incident_reports(spark: SparkSession, root: str) -> DataFrame:
     """The real incidents behind the reports, each with when, where and by how many it was reported."""
     return incidents.merge_incident_reports(read_feed(spark, root, feeds.EMERGENCY))
+
+
+def camera_travel_times(spark: SparkSession, root: str) -> DataFrame:
+    """Median time that vehicles take from one camera to the next, hour by hour."""
+    return shared_devices.camera_travel_times(untangle_shared_devices(spark, root), read_feed(spark, root, feeds.TRAFFIC))
