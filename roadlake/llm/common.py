@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate tables (``spark.checkpoint.dir``).
 
-    A session without that setting, as in tests, gets a temporary folder of its own.
+    A local session without that setting, as in tests, gets a temporary folder of its own. A cluster's
+    executors couldn't read such a folder, so there the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root and not spark.sparkContext.getCheckpointDir():
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every node can reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="llm-"))
     return (root or spark.sparkContext.getCheckpointDir()).rstrip("/")
 
