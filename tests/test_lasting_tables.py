@@ -86,6 +86,20 @@ def test_a_date_whose_rows_all_move_is_gone(spark):
     assert sorted(map(tuple, table.read().collect())) == [("a", 1, day[2]), ("b", None, day[1])]
 
 
+def test_a_merge_lists_the_folders_once_and_finds_ids_under_any_date(spark, monkeypatch):
+    day = [dt.date(2025, 6, d) for d in (1, 2, 3, 4)]
+    table = DatedTable(spark, new_run_dir(spark, "dated"), ROWS)
+    listed, folders = [], table.folders
+    monkeypatch.setattr(table, "folders", lambda: listed.append(1) or folders())
+    assert table.merge(spark.createDataFrame([("a", 1, day[0]), ("b", 2, day[1]), ("c", 3, day[2])], ROWS)) == day[:3]
+    assert not listed  # there is nothing to list yet
+    # "a" moves to a date that others have, "b" stays and "d" is new
+    batch = spark.createDataFrame([("a", 1, day[1]), ("b", 2, day[1]), ("d", None, day[3])], ROWS)
+    assert table.merge(batch) == [day[0], day[1], day[3]] and len(listed) == 1
+    assert table.merge(batch) == [] and len(listed) == 2
+    assert sorted(map(tuple, table.read().collect())) == [("a", 1, day[1]), ("b", 2, day[1]), ("c", 3, day[2]), ("d", None, day[3])]
+
+
 def test_keyed_table_reads_the_latest_rows_at_any_step(spark):
     schema = T.StructType.fromDDL("device_id string, value int")
     table, expected = KeyedTable(spark, new_run_dir(spark, "keyed"), "device_id", full_every=3), {}
