@@ -192,3 +192,19 @@ def test_incident_impact_at_borders_of_cells_poles_and_date_line(spark):
     vehicle = spark.createDataFrame(vehicle + vehicle[:5], feeds.VEHICLE.schema)
     emergency = spark.createDataFrame(reports + reports[:3], feeds.EMERGENCY.schema)
     assert assert_impact(analytics.incidents.incident_impact(emergency, vehicle), emergency, vehicle) == 14
+
+
+def test_incident_impact_tells_near_equal_rows_apart(spark):
+    at, micro = dt.datetime(2025, 6, 2, 12, 0), dt.timedelta(microseconds=1)
+    # Made-up reports that differ by a microsecond or in how their place is written, one of them twice.
+    reports = [("r", "d", "i", at + after, place, "Fire", "Active", None)
+               for after, place in ((0 * micro, "[19.0,72.87]"), (micro, "[19.0,72.87]"), (0 * micro, "[19.00,72.87]"), (micro, "[19.0,72.87]"))]
+    # Made-up readings that differ only in columns without a part in the result; the last comes twice.
+    vehicle = [(i, "d1", at, "[19.0,72.87]", 10.0, direction, make, None, year, None)
+               for i, direction, make, year in (("a", None, None, 1), (None, "a", None, 1), (None, None, "a", 1), ("a", None, None, None),
+                                                ("a", None, None, None))]
+    vehicle = spark.createDataFrame(vehicle, feeds.VEHICLE.schema)
+    emergency = spark.createDataFrame(reports, feeds.EMERGENCY.schema)
+    impact = analytics.incidents.incident_impact(emergency, vehicle)
+    assert assert_impact(impact, emergency, vehicle) == 3
+    assert sorted((r["readings_before"], r["readings_after"]) for r in impact.collect()) == [(0, 4), (0, 4), (4, 0)]
