trip_weather_exposure: match each reading with its weather once

Symptom: trip_weather_exposure shuffled about eight times the bytes it read.
Evidence: on the 0.01 GB tables it wrote 102.1 MB of shuffle and read 492,430 rows. The branch that hands trips from minute to minute didn't need the weather, so Spark read, shuffled and de-duplicated all readings a second time for it.
Fix: that branch now carries the condition too, so both use the same matched rows; readings take a 16-byte digest in place of the columns that only tell them apart, and the as-of join no longer sends device and time twice.
Effect: at 1 GB of input CPU 344 -> 305 s, shuffle 1.02 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.12 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 310 -> 243 MB; at 6 GB of input CPU 957 -> 605 s, shuffle 6.12 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 0.73 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 587 -> 554 MB; with hot keys, at 1 GB of input CPU 370 -> 225 s, shuffle 1.04 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.12 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 310 -> 243 MB.

@@ -27,6 +27,18 @@ def distinct_rows(df: DataFrame, cluster_by: list[str] | None = None) -> DataFra
     return df.dropDuplicates()
 
 
+def shortened(df: DataFrame, used: list[str]) -> DataFrame:
+    """The ``used`` columns, and a digest for the others that only tell rows apart.
+
+    Rows are repeats of each other exactly if they were before, with fewer bytes to shuffle.
+    Fractions stay as they are, since 0.0 and -0.0 are equal.
+    """
+    others = {c: kind for c, kind in df.dtypes if c not in used}
+    fractions = [c for c, kind in others.items() if kind in ("float", "double")]
+    rest = F.struct(*[F.unix_micros(c) if kind == "timestamp" else F.col(c) for c, kind in others.items() if c not in fractions])
+    return df.select(*used, *fractions, F.unhex(F.md5(F.to_json(rest))).alias("rest"))
+
+
 def clean_ticks(df: DataFrame) -> DataFrame:
     """Rows with a device and a time, exact repeats once, clustered on the tick key."""
     return distinct_rows(drop_null(df, *TICK_KEY), TICK_KEY)

@@ -70,8 +70,8 @@ def asof_weather(vehicle: DataFrame, weather: DataFrame,
     vb = bucket("timestamp", bucket_micros)
     v_side = vehicle.select(
         "device_id", "timestamp", vb.alias("__b"), F.lit(1).alias("__kind"),
-        F.struct(*vehicle.columns).alias("__v"))
-    w_struct = F.struct(*weather.columns)
+        F.struct(*[c for c in vehicle.columns if c not in TICK_KEY]).alias("__v"))
+    w_struct = F.struct(*[c for c in weather.columns if c != "device_id"])
     w_side = weather.select(
         "device_id", "timestamp",
         F.explode(F.sequence(
@@ -95,7 +95,7 @@ def asof_weather(vehicle: DataFrame, weather: DataFrame,
                 >= F.unix_micros("timestamp") - F.lit(tolerance_micros))
     m = F.when(in_range, F.col("__m"))
     return matched.select(
-        *[F.col(f"__v.{c}").alias(c) for c in vehicle_cols],
+        *[F.col(c if c in TICK_KEY else f"__v.{c}").alias(c) for c in vehicle_cols],
         m["id"].alias("weather_id"), m["timestamp"].alias("weather_time"),
         *[m[c].alias(c) for c in WEATHER_MEASURES])
 
